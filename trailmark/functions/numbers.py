@@ -86,3 +86,53 @@ def float_text(x: Column) -> Column:
         .when(n == 0, F.concat(sign, F.lit("0.0")))
         .otherwise(F.concat(sign, body))
     )
+
+
+def _pow2(s: Column) -> Column:
+    """2**s as an exact decimal(38,0) for 0 <= s <= 124."""
+    low = F.least(s, F.lit(62))
+    high = F.greatest(s - 62, F.lit(0))
+    one = F.lit(1).cast("bigint")
+    a = F.call_function("shiftleft", one, low).cast("decimal(20,0)")
+    b = F.call_function("shiftleft", one, high).cast("decimal(20,0)")
+    return (a * b).cast(
+        "decimal(38,0)"
+    )
+
+
+def round6(x: Column) -> Column:
+    """Round a double to 6 decimal places on its exact binary value.
+
+    Decimal-text rounding goes wrong when the shortest text of ``x`` ends in
+    a 5 at the seventh place although the binary value lies just below or
+    above that tie; such cases are settled by an exact integer comparison
+    of the scaled binary value with the tie.  True binary ties round half
+    to even.
+    """
+    d = x.cast("decimal(38,18)")
+    ad = F.abs(d)
+    scaled = ad * F.lit(1000000)
+    frac = scaled - F.floor(scaled)
+    at_tie = frac == F.lit(0.5).cast("decimal(2,1)")
+    ax = F.abs(x)
+    s = (F.lit(53) - F.floor(F.log2(ax))).cast("int")
+    mantissa = (ax * F.pow(F.lit(2.0), s)).cast("decimal(38,0)")
+    lhs = (mantissa * F.lit(10000000).cast("decimal(8,0)")).cast("decimal(38,0)")
+    tie_units = (ad * F.lit(10000000)).cast("decimal(38,0)")
+    rhs = (tie_units * _pow2(s)).cast("decimal(38,0)")
+    lower = F.floor(scaled)
+    even_up = (lower % 2) == 1
+    magnitude = (
+        F.when(~at_tie, F.round(ad, 6) * F.lit(1000000))
+        .when(lhs > rhs, lower + 1)
+        .when(lhs < rhs, lower)
+        .when(even_up, lower + 1)
+        .otherwise(lower)
+    )
+    value = (magnitude.cast("double") / F.lit(1000000.0))
+    signed = F.when(x < 0, -value).otherwise(value)
+    return (
+        F.when(x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")), x)
+        .when(ax < 5e-7, F.when(x < 0, F.lit(-0.0)).otherwise(F.lit(0.0)))
+        .otherwise(signed)
+    )
