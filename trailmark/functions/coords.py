@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from trailmark.functions.numbers import to_number
 
 
-def _pair(lat: Column, lng: Column) -> Column:
+def _pair(lat: Column, lng: Column, paired: bool = True) -> Column:
+    if not paired:
+        return F.struct(lat.alias("latitude"), lng.alias("longitude"))
     ok = lat.isNotNull() & lng.isNotNull()
     return F.struct(
         F.when(ok, lat).alias("latitude"),
@@ -16,21 +18,29 @@ def _pair(lat: Column, lng: Column) -> Column:
     )
 
 
-def parse_degrees(text: Column) -> Column:
+def pair(coords: Column) -> Column:
+    """Null both values unless both parsed (for results of ``paired=False``)."""
+    lat, lng = coords["latitude"], coords["longitude"]
+    return _pair(lat, lng)
+
+
+def parse_degrees(text: Column, paired: bool = True) -> Column:
     """``'35.6°, 139.7°'`` to struct(latitude, longitude).
 
     Every degree sign is removed and the text split on the two-character
     separator comma-space; exactly two numeric parts are required, otherwise
-    both values are null.
+    both values are null.  With ``paired=False`` the two values are left
+    unpaired (see ``pair``), which avoids evaluating them twice.
     """
-    parts = F.split(F.replace(text, F.lit("°"), F.lit("")), ", ", -1)
-    two = F.size(parts) == 2
-    lat = F.when(two, to_number(F.get(parts, 0)))
-    lng = F.when(two, to_number(F.get(parts, 1)))
-    return _pair(F.when(text != "", lat), F.when(text != "", lng))
+    bare = F.replace(text, F.lit("°"), F.lit(""))
+    separators = (F.length(bare) - F.length(F.replace(bare, F.lit(", "), F.lit("")))) / 2
+    two = separators == 1
+    lat = F.when(two, to_number(F.split_part(bare, F.lit(", "), F.lit(1))))
+    lng = F.when(two, to_number(F.split_part(bare, F.lit(", "), F.lit(2))))
+    return _pair(F.when(text != "", lat), F.when(text != "", lng), paired)
 
 
-def parse_geo_uri(text: Column) -> Column:
+def parse_geo_uri(text: Column, paired: bool = True) -> Column:
     """``'geo:35.6,139.7'`` to struct(latitude, longitude).
 
     Every ``geo:`` is removed and the text split on commas; with two or more
@@ -41,4 +51,4 @@ def parse_geo_uri(text: Column) -> Column:
     enough = F.size(parts) >= 2
     lat = F.when(enough, to_number(F.get(parts, 0)))
     lng = F.when(enough, to_number(F.get(parts, 1)))
-    return _pair(F.when(text != "", lat), F.when(text != "", lng))
+    return _pair(F.when(text != "", lat), F.when(text != "", lng), paired)

@@ -23,16 +23,15 @@ def to_number(text: Column) -> Column:
     exponents, digit-group underscores and nan/inf/infinity in any case.
     Suffixes such as ``1d`` and hexadecimal are refused.
     """
+    plain = F.when(F.contains(text, F.lit("_")), F.replace(text, F.lit("_"), F.lit(""))).otherwise(text)
     trimmed = F.lower(F.regexp_replace(text, r"^\s+|\s+$", ""))
-    unsigned = F.regexp_replace(trimmed, r"^[+-]", "")
     special = (
-        F.when(unsigned == "nan", F.lit(float("nan")))
+        F.when(F.endswith(trimmed, F.lit("nan")), F.lit(float("nan")))
         .when(F.startswith(trimmed, F.lit("-")), F.lit(float("-inf")))
         .otherwise(F.lit(float("inf")))
     )
-    cleaned = F.regexp_replace(trimmed, "_", "")
     return (
-        F.when(text.rlike(NUMBER_PATTERN), cleaned.try_cast("double"))
+        F.when(text.rlike(NUMBER_PATTERN), F.trim(plain, F.lit(" \t\n\r\f\u000b")).try_cast("double"))
         .when(text.rlike(SPECIAL_PATTERN), special)
         .otherwise(F.lit(None).cast("double"))
     )

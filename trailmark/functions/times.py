@@ -16,30 +16,37 @@ TIME_PATTERN = (
 )
 
 
-def _part(text: Column, extended: int, basic: int | None = None) -> Column:
-    value = F.regexp_extract(text, TIME_PATTERN, extended)
-    if basic is not None:
-        value = F.when(value == "", F.regexp_extract(text, TIME_PATTERN, basic)).otherwise(value)
-    return value
+_MARK = "\u0001"
+# Rewrites a matching text to "<mark>year;month;day;hour;minute;second;fraction;zone"
+# (absent parts empty) in one regex pass; non-matching text is left unchanged.
+_CANONICAL = _MARK + "$1$4;$2$5;$3$6;$7;$8;$9;$10;$11"
 
 
-def to_utc(text: Column, default_zone: str = INPUT_TIMEZONE) -> Column:
-    """ISO 8601 text to a UTC instant; null for null, empty or unreadable text.
+def time_fields(text: Column) -> Column:
+    """Split ISO 8601 text into its parts with a single regex pass.
 
-    ``Z`` and ``+hh:mm`` offsets are honoured; text without an offset is local
-    time in ``default_zone``.  Impossible dates and times give null.
+    Returns array<string> [year, month, day, hour, minute, second, fraction,
+    zone] (absent parts empty), or an array whose first item does not start
+    with the match mark when the text does not match.  Materialise it as a
+    column before ``utc_from_fields`` so the regex runs once per value.
     """
-    matched = text.rlike(TIME_PATTERN)
-    year = _part(text, 1, 4).cast("int")
-    month = _part(text, 2, 5).cast("int")
-    day = _part(text, 3, 6).cast("int")
-    hour = F.coalesce(F.nullif(_part(text, 7), F.lit("")).cast("int"), F.lit(0))
-    minute = F.coalesce(F.nullif(_part(text, 8), F.lit("")).cast("int"), F.lit(0))
-    second = F.coalesce(F.nullif(_part(text, 9), F.lit("")).cast("int"), F.lit(0))
-    fraction = F.rpad(_part(text, 10), 6, "0")
-    zone = _part(text, 11)
-    offset_hours = F.substring(zone, 2, 2).cast("int")
-    offset_minutes = F.substring(zone, 5, 2).cast("int")
+    return F.split(F.regexp_replace(text, TIME_PATTERN, _CANONICAL), ";", -1)
+
+
+def utc_from_fields(fields: Column, default_zone: str = INPUT_TIMEZONE) -> Column:
+    """The UTC instant described by ``time_fields`` output; null when invalid."""
+    head = F.get(fields, 0)
+    matched = F.startswith(head, F.lit(_MARK))
+
+    def number(i: int) -> Column:
+        return F.coalesce(F.nullif(F.get(fields, i), F.lit("")).cast("int"), F.lit(0))
+
+    year = F.substr(head, F.lit(2)).cast("int")
+    month, day = F.get(fields, 1).cast("int"), F.get(fields, 2).cast("int")
+    hour, minute, second = number(3), number(4), number(5)
+    fraction = F.rpad(F.get(fields, 6), 6, "0")
+    zone = F.get(fields, 7)
+    offset_ok = (F.substring(zone, 2, 2).cast("int") <= 23) & (F.substring(zone, 5, 2).cast("int") <= 59)
     tz = (
         F.when(zone == "", F.lit(default_zone))
         .when(zone == "Z", F.lit("+00:00"))
@@ -51,10 +58,21 @@ def to_utc(text: Column, default_zone: str = INPUT_TIMEZONE) -> Column:
         & (hour <= 23)
         & (minute <= 59)
         & (second <= 59)
-        & ((zone == "") | (zone == "Z") | ((offset_hours <= 23) & (offset_minutes <= 59)))
+        & ((zone == "") | (zone == "Z") | offset_ok)
     )
     made = F.try_make_timestamp(year, month, day, hour, minute, seconds, tz)
-    return F.when(matched & sane, made)
+    return F.when(matched, F.when(sane, made))
+
+
+def to_utc(text: Column, default_zone: str = INPUT_TIMEZONE) -> Column:
+    """ISO 8601 text to a UTC instant; null for null, empty or unreadable text.
+
+    Accepted: YYYY-MM-DD or YYYYMMDD, optionally followed by 'T' or one space
+    and hh, hh:mm or hh:mm:ss with up to six fraction digits, optionally
+    ending in Z or +hh:mm.  ``Z`` and offsets are honoured; text without an
+    offset is local time in ``default_zone``.  Impossible dates give null.
+    """
+    return utc_from_fields(time_fields(text), default_zone)
 
 
 def iso_text(ts: Column) -> Column:

@@ -1,9 +1,12 @@
 """Flattening of parsed export documents into candidate timeline rows.
 
 Each document row carries its segments as ``array<variant>``.  Candidate rows
-of one file are built in-row with higher-order functions (``transform``,
-``filter``, ``flatten``) and numbered by a single ``posexplode``, so parsing
-never shuffles: one task handles one file from text to rows.
+of one file are built in-row with higher-order functions and numbered by a
+single ``posexplode``, so parsing never shuffles: one task takes one file
+from text to rows.  The work is staged as successive ``transform`` passes
+(extract values, read them as text/numbers, parse times and coordinates,
+assemble rows) so that every pass refers to the previous one through a
+lambda variable and the expression trees stay small.
 
 Order inside a segment: path elements, visit, activity_start, activity_end.
 A file with any misshapen segment yields no rows at all.
@@ -15,12 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmark.functions import jsonvalues as J
-from trailmark.functions.coords import parse_degrees, parse_geo_uri
-from trailmark.functions.times import to_utc
-
-_NULL_D = F.lit(None).cast("double")
-_NULL_S = F.lit(None).cast("string")
-_NULL_T = F.lit(None).cast("timestamp")
+from trailmark.functions.coords import pair, parse_degrees, parse_geo_uri
+from trailmark.functions.times import time_fields, utc_from_fields
+from trailmark.sources.exports import fence
 
 ROW_FIELDS = [
     "type", "start_time", "end_time", "point_time", "latitude", "longitude",
@@ -29,117 +29,149 @@ ROW_FIELDS = [
     "start_raw", "end_raw", "point_raw", "prob_raw", "distance_raw",
 ]
 
+def _no_values() -> Column:
+    return F.array().cast("array<variant>")
+
+
+def _slot(kind: str, keep: Column, s: Column, *, pt: Column | None = None, loc: Column | None = None,
+          prob: Column | None = None, place: Column | None = None, sem: Column | None = None,
+          dist: Column | None = None, atype: Column | None = None) -> Column:
+    def value(c: Column | None) -> Column:
+        return F.lit(None).cast("variant") if c is None else c
 
-def _row(keep: Column, kind: str, seg: Column, coords: Column, *, point: Column | None = None,
-         visit: Column | None = None, activity: Column | None = None, top: Column | None = None,
-         place_key: str = "placeId") -> Column:
-    start, end = J.get(seg, "$.startTime"), J.get(seg, "$.endTime")
-    values = {
-        "keep": keep,
-        "type": F.lit(kind),
-        "start_time": to_utc(J.string_value(start)),
-        "end_time": to_utc(J.string_value(end)),
-        "point_time": to_utc(J.string_value(J.get(point, "$.time"))) if point is not None else _NULL_T,
-        "latitude": coords["latitude"],
-        "longitude": coords["longitude"],
-        "visit_probability": J.number_value(J.get(visit, "$.probability")) if visit is not None else _NULL_D,
-        "visit_placeid": J.text_value(J.get(top, f"$.{place_key}")) if visit is not None else _NULL_S,
-        "visit_semantictype": J.text_value(J.get(top, "$.semanticType")) if visit is not None else _NULL_S,
-        "activity_distancemeters": (
-            J.number_value(J.get(activity, "$.distanceMeters")) if activity is not None else _NULL_D
-        ),
-        "activity_type": J.text_value(J.get(top, "$.type")) if activity is not None else _NULL_S,
-        "activity_probability": J.number_value(J.get(top, "$.probability")) if activity is not None else _NULL_D,
-        "start_raw": J.raw_text(start),
-        "end_raw": J.raw_text(end),
-        "point_raw": J.raw_text(J.get(point, "$.time")) if point is not None else _NULL_S,
-        "prob_raw": (
-            J.raw_text(J.get(visit, "$.probability")) if visit is not None
-            else J.raw_text(J.get(top, "$.probability")) if activity is not None else _NULL_S
-        ),
-        "distance_raw": J.raw_text(J.get(activity, "$.distanceMeters")) if activity is not None else _NULL_S,
-    }
-    return F.struct(*[value.alias(name) for name, value in values.items()])
-
-
-def _android_segment_rows(seg: Column) -> Column:
-    path = F.coalesce(F.try_variant_get(seg, "$.timelinePath", "array<variant>"), F.array().cast("array<variant>"))
-    path_rows = F.transform(
-        path,
-        lambda e: _row(F.lit(True), "timelinePath", seg, parse_degrees(J.string_value(J.get(e, "$.point"))), point=e),
+    pt, loc, prob, place, sem, dist, atype = map(value, (pt, loc, prob, place, sem, dist, atype))
+    return F.struct(
+        F.lit(kind).alias("type"), keep.alias("keep"),
+        J.get(s, "$.startTime").alias("st"), J.get(s, "$.endTime").alias("et"),
+        pt.alias("pt"), loc.alias("loc"), prob.alias("prob"), place.alias("place"),
+        sem.alias("sem"), dist.alias("dist"), atype.alias("atype"),
     )
-    visit = J.get(seg, "$.visit")
-    vtop = J.get(visit, "$.topCandidate")
-    visit_row = _row(
-        visit.isNotNull(), "visit", seg,
-        parse_degrees(J.string_value(J.get(vtop, "$.placeLocation.latLng"))),
-        visit=visit, top=vtop, place_key="placeId",
+
+
+def _iphone_end_usable(text: Column) -> Column:
+    c = parse_geo_uri(text, paired=False)
+    lat, lng = c["latitude"], c["longitude"]
+    return F.coalesce(lat.isNotNull() & lng.isNotNull() & (lat != 0) & (lng != 0), F.lit(False))
+
+
+def _segment_slots(s: Column, android: bool) -> Column:
+    """One segment's candidate rows as unparsed JSON values, in row order."""
+    place = "$.visit.topCandidate.placeId" if android else "$.visit.topCandidate.placeID"
+    location = "$.visit.topCandidate.placeLocation.latLng" if android else "$.visit.topCandidate.placeLocation"
+    visit = J.get(s, "$.visit")
+    visit_slot = _slot(
+        "visit", visit.isNotNull(), s, loc=J.get(s, location), prob=J.get(s, "$.visit.probability"),
+        place=J.get(s, place), sem=J.get(s, "$.visit.topCandidate.semanticType"),
     )
-    activity = J.get(seg, "$.activity")
-    atop = J.get(activity, "$.topCandidate")
     ends = []
     for key in ("start", "end"):
-        end = J.get(activity, f"$.{key}")
-        has_latlng = (J.kind(end) == "object") & J.get(end, "$.latLng").isNotNull()
-        ends.append(_row(
-            F.coalesce(has_latlng, F.lit(False)), f"activity_{key}", seg,
-            parse_degrees(J.string_value(J.get(end, "$.latLng"))),
-            activity=activity, top=atop,
+        if android:
+            end = J.get(s, f"$.activity.{key}")
+            loc = J.get(end, "$.latLng")
+            keep = F.coalesce(J.is_object(end) & loc.isNotNull(), F.lit(False))
+        else:
+            loc = J.get(s, f"$.activity.{key}")
+            keep = F.coalesce(J.get(s, "$.activity").isNotNull() & _iphone_end_usable(J.string_value(loc)), F.lit(False))
+        ends.append(_slot(
+            f"activity_{key}", keep, s, loc=loc, prob=J.get(s, "$.activity.topCandidate.probability"),
+            dist=J.get(s, "$.activity.distanceMeters"), atype=J.get(s, "$.activity.topCandidate.type"),
         ))
-    return F.concat(path_rows, F.array(visit_row, *ends))
+    tail = F.array(visit_slot, *ends)
+    if not android:
+        return tail
+    path = F.coalesce(F.try_variant_get(s, "$.timelinePath", "array<variant>"), _no_values())
+    path_slots = F.transform(
+        path, lambda e: _slot("timelinePath", F.lit(True), s, pt=J.get(e, "$.time"), loc=J.get(e, "$.point"))
+    )
+    return F.concat(path_slots, tail)
 
 
-def _iphone_segment_rows(seg: Column) -> Column:
-    visit = J.get(seg, "$.visit")
-    vtop = J.get(visit, "$.topCandidate")
-    visit_row = _row(
-        visit.isNotNull(), "visit", seg,
-        parse_geo_uri(J.string_value(J.get(vtop, "$.placeLocation"))),
-        visit=visit, top=vtop, place_key="placeID",
+def segment_slots(segments: Column, android: bool) -> Column:
+    """All kept candidate rows of one file as unparsed values, in file order.
+
+    Only light work happens inside the higher-order functions (picking
+    sub-values); text, number, time and coordinate parsing runs afterwards
+    on exploded rows, where Spark generates code for it.
+    """
+    slots = F.flatten(F.transform(segments, lambda s: _segment_slots(s, android)))
+    return F.filter(slots, lambda x: x["keep"])
+
+
+def _read_slots(rows: DataFrame, keep: list[str]) -> DataFrame:
+    """Values as text and numbers; times split into fields."""
+    r = F.col("r")
+    return rows.select(
+        "path", *keep, "seq", "format", r["type"].alias("type"),
+        time_fields(J.string_value(r["st"])).alias("_st"),
+        time_fields(J.string_value(r["et"])).alias("_et"),
+        time_fields(J.string_value(r["pt"])).alias("_pt"),
+        J.string_value(r["loc"]).alias("_loc"),
+        J.number_value(r["prob"]).alias("_prob"),
+        J.text_value(r["place"]).alias("visit_placeid"),
+        J.text_value(r["sem"]).alias("visit_semantictype"),
+        J.number_value(r["dist"]).alias("_dist"),
+        J.text_value(r["atype"]).alias("activity_type"),
+        J.raw_text(r["st"]).alias("start_raw"),
+        J.raw_text(r["et"]).alias("end_raw"),
+        J.raw_text(r["pt"]).alias("point_raw"),
+        J.raw_text(r["prob"]).alias("prob_raw"),
+        J.raw_text(r["dist"]).alias("distance_raw"),
+    )
+
+
+def _finish_rows(read: DataFrame, keep: list[str]) -> DataFrame:
+    android = F.col("format") == "android"
+    coords = F.when(android, parse_degrees(F.col("_loc"), paired=False)).otherwise(
+        parse_geo_uri(F.col("_loc"), paired=False)
+    )
+    parsed = read.select(
+        "*",
+        utc_from_fields(F.col("_st")).alias("start_time"),
+        utc_from_fields(F.col("_et")).alias("end_time"),
+        utc_from_fields(F.col("_pt")).alias("point_time"),
+        coords.alias("_c"),
+    )
+    c = pair(F.col("_c"))
+    is_visit = F.col("type") == "visit"
+    is_activity = F.col("type").startswith("activity")
+    return parsed.select(
+        "path", *keep, "seq", "type", "start_time", "end_time", "point_time",
+        c["latitude"].alias("latitude"), c["longitude"].alias("longitude"),
+        F.when(is_visit, F.col("_prob")).alias("visit_probability"),
+        "visit_placeid", "visit_semantictype",
+        F.when(is_activity, F.col("_dist")).alias("activity_distancemeters"),
+        "activity_type",
+        F.when(is_activity, F.col("_prob")).alias("activity_probability"),
+        "start_raw", "end_raw", "point_raw", "prob_raw", "distance_raw",
     )
-    activity = J.get(seg, "$.activity")
-    atop = J.get(activity, "$.topCandidate")
-    ends = []
-    for key in ("start", "end"):
-        coords = parse_geo_uri(J.string_value(J.get(activity, f"$.{key}")))
-        lat, lng = coords["latitude"], coords["longitude"]
-        usable = lat.isNotNull() & lng.isNotNull() & (lat != 0) & (lng != 0)
-        ends.append(_row(
-            activity.isNotNull() & F.coalesce(usable, F.lit(False)), f"activity_{key}", seg, coords,
-            activity=activity, top=atop,
-        ))
-    return F.array(visit_row, *ends)
 
 
 def _android_misshapen(seg: Column) -> Column:
-    path = J.get(seg, "$.timelinePath")
-    visit = J.get(seg, "$.visit")
-    activity = J.get(seg, "$.activity")
-    path_items = F.coalesce(F.try_variant_get(seg, "$.timelinePath", "array<variant>"), F.array().cast("array<variant>"))
     return (
-        (J.kind(seg) != "object")
-        | J.wrong_kind(path, "array")
-        | F.exists(path_items, lambda e: J.kind(e) != "object")
-        | J.wrong_kind(visit, "object")
-        | J.wrong_kind(J.get(visit, "$.topCandidate"), "object")
-        | J.wrong_kind(J.get(visit, "$.topCandidate.placeLocation"), "object")
-        | J.wrong_kind(activity, "object")
-        | J.wrong_kind(J.get(activity, "$.topCandidate"), "object")
-        | J.wrong_kind(J.get(activity, "$.start"), "object")
-        | J.wrong_kind(J.get(activity, "$.end"), "object")
+        ~J.is_object(seg)
+        | J.wrong_kind(J.get(seg, "$.timelinePath"), "array")
+        | F.exists(
+            F.coalesce(F.try_variant_get(seg, "$.timelinePath", "array<variant>"), _no_values()),
+            lambda e: ~J.is_object(e),
+        )
+        | J.wrong_kind(J.get(seg, "$.visit"), "object")
+        | J.wrong_kind(J.get(seg, "$.visit.topCandidate"), "object")
+        | J.wrong_kind(J.get(seg, "$.visit.topCandidate.placeLocation"), "object")
+        | J.wrong_kind(J.get(seg, "$.activity"), "object")
+        | J.wrong_kind(J.get(seg, "$.activity.topCandidate"), "object")
+        | J.wrong_kind(J.get(seg, "$.activity.start"), "object")
+        | J.wrong_kind(J.get(seg, "$.activity.end"), "object")
     )
 
 
 def _iphone_misshapen(seg: Column) -> Column:
-    visit = J.get(seg, "$.visit")
-    activity = J.get(seg, "$.activity")
     return (
-        (J.kind(seg) != "object")
-        | J.wrong_kind(visit, "object")
-        | J.wrong_kind(J.get(visit, "$.topCandidate"), "object")
-        | J.wrong_kind(J.get(visit, "$.topCandidate.placeLocation"), "string")
-        | J.wrong_kind(activity, "object")
-        | J.wrong_kind(J.get(activity, "$.topCandidate"), "object")
+        ~J.is_object(seg)
+        | J.wrong_kind(J.get(seg, "$.visit"), "object")
+        | J.wrong_kind(J.get(seg, "$.visit.topCandidate"), "object")
+        | J.wrong_kind(J.get(seg, "$.visit.topCandidate.placeLocation"), "string")
+        | J.wrong_kind(J.get(seg, "$.activity"), "object")
+        | J.wrong_kind(J.get(seg, "$.activity.topCandidate"), "object")
     )
 
 
@@ -151,12 +183,12 @@ def with_segments(structured: DataFrame) -> DataFrame:
         .when(F.col("format") == "iphone", F.try_variant_get(v, "$", "array<variant>"))
     )
     usable = F.col("format").isin("android", "iphone") & F.col("is_valid")
-    out = structured.withColumn("segments", F.when(usable, segments))
+    out = structured.withColumn("segments", F.when(usable, segments)).drop("v")
     misshapen = (
         F.when(F.col("format") == "android", F.exists("segments", _android_misshapen))
         .when(F.col("format") == "iphone", F.exists("segments", _iphone_misshapen))
     )
-    return out.withColumn("misshapen", F.coalesce(misshapen, F.lit(False)))
+    return fence(out.withColumn("misshapen", F.coalesce(misshapen, F.lit(False))))
 
 
 def candidate_rows(segmented: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -165,12 +197,11 @@ def candidate_rows(segmented: DataFrame, keep: list[str] | None = None) -> DataF
     ``keep`` names per-file columns to carry along (``path`` always is).
     """
     keep = keep or []
-    rows = (
-        F.when(F.col("format") == "android", F.flatten(F.transform("segments", _android_segment_rows)))
-        .when(F.col("format") == "iphone", F.flatten(F.transform("segments", _iphone_segment_rows)))
-    )
-    readable = segmented.where(F.col("segments").isNotNull() & ~F.col("misshapen"))
-    exploded = readable.select(
-        "path", *keep, F.posexplode(F.filter(rows, lambda r: r["keep"])).alias("seq", "r")
+    readable = F.col("segments").isNotNull() & ~F.col("misshapen")
+    slots = (
+        F.when(readable & (F.col("format") == "android"), segment_slots(F.col("segments"), True))
+        .when(readable & (F.col("format") == "iphone"), segment_slots(F.col("segments"), False))
     )
-    return exploded.select("path", *keep, F.col("seq").cast("int").alias("seq"), *[F.col("r")[f].alias(f) for f in ROW_FIELDS])
+    exploded = segmented.select("path", *keep, "format", F.posexplode(slots).alias("seq", "r"))
+    exploded = exploded.withColumn("seq", F.col("seq").cast("int"))
+    return _finish_rows(_read_slots(exploded, keep), keep)

@@ -23,6 +23,31 @@ def read_export_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
+def fence(df: DataFrame) -> DataFrame:
+    """Stop the optimizer from pushing later filters below this step.
+
+    Filters pushed through a projection have its expressions substituted in,
+    so a filter on a column derived from a parsed document would re-run the
+    derivation (or the parse).  A non-deterministic column in the projection
+    keeps filters above it; ``_task`` is the Spark partition id.
+    """
+    return df.withColumn("_task", F.spark_partition_id())
+
+
+def spread_documents(exports: DataFrame) -> DataFrame:
+    """Give parsing at least one task per core.
+
+    A table stored as a few large row groups arrives in a few partitions,
+    and whole documents cannot be split; when the scan yields fewer
+    partitions than the cluster has cores, the documents are redistributed
+    by path before the CPU-heavy parse.
+    """
+    cores = exports.sparkSession.sparkContext.defaultParallelism
+    if exports.rdd.getNumPartitions() < cores:
+        return exports.repartition(cores, "path")
+    return exports
+
+
 def parse_exports(exports: DataFrame) -> DataFrame:
     """Parse each document once: path, bytes, json_ok, root, v (VARIANT).
 
@@ -30,11 +55,19 @@ def parse_exports(exports: DataFrame) -> DataFrame:
     infinity literals and repeated keys allowed); ``root`` is 'object',
     'array' or 'scalar' for valid documents.
     """
-    parsed = exports.select(
+    parsed = spread_documents(exports.select("path", "doc")).select(
         "path",
         F.octet_length("doc").cast("bigint").alias("bytes"),
-        J.parse_document(F.col("doc")).alias("v"),
+        J.parse_candidate(F.col("doc")).alias("_parsed"),
+        J.is_complete(F.col("doc")).alias("_complete"),
         J.root_kind(F.col("doc")).alias("_root"),
+        # A non-deterministic column keeps later filters from being pushed
+        # below this projection, where they would repeat the parse.
+        F.spark_partition_id().alias("_task"),
+    )
+    parsed = parsed.select(
+        "path", "bytes", "_root", "_task",
+        F.when(F.col("_complete"), F.col("_parsed")).alias("v"),
     )
     return parsed.select(
         "path",
@@ -42,6 +75,7 @@ def parse_exports(exports: DataFrame) -> DataFrame:
         F.col("v").isNotNull().alias("json_ok"),
         F.when(F.col("v").isNotNull(), F.col("_root")).alias("root"),
         "v",
+        "_task",
     )
 
 
@@ -67,7 +101,7 @@ def with_format(parsed: DataFrame) -> DataFrame:
         .when(android, F.lit("android"))
         .otherwise(F.lit("none"))
     )
-    return parsed.withColumn("format", fmt)
+    return fence(parsed.withColumn("format", fmt))
 
 
 def with_structure(formatted: DataFrame) -> DataFrame:
@@ -78,9 +112,8 @@ def with_structure(formatted: DataFrame) -> DataFrame:
     empty = (J.kind(segments) == "array") & J.get(segments, "$[0]").isNull()
     errors = F.when(F.col("format") == "none", 1).when(android & not_array, 1).otherwise(0)
     warnings = F.when(android & empty, 1).otherwise(0)
-    return formatted.withColumn("errors", errors.cast("int")).withColumn("warnings", warnings.cast("int")).withColumn(
-        "is_valid", F.col("errors") == 0
-    )
+    out = formatted.withColumn("errors", errors.cast("int")).withColumn("warnings", warnings.cast("int"))
+    return fence(out.withColumn("is_valid", F.col("errors") == 0))
 
 
 def admit_files(manifest: DataFrame, fast: bool = False) -> DataFrame:
