@@ -256,15 +256,24 @@ def staged_candidates(spark: SparkSession, tables_dir: str, run: str, fast: bool
     return spark.read.parquet(f"{run}/files"), spark.read.parquet(f"{run}/candidates")
 
 
-def accepted_rows(spark: SparkSession, tables_dir: str, fast: bool = False) -> DataFrame:
-    """Accepted load rows of loadable files, computed without staging."""
-    decisions = file_decisions(spark, tables_dir, fast)
-    loadable = decisions.where(F.col("admitted") & ~F.col("refused")).select("path", "username")
-    docs = _documents(spark, tables_dir).join(_sized(loadable), "path", "inner")
+def accepted_rows_from(exports: DataFrame, manifest: DataFrame, usernames: DataFrame, fast: bool = False) -> DataFrame:
+    """Accepted load rows (path, seq, record fields, geom) of loadable files."""
+    owned = social.resolve_owner(src.admit_files(manifest, fast=fast), usernames)
+    loadable = owned.where(F.col("admitted") & ~F.col("refused")).select("path", "username")
+    docs = parsed_documents(exports).join(_sized(loadable), "path", "inner")
     rows = quality.validate_records(candidate_rows(docs, keep=["username"]))
     return to_load_rows(rows.where("accepted"), zero_as_null=not fast)
 
 
+def accepted_rows(spark: SparkSession, tables_dir: str, fast: bool = False) -> DataFrame:
+    """Accepted load rows of loadable files, computed without staging."""
+    configure(spark)
+    return accepted_rows_from(
+        read_table(spark, tables_dir, "export_files"), read_table(spark, tables_dir, "upload_manifest"),
+        read_table(spark, tables_dir, "usernames"), fast,
+    )
+
+
 def to_load_rows(rows: DataFrame, zero_as_null: bool = True) -> DataFrame:
     """Shape candidate rows as stored: blanks (and zeros) to null, geom, empty GPS columns."""
     cols = []
