@@ -31,16 +31,24 @@ def export_sort() -> list[Column]:
 
 
 def require_checkpoint_dir(spark) -> str:
-    """The shared checkpoint folder named by the session (``spark.checkpoint.dir``)."""
+    """The shared checkpoint folder named by the session (``spark.checkpoint.dir``).
+
+    When the session names none, a ``checkpoints`` folder under the job
+    output root is used.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    raise RuntimeError("set spark.checkpoint.dir to a shared folder before computing positions")
+    if not configured:
+        # Unset: fall back to a folder beside the job outputs, which live in
+        # the session's (shared) warehouse location.
+        from trailmark.plans.workspace import output_root
+
+        configured = f"{output_root(spark)}/checkpoints"
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir()
 
 
 def _partitions(df: DataFrame, requested: int | None) -> int:

@@ -195,3 +195,18 @@ def write_feature_collection(spark: SparkSession, tables_dir: str, max_features:
         chunks = sink.write_chunks(features, f"{out}/chunks", max_features)
     sink.write_manifest(spark, chunks, f"{out}/manifest")
     return chunks
+
+
+# Reference SQL (DuckDB dialect, tables registered as views by name) --------
+
+ESTIMATE_EXPORT_SQL = """
+WITH n AS (
+  SELECT count(*) AS total_available_records FROM timeline_data
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+    AND start_time >= (SELECT max(start_time) FROM timeline_data) - INTERVAL 30 DAY),
+r AS (SELECT total_available_records, least(floor(total_available_records * 1.0), 10000)::BIGINT AS estimated_export_records FROM n)
+SELECT total_available_records, estimated_export_records,
+  round(estimated_export_records * 150 / 1048576.0, 1) AS estimated_size_mb,
+  estimated_export_records * 150 / 1048576.0 <= 300 AS within_limit
+FROM r
+"""

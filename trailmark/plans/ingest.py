@@ -404,3 +404,41 @@ def write_copy_tsv(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 def append_timeline(spark: SparkSession, tables_dir: str, target_table: str | None = None) -> DataFrame:
     """Append accepted ingest rows with new ids; returns (path, seq, id) as stored."""
     return load_exports(spark, tables_dir, False, target_table).select("path", "seq", "id")
+
+
+def upload_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user and record kind: how many rows the uploads yield and over what period.
+
+    Runs the standard upload pipeline from raw documents (admission, owner,
+    parsing, validation) without writing, then counts rows and takes the
+    first and last segment start per (username, type).
+    """
+    rows = accepted_rows(spark, tables_dir, fast=False)
+    return rows.groupBy("username", "type").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.min("start_time").alias("first_start"),
+        F.max("start_time").alias("last_start"),
+    )
+
+
+# Reference SQL (DuckDB dialect, tables registered as views by name) --------
+
+_FIRST_NAME = """
+(SELECT user_id, arg_min(username, id) AS username FROM usernames WHERE user_id IS NOT NULL GROUP BY user_id)
+"""
+
+RESOLVE_OWNER_SQL = f"""
+SELECT m.path, m.user_id, nullif(n.username, '') AS username, nullif(n.username, '') IS NULL AS refused
+FROM upload_manifest m LEFT JOIN {_FIRST_NAME} n ON n.user_id = m.user_id
+"""
+
+ADMIT_FILES_SQL = """
+SELECT path, reason IS NULL AS admitted, reason AS reject_reason FROM (
+  SELECT path, CASE
+    WHEN length > 104857600 THEN 'too_large'
+    WHEN NOT (coalesce(lower(filename) LIKE '%.json', false) OR coalesce(lower(filename) LIKE '%.gpx', false)) THEN 'bad_extension'
+    WHEN content_type IS NOT NULL AND content_type NOT IN ('application/json', 'text/plain', 'application/gpx+xml', 'application/xml') THEN 'bad_mime'
+    WHEN coalesce(lower(filename) LIKE '%.gpx', false) THEN 'unsupported' END AS reason
+  FROM upload_manifest)
+"""
+

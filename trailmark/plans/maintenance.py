@@ -73,3 +73,22 @@ def delete_user_data(spark: SparkSession, tables_dir: str, users: list[str] | No
     table_sink.write_new(survivors.select(*TIMELINE_SCHEMA.fieldNames()), table_path(out, "timeline_data"))
     table_sink.write_new(report, f"{out}/deletion_report")
     return spark.read.parquet(f"{out}/deletion_report")
+
+
+# Reference SQL (DuckDB dialect, tables registered as views by name) --------
+
+DELETE_USER_DATA_SQL = """
+WITH listed AS (
+  SELECT username FROM (SELECT DISTINCT username FROM timeline_data WHERE username IS NOT NULL
+                        ORDER BY username LIMIT 2)
+  UNION SELECT 'no such user')
+SELECT l.username, count(t.id) AS count_before, count(t.id) AS deleted
+FROM listed l LEFT JOIN timeline_data t ON t.username = l.username GROUP BY l.username
+"""
+
+INIT_TABLES_SQL = """
+SELECT id, type, start_time, end_time, point_time, latitude, longitude, visit_probability, visit_placeid,
+  visit_semantictype, activity_distancemeters, activity_type, activity_probability, username, _gpx_data_source,
+  _gpx_track_name, _gpx_elevation, _gpx_speed, _gpx_point_sequence, created_at, geom
+FROM timeline_data
+"""

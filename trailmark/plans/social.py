@@ -180,3 +180,102 @@ def upsert_usernames(spark: SparkSession, tables_dir: str) -> DataFrame:
     refused = changes.dropDuplicates().where(F.col("username").isNull() | (F.col("username") == ""))
     table_sink.write_new(refused, f"{run}/refused_changes")
     return names_per_account(spark.read.parquet(f"{run}/usernames"))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views by name) --------
+
+FOLLOWING_LIST_SQL = """
+SELECT f.follower_username AS follower, f.followed_username AS followed, f.created_at,
+       r.follower_username IS NOT NULL AS mutual
+FROM follows f LEFT JOIN follows r
+  ON r.follower_username = f.followed_username AND r.followed_username = f.follower_username
+"""
+
+MUTUAL_FOLLOWS_SQL = """
+SELECT a.follower_username AS user_a, a.followed_username AS user_b,
+       CASE WHEN a.created_at IS NULL OR b.created_at IS NULL THEN NULL
+            ELSE greatest(a.created_at, b.created_at) END AS since
+FROM follows a JOIN follows b
+  ON b.follower_username = a.followed_username AND b.followed_username = a.follower_username
+WHERE a.follower_username < a.followed_username
+"""
+
+FOLLOW_STATUS_SQL = """
+SELECT request_id, following, followed_by, following AND followed_by AS mutual,
+  CASE WHEN following AND followed_by THEN 'mutual' WHEN following THEN 'following'
+       WHEN followed_by THEN 'followed_by' ELSE 'none' END AS label
+FROM (SELECT v.request_id,
+        EXISTS (SELECT 1 FROM follows f WHERE f.follower_username = v.viewer AND f.followed_username = v.target) AS following,
+        EXISTS (SELECT 1 FROM follows f WHERE f.follower_username = v.target AND f.followed_username = v.viewer) AS followed_by
+      FROM view_requests v)
+"""
+
+_FIRST_NAME = """
+(SELECT user_id, arg_min(username, id) AS username FROM usernames WHERE user_id IS NOT NULL GROUP BY user_id)
+"""
+
+USER_PROFILES_SQL = f"""
+SELECT a.user_id, a.email, n.username FROM accounts a LEFT JOIN {_FIRST_NAME} n ON n.user_id = a.user_id
+"""
+
+_ACTIONS = "(SELECT DISTINCT * FROM follow_actions)"
+
+ADD_FOLLOWS_SQL = f"""
+SELECT follower_username, followed_username, created_at FROM follows
+UNION ALL
+SELECT actor_username, target_username, min(requested_at) FROM {_ACTIONS} a
+WHERE action = 'follow' AND actor_username IS NOT NULL AND target_username IS NOT NULL
+  AND actor_username <> target_username
+  AND NOT EXISTS (SELECT 1 FROM follows f WHERE f.follower_username = a.actor_username
+                  AND f.followed_username = a.target_username)
+GROUP BY actor_username, target_username
+"""
+
+REMOVE_FOLLOWS_SQL = """
+SELECT follower_username, followed_username, created_at FROM follows f
+WHERE NOT EXISTS (SELECT 1 FROM follow_actions a WHERE a.action = 'unfollow' AND a.actor_username IS NOT NULL
+                  AND a.actor_username = f.follower_username AND a.target_username = f.followed_username)
+"""
+
+APPLY_FOLLOW_ACTIONS_SQL = f"""
+WITH acts AS (
+  SELECT actor_username AS follower_username, target_username AS followed_username, action, requested_at, action_id
+  FROM {_ACTIONS} WHERE actor_username IS NOT NULL AND target_username IS NOT NULL AND actor_username <> target_username),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY follower_username, followed_username
+                               ORDER BY requested_at DESC, action_id DESC) AS rn_desc
+  FROM acts),
+summary AS (
+  SELECT follower_username, followed_username,
+    max(CASE WHEN rn_desc = 1 THEN action END) AS last_action,
+    max(CASE WHEN action = 'unfollow' THEN 1 ELSE 0 END) AS any_unfollow
+  FROM ordered GROUP BY 1, 2),
+last_unfollow AS (
+  SELECT follower_username, followed_username, max((requested_at, action_id)) AS lu
+  FROM acts WHERE action = 'unfollow' GROUP BY 1, 2),
+first_follow AS (
+  SELECT a.follower_username, a.followed_username, min(a.requested_at) AS follow_at
+  FROM acts a LEFT JOIN last_unfollow u USING (follower_username, followed_username)
+  WHERE a.action = 'follow' AND (u.lu IS NULL OR (a.requested_at, a.action_id) > u.lu)
+  GROUP BY 1, 2)
+SELECT coalesce(f.follower_username, s.follower_username) AS follower_username,
+       coalesce(f.followed_username, s.followed_username) AS followed_username,
+       CASE WHEN s.last_action IS NULL THEN f.created_at
+            WHEN f.follower_username IS NOT NULL AND s.any_unfollow = 0 THEN f.created_at
+            ELSE ff.follow_at END AS created_at
+FROM follows f FULL JOIN summary s USING (follower_username, followed_username)
+LEFT JOIN first_follow ff ON ff.follower_username = coalesce(f.follower_username, s.follower_username)
+  AND ff.followed_username = coalesce(f.followed_username, s.followed_username)
+WHERE s.last_action IS NULL OR s.last_action = 'follow'
+"""
+
+UPSERT_USERNAMES_SQL = """
+WITH accepted AS (SELECT DISTINCT * FROM username_changes WHERE username IS NOT NULL AND username <> ''),
+latest AS (SELECT user_id, arg_max(username, (changed_at, change_id)) AS new_name FROM accepted GROUP BY user_id),
+renamed AS (SELECT u.user_id, coalesce(l.new_name, u.username) AS username, false AS inserted
+            FROM usernames u LEFT JOIN latest l ON l.user_id = u.user_id),
+added AS (SELECT l.user_id, l.new_name AS username, true AS inserted FROM latest l
+          WHERE NOT EXISTS (SELECT 1 FROM usernames u WHERE u.user_id = l.user_id)),
+allrows AS (SELECT * FROM renamed UNION ALL SELECT * FROM added)
+SELECT user_id, list_sort(list(username)) AS names, bool_or(inserted) AS inserted FROM allrows GROUP BY user_id
+"""

@@ -154,3 +154,83 @@ def timeline_page(spark: SparkSession, tables_dir: str, limit: int = 1000, offse
     rows = _targets_rows(req, read_timeline(spark, tables_dir).select(*QUERY_COLUMNS))
     ranked = _ranked_target_rows(rows, limit, offset)
     return ranked.select(F.col("eff_target").alias("target"), "position", *QUERY_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect, tables registered as views by name) --------
+
+def _authorized_sql(empty_is_self: bool) -> str:
+    missing = "target IS NULL OR target = ''" if empty_is_self else "target IS NULL"
+    return f"""
+WITH req AS (
+  SELECT request_id, viewer, CASE WHEN {missing} THEN viewer ELSE target END AS eff_target FROM view_requests),
+auth AS (
+  SELECT request_id, viewer, eff_target,
+    coalesce(viewer IS NOT NULL AND (eff_target = viewer OR (
+      EXISTS (SELECT 1 FROM follows f WHERE f.follower_username = viewer AND f.followed_username = eff_target) AND
+      EXISTS (SELECT 1 FROM follows f WHERE f.follower_username = eff_target AND f.followed_username = viewer))), false)
+      AS allowed
+  FROM req)"""
+
+
+VISIBLE_TIMELINE_SQL = _authorized_sql(False) + """
+SELECT a.request_id, a.eff_target AS target, a.allowed,
+  CASE WHEN a.allowed THEN coalesce(c.n, 0) ELSE 0 END AS visible_rows
+FROM auth a LEFT JOIN (SELECT username, count(*) AS n FROM timeline_data GROUP BY username) c ON c.username = a.eff_target
+"""
+
+TIMELINE_SUMMARY_SQL = _authorized_sql(True) + """,
+tot AS (SELECT username, count(*) AS n, min(start_time) AS first_date, max(start_time) AS last_date
+        FROM timeline_data GROUP BY username),
+typ AS (SELECT username, list(struct_pack(type := type, count := c) ORDER BY c DESC, type ASC NULLS FIRST) AS types
+        FROM (SELECT username, type, count(*) AS c FROM timeline_data GROUP BY username, type) GROUP BY username),
+act AS (SELECT username, list(struct_pack(value := v, count := c) ORDER BY c DESC, v ASC)[1:10] AS top
+        FROM (SELECT username, activity_type AS v, count(*) AS c FROM timeline_data
+              WHERE activity_type IS NOT NULL GROUP BY 1, 2) GROUP BY username),
+vis AS (SELECT username, list(struct_pack(value := v, count := c) ORDER BY c DESC, v ASC)[1:10] AS top
+        FROM (SELECT username, visit_semantictype AS v, count(*) AS c FROM timeline_data
+              WHERE visit_semantictype IS NOT NULL GROUP BY 1, 2) GROUP BY username)
+SELECT a.request_id, a.eff_target AS target, a.allowed,
+  CASE WHEN a.allowed THEN coalesce(tot.n, 0) END AS total_records,
+  CASE WHEN a.allowed THEN coalesce(typ.types, []) END AS types,
+  CASE WHEN a.allowed THEN tot.first_date END AS first_date,
+  CASE WHEN a.allowed THEN tot.last_date END AS last_date,
+  CASE WHEN a.allowed THEN coalesce(act.top, []) END AS top_activities,
+  CASE WHEN a.allowed THEN coalesce(vis.top, []) END AS top_visits
+FROM auth a LEFT JOIN tot ON tot.username = a.eff_target LEFT JOIN typ ON typ.username = a.eff_target
+LEFT JOIN act ON act.username = a.eff_target LEFT JOIN vis ON vis.username = a.eff_target
+"""
+
+MAP_STATS_SQL = _authorized_sql(True) + """,
+tot AS (SELECT username, count(*) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL) AS n,
+          min(start_time) AS first_date, max(start_time) AS last_date FROM timeline_data GROUP BY username),
+typ AS (SELECT username, list(struct_pack(type := type, count := c) ORDER BY c DESC, type ASC NULLS FIRST) AS types
+        FROM (SELECT username, type, count(*) AS c FROM timeline_data
+              WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY username, type) GROUP BY username)
+SELECT a.request_id, a.eff_target AS target, a.allowed,
+  CASE WHEN a.allowed THEN coalesce(tot.n, 0) END AS located_records,
+  CASE WHEN a.allowed THEN coalesce(typ.types, []) END AS types,
+  CASE WHEN a.allowed THEN tot.first_date END AS first_date,
+  CASE WHEN a.allowed THEN tot.last_date END AS last_date
+FROM auth a LEFT JOIN tot ON tot.username = a.eff_target LEFT JOIN typ ON typ.username = a.eff_target
+"""
+
+_MAPPABLE = ("latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude) "
+             "AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 "
+             "AND NOT (latitude = 0 AND longitude = 0)")
+
+MAP_POINTS_SQL = _authorized_sql(True) + f"""
+SELECT username AS target, CAST(position AS INTEGER) AS position, id, latitude AS lat, longitude AS lng, type,
+       start_time AS time, nullif(visit_semantictype, '') AS semantic, nullif(activity_type, '') AS activity
+FROM (SELECT *, row_number() OVER (PARTITION BY username ORDER BY start_time DESC NULLS FIRST, id) - 1 AS position
+      FROM timeline_data WHERE {_MAPPABLE}
+        AND username IN (SELECT eff_target FROM auth WHERE allowed))
+"""
+
+TIMELINE_PAGE_SQL = _authorized_sql(True) + """
+SELECT username AS target, CAST(position AS INTEGER) AS position, id, type, start_time, end_time, point_time,
+  latitude, longitude, visit_probability, visit_placeid, visit_semantictype, activity_distancemeters, activity_type,
+  activity_probability, username, _gpx_data_source, _gpx_track_name, _gpx_elevation, _gpx_speed, _gpx_point_sequence
+FROM (SELECT *, row_number() OVER (PARTITION BY username ORDER BY start_time DESC NULLS FIRST, id) - 1 AS position
+      FROM timeline_data WHERE username IN (SELECT eff_target FROM auth WHERE allowed))
+WHERE position < 1000
+"""
