@@ -14,6 +14,8 @@ A file with any misshapen segment yields no rows at all.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,13 +24,6 @@ from trailmark.functions.coords import pair, parse_degrees, parse_geo_uri
 from trailmark.functions.times import time_fields, utc_from_fields
 from trailmark.sources.exports import fence
 
-ROW_FIELDS = [
-    "type", "start_time", "end_time", "point_time", "latitude", "longitude",
-    "visit_probability", "visit_placeid", "visit_semantictype",
-    "activity_distancemeters", "activity_type", "activity_probability",
-    "start_raw", "end_raw", "point_raw", "prob_raw", "distance_raw",
-]
-
 def _no_values() -> Column:
     return F.array().cast("array<variant>")
 
@@ -86,7 +81,23 @@ def _segment_slots(s: Column, android: bool) -> Column:
     return F.concat(path_slots, tail)
 
 
+def _gateway_key():
+    from pyspark import SparkContext
+
+    return id(SparkContext._gateway)
+
+
+@functools.lru_cache(maxsize=None)
+def _cached_slots(android: bool, gateway: int) -> Column:
+    return _build_slots(F.col("segments"), android)
+
+
 def segment_slots(segments: Column, android: bool) -> Column:
+    """All kept candidate rows of one file as unparsed values, in file order."""
+    return _build_slots(segments, android)
+
+
+def _build_slots(segments: Column, android: bool) -> Column:
     """All kept candidate rows of one file as unparsed values, in file order.
 
     Only light work happens inside the higher-order functions (picking
@@ -97,9 +108,16 @@ def segment_slots(segments: Column, android: bool) -> Column:
     return F.filter(slots, lambda x: x["keep"])
 
 
-def _read_slots(rows: DataFrame, keep: list[str]) -> DataFrame:
+def _read_slots(rows: DataFrame, keep: list[str], with_raw: bool) -> DataFrame:
     """Values as text and numbers; times split into fields."""
     r = F.col("r")
+    raw = [
+        J.raw_text(r["st"]).alias("start_raw"),
+        J.raw_text(r["et"]).alias("end_raw"),
+        J.raw_text(r["pt"]).alias("point_raw"),
+        J.raw_text(r["prob"]).alias("prob_raw"),
+        J.raw_text(r["dist"]).alias("distance_raw"),
+    ] if with_raw else []
     return rows.select(
         "path", *keep, "seq", "format", r["type"].alias("type"),
         time_fields(J.string_value(r["st"])).alias("_st"),
@@ -111,15 +129,11 @@ def _read_slots(rows: DataFrame, keep: list[str]) -> DataFrame:
         J.text_value(r["sem"]).alias("visit_semantictype"),
         J.number_value(r["dist"]).alias("_dist"),
         J.text_value(r["atype"]).alias("activity_type"),
-        J.raw_text(r["st"]).alias("start_raw"),
-        J.raw_text(r["et"]).alias("end_raw"),
-        J.raw_text(r["pt"]).alias("point_raw"),
-        J.raw_text(r["prob"]).alias("prob_raw"),
-        J.raw_text(r["dist"]).alias("distance_raw"),
+        *raw,
     )
 
 
-def _finish_rows(read: DataFrame, keep: list[str]) -> DataFrame:
+def _finish_rows(read: DataFrame, keep: list[str], with_raw: bool) -> DataFrame:
     android = F.col("format") == "android"
     coords = F.when(android, parse_degrees(F.col("_loc"), paired=False)).otherwise(
         parse_geo_uri(F.col("_loc"), paired=False)
@@ -142,7 +156,7 @@ def _finish_rows(read: DataFrame, keep: list[str]) -> DataFrame:
         F.when(is_activity, F.col("_dist")).alias("activity_distancemeters"),
         "activity_type",
         F.when(is_activity, F.col("_prob")).alias("activity_probability"),
-        "start_raw", "end_raw", "point_raw", "prob_raw", "distance_raw",
+        *(["start_raw", "end_raw", "point_raw", "prob_raw", "distance_raw"] if with_raw else []),
     )
 
 
@@ -191,17 +205,20 @@ def with_segments(structured: DataFrame) -> DataFrame:
     return fence(out.withColumn("misshapen", F.coalesce(misshapen, F.lit(False))))
 
 
-def candidate_rows(segmented: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def candidate_rows(segmented: DataFrame, keep: list[str] | None = None, with_raw: bool = False) -> DataFrame:
     """Explode readable files into candidate rows numbered by ``seq``.
 
-    ``keep`` names per-file columns to carry along (``path`` always is).
+    ``keep`` names per-file columns to carry along (``path`` always is);
+    ``with_raw`` adds the raw time and number texts behind each value.
     """
     keep = keep or []
+    carried = [k for k in keep if k != "format"]
     readable = F.col("segments").isNotNull() & ~F.col("misshapen")
+    gateway = _gateway_key()
     slots = (
-        F.when(readable & (F.col("format") == "android"), segment_slots(F.col("segments"), True))
-        .when(readable & (F.col("format") == "iphone"), segment_slots(F.col("segments"), False))
+        F.when(readable & (F.col("format") == "android"), _cached_slots(True, gateway))
+        .when(readable & (F.col("format") == "iphone"), _cached_slots(False, gateway))
     )
-    exploded = segmented.select("path", *keep, "format", F.posexplode(slots).alias("seq", "r"))
+    exploded = segmented.select("path", *carried, "format", F.posexplode(slots).alias("seq", "r"))
     exploded = exploded.withColumn("seq", F.col("seq").cast("int"))
-    return _finish_rows(_read_slots(exploded, keep), keep)
+    return _finish_rows(_read_slots(exploded, carried, with_raw), keep, with_raw)

@@ -87,9 +87,9 @@ def resolve_owner(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Candidate rows ---------------------------------------------------------------
 
-def candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All candidate rows with raw texts, plus the file's format."""
-    return candidate_rows(_documents(spark, tables_dir), keep=["format"])
+def candidates(spark: SparkSession, tables_dir: str, with_raw: bool = False) -> DataFrame:
+    """All candidate rows, plus the file's format (and raw texts when asked)."""
+    return candidate_rows(_documents(spark, tables_dir), keep=["format"], with_raw=with_raw)
 
 
 def parse_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,7 +128,7 @@ def iphone_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = candidates(spark, tables_dir)
+    rows = candidates(spark, tables_dir, with_raw=True)
     prob = F.coalesce(F.col("visit_probability"), F.col("activity_probability"))
     prob = F.when(F.col("type") == "visit", F.col("visit_probability")).when(
         F.col("type").startswith("activity"), F.col("activity_probability")
@@ -250,7 +250,7 @@ def staged_candidates(spark: SparkSession, tables_dir: str, run: str, fast: bool
         facts = docs.select("path", "loadable", "json_ok", "format", "errors", "warnings", "is_valid", "misshapen")
         table_sink.write_new(facts, f"{run}/files")
         rows = quality.validate_records(candidate_rows(docs.where("loadable"), keep=["username"]))
-        table_sink.write_new(rows.drop("start_raw", "end_raw", "point_raw", "prob_raw", "distance_raw"), f"{run}/candidates")
+        table_sink.write_new(rows, f"{run}/candidates")
     finally:
         docs.unpersist()
     return spark.read.parquet(f"{run}/files"), spark.read.parquet(f"{run}/candidates")

@@ -88,11 +88,7 @@ def with_format(parsed: DataFrame) -> DataFrame:
     """
     v = F.col("v")
     first, second, third = J.get(v, "$[0]"), J.get(v, "$[1]"), J.get(v, "$[2]")
-    leading_objects = (
-        (J.kind(first) == "object")
-        & (second.isNull() | (J.kind(second) == "object"))
-        & (third.isNull() | (J.kind(third) == "object"))
-    )
+    leading_objects = J.is_object(first) & (second.isNull() | J.is_object(second)) & (third.isNull() | J.is_object(third))
     iphone = (F.col("root") == "array") & first.isNotNull() & leading_objects & J.get(first, "$.startTime").isNotNull()
     android = (F.col("root") == "object") & J.get(v, "$.semanticSegments").isNotNull()
     fmt = (
@@ -108,8 +104,11 @@ def with_structure(formatted: DataFrame) -> DataFrame:
     """Add structural errors, warnings and is_valid for valid documents."""
     segments = J.get(F.col("v"), "$.semanticSegments")
     android = F.col("format") == "android"
-    not_array = J.kind(segments) != "array"
-    empty = (J.kind(segments) == "array") & J.get(segments, "$[0]").isNull()
+    # The first element exists only in a non-empty array; only an empty
+    # array has the (cheap to compute) type ARRAY<VOID>.
+    has_first = J.get(segments, "$[0]").isNotNull()
+    empty = ~has_first & (F.schema_of_variant(segments) == "ARRAY<VOID>")
+    not_array = ~has_first & ~empty
     errors = F.when(F.col("format") == "none", 1).when(android & not_array, 1).otherwise(0)
     warnings = F.when(android & empty, 1).otherwise(0)
     out = formatted.withColumn("errors", errors.cast("int")).withColumn("warnings", warnings.cast("int"))
