@@ -77,8 +77,12 @@ def float_text(x: Column) -> Column:
     body = F.when((sci_exp >= -4) & (sci_exp < 16), fixed).otherwise(
         F.concat(mantissa, F.lit("e"), exponent)
     )
+    magnitude = F.abs(x)
+    plain_range = ~F.isnan(x) & (((magnitude >= 1e-3) & (magnitude < 1e7)) | (x == 0))
     return (
         F.when(x.isNull(), F.lit(None).cast("string"))
+        # Where the JVM's text is already in plain notation it is the same text.
+        .when(plain_range, s)
         .when(F.isnan(x), F.lit("nan"))
         .when(x == float("inf"), F.lit("inf"))
         .when(x == float("-inf"), F.lit("-inf"))

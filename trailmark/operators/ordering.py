@@ -12,6 +12,8 @@ a lost executor cannot change the numbering.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,17 +74,21 @@ def positions(df: DataFrame, order: list[Column], group: str | None = None, posi
     the 0-based position of the row inside its group.  ``order`` must be a
     total order (end with a unique key).
     """
-    require_checkpoint_dir(df.sparkSession)
+    spark = df.sparkSession
+    folder = f"{require_checkpoint_dir(spark)}/positions-{uuid.uuid4().hex}"
     n = _partitions(df, partitions)
-    tagged = (
+    (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS))
         .withColumn("_local", F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1))
         .drop("_mid")
-        .checkpoint(eager=True)
+        .write.parquet(folder)
     )
+    # The tagged rows are read back from the written table, so the numbering
+    # is computed once and survives lost executors.
+    tagged = spark.read.parquet(folder)
     keys = ["_pid"] + ([group] if group else [])
     chunks = tagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_chunk_local"))
     per_part = chunks.groupBy("_pid").agg(F.sum("_n").alias("_pn"))

@@ -274,7 +274,7 @@ def accepted_rows(spark: SparkSession, tables_dir: str, fast: bool = False) -> D
     )
 
 
-def to_load_rows(rows: DataFrame, zero_as_null: bool = True) -> DataFrame:
+def to_load_rows(rows: DataFrame, zero_as_null: bool = True, with_geom: bool = True) -> DataFrame:
     """Shape candidate rows as stored: blanks (and zeros) to null, geom, empty GPS columns."""
     cols = []
     for name in ["type", "visit_placeid", "visit_semantictype", "activity_type", "username"]:
@@ -291,6 +291,8 @@ def to_load_rows(rows: DataFrame, zero_as_null: bool = True) -> DataFrame:
         "_gpx_speed": F.lit(None).cast("double"),
         "_gpx_point_sequence": F.lit(None).cast("int"),
     })
+    if not with_geom:
+        return shaped.select("path", "seq", *RECORD_COLUMNS)
     shaped = shaped.withColumn("geom", point_ewkt(F.col("latitude"), F.col("longitude")))
     return shaped.select("path", "seq", *RECORD_COLUMNS, "geom")
 
@@ -318,9 +320,10 @@ def load_exports(spark: SparkSession, tables_dir: str, fast: bool = False, targe
     existing_path = target_table or table_path(tables_dir, "timeline_data")
     loaded_at = dt.datetime.now(dt.timezone.utc)
     facts, staged = staged_candidates(spark, tables_dir, run, fast)
-    accepted = to_load_rows(staged.where("accepted"), zero_as_null=not fast)
+    accepted = to_load_rows(staged.where("accepted"), zero_as_null=not fast, with_geom=False)
     existing = spark.read.schema(TIMELINE_SCHEMA).parquet(existing_path)
     with_ids = assign_ids(spark, accepted, existing, loaded_at)
+    with_ids = with_ids.withColumn("geom", point_ewkt(F.col("latitude"), F.col("longitude")))
     stored = with_ids.select(
         *[F.col(c) for c in TIMELINE_SCHEMA.fieldNames()],
         F.col("path").alias("_source_path"), F.col("seq").alias("_source_seq"),
