@@ -37,13 +37,47 @@ def _feature(geometry: Column, properties: Column) -> Column:
     return F.concat(F.substr(shell, F.lit(1), F.length(shell) - 1), F.lit(',"properties":'), properties, F.lit("}"))
 
 
+def _splice(obj: Column, members: Column) -> Column:
+    """Insert raw ``"key":value`` members (comma-joined, possibly empty) into object text."""
+    body_empty = obj == "{}"
+    return F.when(members == "", obj).when(
+        body_empty, F.concat(F.lit("{"), members, F.lit("}"))
+    ).otherwise(F.concat(F.substr(obj, F.lit(1), F.length(obj) - 1), F.lit(","), members, F.lit("}")))
+
+
+def _nan_members(names: list[str], condition=None) -> Column:
+    """Raw members ``"name":NaN`` for double columns holding NaN.
+
+    Spark's JSON writer quotes NaN; features write it as the bare literal
+    that JSON readers with NaN support return as a number.
+    """
+    parts = []
+    for name in names:
+        hit = F.isnan(F.col(name))
+        if condition is not None:
+            hit = hit & condition(name)
+        parts.append(F.when(hit, F.lit(f'"{name}":NaN')))
+    return F.concat_ws(",", *parts)
+
+
+_DOUBLES = [n for n, t in RECORD_FIELDS if t.typeName() == "double"]
+
+
+def _finite(c: Column) -> Column:
+    return F.when(~F.isnan(c), c)
+
+
 def full_properties() -> Column:
     """The 18 record fields plus id, null fields omitted, times as ISO text."""
     cols = [F.col("id").alias("id")]
     for name, _ in RECORD_FIELDS:
         c = F.col(name)
-        cols.append((iso_text(c) if name in _TIME_COLUMNS else c).alias(name))
-    return F.to_json(F.struct(*cols))
+        if name in _TIME_COLUMNS:
+            c = iso_text(c)
+        elif name in _DOUBLES:
+            c = _finite(c)
+        cols.append(c.alias(name))
+    return _splice(F.to_json(F.struct(*cols)), _nan_members(_DOUBLES))
 
 
 def full_feature() -> Column:
@@ -70,14 +104,18 @@ def slim_feature() -> Column:
     optional = F.to_json(
         F.struct(
             F.when(has_visit, F.col("visit_semantictype")).alias("visit_semantictype"),
-            F.when(has_visit & (F.col("visit_probability") != 0), F.col("visit_probability")).alias("visit_probability"),
+            F.when(has_visit & (F.col("visit_probability") != 0), _finite(F.col("visit_probability"))).alias(
+                "visit_probability"
+            ),
             F.when(has_activity, F.col("activity_type")).alias("activity_type"),
-            F.when(has_activity & (F.col("activity_probability") != 0), F.col("activity_probability")).alias(
+            F.when(has_activity & (F.col("activity_probability") != 0), _finite(F.col("activity_probability"))).alias(
                 "activity_probability"
             ),
         )
     )
-    return _feature(_geometry(F.col("latitude"), F.col("longitude")), _merge_objects(always, optional))
+    shown = {"visit_probability": has_visit, "activity_probability": has_activity}
+    nan = _nan_members(list(shown), lambda name: shown[name])
+    return _feature(_geometry(F.col("latitude"), F.col("longitude")), _splice(_merge_objects(always, optional), nan))
 
 
 def compact_feature() -> Column:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,17 +40,24 @@ def write_chunks(features: DataFrame, out_dir: str, max_features: int = 10000,
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("position", "feature"))), lambda x: x["feature"]), ",").alias("_body"),
     )
     text = collection_text(F.col("_body"), F.lit(meta) if meta else None)
-    out = grouped.select("chunk", "first_position", "features", text.alias("value"))
-    out.select("chunk", "value").write.mode("errorifexists").partitionBy("chunk").text(out_dir)
-    return out.select("chunk", "first_position", "features", F.octet_length("value").cast("bigint").alias("bytes"))
+    out = grouped.select("chunk", "first_position", "features", text.alias("value")).persist(StorageLevel.DISK_ONLY)
+    try:
+        out.select("chunk", "value").write.mode("errorifexists").partitionBy("chunk").text(out_dir)
+        stats = out.select("chunk", "first_position", "features", F.octet_length("value").cast("bigint").alias("bytes"))
+        stats.write.mode("errorifexists").parquet(f"{out_dir}/_chunks")
+    finally:
+        out.unpersist()
+    return features.sparkSession.read.parquet(f"{out_dir}/_chunks")
 
 
 def write_empty_chunk(spark: SparkSession, out_dir: str, metadata: dict | None = None) -> DataFrame:
     meta = json.dumps(metadata, ensure_ascii=False, separators=(",", ":")) if metadata else None
     df = spark.range(1).select(F.lit(0).alias("chunk"), collection_text(F.lit(""), F.lit(meta) if meta else None).alias("value"))
     df.write.mode("errorifexists").partitionBy("chunk").text(out_dir)
-    return df.select("chunk", F.lit(0).cast("bigint").alias("first_position"), F.lit(0).cast("bigint").alias("features"),
-                     F.octet_length("value").cast("bigint").alias("bytes"))
+    stats = df.select("chunk", F.lit(0).cast("bigint").alias("first_position"), F.lit(0).cast("bigint").alias("features"),
+                      F.octet_length("value").cast("bigint").alias("bytes"))
+    stats.write.mode("errorifexists").parquet(f"{out_dir}/_chunks")
+    return spark.read.parquet(f"{out_dir}/_chunks")
 
 
 def write_manifest(spark: SparkSession, chunks: DataFrame, out_dir: str) -> DataFrame:
