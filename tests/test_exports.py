@@ -124,3 +124,10 @@ def test_copy_lines_round_trip(spark, sf001, tmp_path):
     back = sorted(r["line"] for r in read_lines(spark, out).collect())
     assert mine == back
     assert all(len(line.split("\t")) == 19 for line in mine if '"' not in line)
+
+
+def test_point_text_matches_shortest_repr(spark, sf001):
+    got = {r["id"]: r["geom"] for r in timeline.point_ewkt(spark, sf001).collect()}
+    for id_, lat, lng in _rows(sf001, "SELECT id, latitude, longitude FROM timeline_data"):
+        ok = lat is not None and lng is not None and lat != 0 and lng != 0
+        assert got[id_] == (f"SRID=4326;POINT({lng!r} {lat!r})" if ok else None)

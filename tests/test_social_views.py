@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from trailmark.plans import exports as X
@@ -29,6 +31,8 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, job, sql):
-    assert_same(job(spark, sf001), sf001, sql)
+def test_matches_reference_sql(spark, name, job, sql, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_same(job(spark, folder), folder, sql)

@@ -61,3 +61,32 @@ def test_username_stream_equals_batch(spark, sf001, tmp_path):
     got = {r[0]: (list(r[1]), r[2]) for r in social.names_per_account(usernames_stream.current(spark, work, usernames)).collect()}
     expected = {r[0]: (list(r[1]), r[2]) for r in social.upsert_usernames(spark, sf001).collect()}
     assert got == expected
+
+
+def test_ingest_stream_loads_each_file_once(spark, sf001, tmp_path):
+    from trailmark.plans import ingest
+    from trailmark.streaming import ingest as ingest_stream
+
+    manifest = spark.read.parquet(f"{sf001}/upload_manifest.parquet")
+    bodies = spark.read.parquet(f"{sf001}/export_files.parquet")
+    half = F.abs(F.xxhash64("path")) % 2
+    land_m, land_b = str(tmp_path / "manifest"), str(tmp_path / "bodies")
+    # Half of the bodies arrive before their manifest rows, half after.
+    steps = [(bodies.where(half == 0), land_b), (manifest, land_m), (bodies.where(half == 1), land_b)]
+    paths = {"manifest": land_m, "exports": land_b, "usernames": f"{sf001}/usernames.parquet",
+             "timeline": f"{sf001}/timeline_data.parquet"}
+    work = str(tmp_path / "work")
+    for i, (df, folder) in enumerate(steps):
+        df.coalesce(1).write.mode("append").parquet(folder)
+        if i == 0:
+            # The stream needs both landing folders to exist from the start.
+            manifest.limit(0).write.mode("append").parquet(land_m)
+        ingest_stream.run(spark, paths, work)
+        ingest_stream.run(spark, paths, work)
+    got = ingest_stream.loaded_rows(spark, work)
+    keys = [(r["path"], r["seq"]) for r in got.select("path", "seq").collect()]
+    assert len(keys) == len(set(keys))
+    expected = ingest.accepted_rows(spark, sf001)
+    assert sorted(keys) == sorted((r["path"], r["seq"]) for r in expected.select("path", "seq").collect())
+    ids = [r[0] for r in spark.read.parquet(f"{work}/rows").select("id").collect()]
+    assert len(ids) == len(set(ids))

@@ -49,21 +49,25 @@ def effective_target(viewer: str = "viewer", target: str = "target", empty_is_se
 def authorize(requests: DataFrame, follows: DataFrame, empty_is_self: bool = False) -> DataFrame:
     """Add ``eff_target`` and ``allowed`` to view requests.
 
-    Allowed: a named viewer looking at themself, or at a user they follow and
-    who follows them back.  One-way follows are not enough.
+    Allowed: a named viewer looking at themself (a null target means self),
+    or at a user they follow and who follows them back.  One-way follows are
+    not enough.  With ``empty_is_self`` an empty target also reads the
+    viewer's statistics, without granting anything by itself.
     """
-    req = requests.withColumn("eff_target", effective_target(empty_is_self=empty_is_self))
+    req = requests.withColumn("_t", F.coalesce(F.col("target"), F.col("viewer"))).withColumn(
+        "eff_target", effective_target(empty_is_self=empty_is_self)
+    )
     forward = follows.select(
-        F.col("follower_username").alias("viewer"), F.col("followed_username").alias("eff_target")
+        F.col("follower_username").alias("viewer"), F.col("followed_username").alias("_t")
     ).withColumn("_fwd", F.lit(True))
     backward = follows.select(
-        F.col("followed_username").alias("viewer"), F.col("follower_username").alias("eff_target")
+        F.col("followed_username").alias("viewer"), F.col("follower_username").alias("_t")
     ).withColumn("_bwd", F.lit(True))
-    joined = req.join(forward, ["viewer", "eff_target"], "left").join(backward, ["viewer", "eff_target"], "left")
+    joined = req.join(forward, ["viewer", "_t"], "left").join(backward, ["viewer", "_t"], "left")
     allowed = F.col("viewer").isNotNull() & (
-        (F.col("eff_target") == F.col("viewer")) | (F.col("_fwd").isNotNull() & F.col("_bwd").isNotNull())
+        (F.col("_t") == F.col("viewer")) | (F.col("_fwd").isNotNull() & F.col("_bwd").isNotNull())
     )
-    return joined.withColumn("allowed", F.coalesce(allowed, F.lit(False))).drop("_fwd", "_bwd")
+    return joined.withColumn("allowed", F.coalesce(allowed, F.lit(False))).drop("_fwd", "_bwd", "_t")
 
 
 def follow_status(requests: DataFrame, follows: DataFrame) -> DataFrame:

@@ -163,7 +163,8 @@ def _segments_of_valid(spark: SparkSession, tables_dir: str, formats: list[str])
 
 
 def _distinct_strings(values: DataFrame) -> DataFrame:
-    return values.where(F.col("text").isNotNull()).distinct()
+    """Distinct string values; markers standing for NaN/infinity literals are numbers, not text."""
+    return values.where(F.col("text").isNotNull() & ~J.is_marker(F.col("text"))).distinct()
 
 
 def _time_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

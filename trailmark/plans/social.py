@@ -163,8 +163,9 @@ def apply_username_changes(usernames: DataFrame, latest: DataFrame) -> DataFrame
 
 
 def names_per_account(table: DataFrame) -> DataFrame:
+    # Collected as structs so that null names are kept; they sort first.
     return table.groupBy("user_id").agg(
-        F.sort_array(F.collect_list("username")).alias("names"),
+        F.transform(F.sort_array(F.collect_list(F.struct("username"))), lambda x: x["username"]).alias("names"),
         F.coalesce(F.max("_inserted"), F.lit(False)).alias("inserted"),
     )
 
@@ -277,5 +278,5 @@ renamed AS (SELECT u.user_id, coalesce(l.new_name, u.username) AS username, fals
 added AS (SELECT l.user_id, l.new_name AS username, true AS inserted FROM latest l
           WHERE NOT EXISTS (SELECT 1 FROM usernames u WHERE u.user_id = l.user_id)),
 allrows AS (SELECT * FROM renamed UNION ALL SELECT * FROM added)
-SELECT user_id, list_sort(list(username)) AS names, bool_or(inserted) AS inserted FROM allrows GROUP BY user_id
+SELECT user_id, list_sort(list(username), 'ASC', 'NULLS FIRST') AS names, bool_or(inserted) AS inserted FROM allrows GROUP BY user_id
 """

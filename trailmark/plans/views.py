@@ -162,12 +162,13 @@ def _authorized_sql(empty_is_self: bool) -> str:
     missing = "target IS NULL OR target = ''" if empty_is_self else "target IS NULL"
     return f"""
 WITH req AS (
-  SELECT request_id, viewer, CASE WHEN {missing} THEN viewer ELSE target END AS eff_target FROM view_requests),
+  SELECT request_id, viewer, coalesce(target, viewer) AS t,
+         CASE WHEN {missing} THEN viewer ELSE target END AS eff_target FROM view_requests),
 auth AS (
   SELECT request_id, viewer, eff_target,
-    coalesce(viewer IS NOT NULL AND (eff_target = viewer OR (
-      EXISTS (SELECT 1 FROM follows f WHERE f.follower_username = viewer AND f.followed_username = eff_target) AND
-      EXISTS (SELECT 1 FROM follows f WHERE f.follower_username = eff_target AND f.followed_username = viewer))), false)
+    coalesce(viewer IS NOT NULL AND (t = viewer OR (
+      EXISTS (SELECT 1 FROM follows f WHERE f.follower_username = viewer AND f.followed_username = t) AND
+      EXISTS (SELECT 1 FROM follows f WHERE f.follower_username = t AND f.followed_username = viewer))), false)
       AS allowed
   FROM req)"""
 
