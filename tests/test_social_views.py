@@ -33,6 +33,6 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, name, job, sql, scale):
+def test_matches_sql(spark, name, job, sql, scale):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same(job(spark, folder), folder, sql)

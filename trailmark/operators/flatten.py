@@ -110,6 +110,11 @@ def _build_slots(segments: Column, android: bool) -> Column:
 
 def _read_slots(rows: DataFrame, keep: list[str], with_raw: bool) -> DataFrame:
     """Values as text and numbers; times split into fields."""
+    return rows.select(*_read_columns(tuple(keep), with_raw, _gateway_key()))
+
+
+@functools.lru_cache(maxsize=None)
+def _read_columns(keep: tuple, with_raw: bool, gateway: int) -> list:
     r = F.col("r")
     raw = [
         J.raw_text(r["st"]).alias("start_raw"),
@@ -118,8 +123,8 @@ def _read_slots(rows: DataFrame, keep: list[str], with_raw: bool) -> DataFrame:
         J.raw_text(r["prob"]).alias("prob_raw"),
         J.raw_text(r["dist"]).alias("distance_raw"),
     ] if with_raw else []
-    return rows.select(
-        "path", *keep, "seq", "format", r["type"].alias("type"),
+    return [
+        F.col("path"), *[F.col(k) for k in keep], F.col("seq"), F.col("format"), r["type"].alias("type"),
         time_fields(J.string_value(r["st"])).alias("_st"),
         time_fields(J.string_value(r["et"])).alias("_et"),
         time_fields(J.string_value(r["pt"])).alias("_pt"),
@@ -130,25 +135,30 @@ def _read_slots(rows: DataFrame, keep: list[str], with_raw: bool) -> DataFrame:
         J.number_value(r["dist"]).alias("_dist"),
         J.text_value(r["atype"]).alias("activity_type"),
         *raw,
-    )
+    ]
 
 
 def _finish_rows(read: DataFrame, keep: list[str], with_raw: bool) -> DataFrame:
+    parse_cols, final_cols = _finish_columns(tuple(keep), with_raw, _gateway_key())
+    return read.select("*", *parse_cols).select(*final_cols)
+
+
+@functools.lru_cache(maxsize=None)
+def _finish_columns(keep: tuple, with_raw: bool, gateway: int) -> tuple[list, list]:
     android = F.col("format") == "android"
     coords = F.when(android, parse_degrees(F.col("_loc"), paired=False)).otherwise(
         parse_geo_uri(F.col("_loc"), paired=False)
     )
-    parsed = read.select(
-        "*",
+    parse_cols = [
         utc_from_fields(F.col("_st")).alias("start_time"),
         utc_from_fields(F.col("_et")).alias("end_time"),
         utc_from_fields(F.col("_pt")).alias("point_time"),
         coords.alias("_c"),
-    )
+    ]
     c = pair(F.col("_c"))
     is_visit = F.col("type") == "visit"
     is_activity = F.col("type").startswith("activity")
-    return parsed.select(
+    final_cols = [
         "path", *keep, "seq", "type", "start_time", "end_time", "point_time",
         c["latitude"].alias("latitude"), c["longitude"].alias("longitude"),
         F.when(is_visit, F.col("_prob")).alias("visit_probability"),
@@ -157,7 +167,8 @@ def _finish_rows(read: DataFrame, keep: list[str], with_raw: bool) -> DataFrame:
         "activity_type",
         F.when(is_activity, F.col("_prob")).alias("activity_probability"),
         *(["start_raw", "end_raw", "point_raw", "prob_raw", "distance_raw"] if with_raw else []),
-    )
+    ]
+    return parse_cols, final_cols
 
 
 def _android_misshapen(seg: Column) -> Column:
@@ -189,6 +200,14 @@ def _iphone_misshapen(seg: Column) -> Column:
     )
 
 
+@functools.lru_cache(maxsize=None)
+def _misshapen_column(gateway: int) -> Column:
+    return (
+        F.when(F.col("format") == "android", F.exists("segments", _android_misshapen))
+        .when(F.col("format") == "iphone", F.exists("segments", _iphone_misshapen))
+    )
+
+
 def with_segments(structured: DataFrame) -> DataFrame:
     """Add ``segments`` (array<variant>) and ``misshapen`` for valid android/iphone files."""
     v = F.col("v")
@@ -198,27 +217,31 @@ def with_segments(structured: DataFrame) -> DataFrame:
     )
     usable = F.col("format").isin("android", "iphone") & F.col("is_valid")
     out = structured.withColumn("segments", F.when(usable, segments)).drop("v")
-    misshapen = (
-        F.when(F.col("format") == "android", F.exists("segments", _android_misshapen))
-        .when(F.col("format") == "iphone", F.exists("segments", _iphone_misshapen))
-    )
+    misshapen = _misshapen_column(_gateway_key())
     return fence(out.withColumn("misshapen", F.coalesce(misshapen, F.lit(False))))
 
 
-def candidate_rows(segmented: DataFrame, keep: list[str] | None = None, with_raw: bool = False) -> DataFrame:
+def candidate_rows(segmented: DataFrame, keep: list[str] | None = None, with_raw: bool = False,
+                   every_file: bool = False, only: str | None = None) -> DataFrame:
     """Explode readable files into candidate rows numbered by ``seq``.
 
     ``keep`` names per-file columns to carry along (``path`` always is);
     ``with_raw`` adds the raw time and number texts behind each value.
+    With ``every_file`` a file without candidate rows still yields one row
+    with a null ``seq``, so per-file facts can travel in the same table.
+    ``only`` names a boolean column restricting which files are exploded.
     """
     keep = keep or []
     carried = [k for k in keep if k != "format"]
     readable = F.col("segments").isNotNull() & ~F.col("misshapen")
+    if only is not None:
+        readable = readable & F.col(only)
     gateway = _gateway_key()
     slots = (
         F.when(readable & (F.col("format") == "android"), _cached_slots(True, gateway))
         .when(readable & (F.col("format") == "iphone"), _cached_slots(False, gateway))
     )
-    exploded = segmented.select("path", *carried, "format", F.posexplode(slots).alias("seq", "r"))
+    explode = F.posexplode_outer if every_file else F.posexplode
+    exploded = segmented.select("path", *carried, "format", explode(slots).alias("seq", "r"))
     exploded = exploded.withColumn("seq", F.col("seq").cast("int"))
     return _finish_rows(_read_slots(exploded, carried, with_raw), keep, with_raw)

@@ -2,7 +2,7 @@
 
 Checks run without short-circuiting: one row can raise several reason codes.
 NaN fails the coordinate and probability ranges but passes the distance
-check, as the original validator behaved.
+check: a NaN distance is treated as unknown rather than invalid.
 """
 
 from __future__ import annotations

@@ -197,7 +197,7 @@ def write_feature_collection(spark: SparkSession, tables_dir: str, max_features:
     return chunks
 
 
-# Reference SQL (DuckDB dialect, tables registered as views by name) --------
+# The same results in SQL (DuckDB dialect, tables registered as views by name), used by the tests --------
 
 ESTIMATE_EXPORT_SQL = """
 WITH n AS (

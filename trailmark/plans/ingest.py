@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -237,24 +236,23 @@ def file_decisions(spark: SparkSession, tables_dir: str, fast: bool = False) ->
 def staged_candidates(spark: SparkSession, tables_dir: str, run: str, fast: bool = False) -> tuple[DataFrame, DataFrame]:
     """Parse every file once and stage (per-file facts, validated candidate rows) under ``run``.
 
-    Documents are parsed a single time; the per-file facts and the rows of
-    loadable files are both written from that parse, and everything
-    downstream (append, quarantine, report) reads the staged tables.
+    One pass writes one table: the validated candidate rows of loadable
+    files, each carrying its file's facts, plus one row with a null ``seq``
+    for every file that yields no candidates.  Append, quarantine and report
+    all read this staged table, so documents are parsed a single time.
     """
     decisions = file_decisions(spark, tables_dir, fast)
     loadable = decisions.where(F.col("admitted") & ~F.col("refused")).select("path", "username")
     docs = _documents(spark, tables_dir).join(_sized(loadable), "path", "left").withColumn(
         "loadable", F.col("username").isNotNull()
     )
-    docs = docs.persist(StorageLevel.DISK_ONLY)
-    try:
-        facts = docs.select("path", "loadable", "json_ok", "format", "errors", "warnings", "is_valid", "misshapen")
-        table_sink.write_new(facts, f"{run}/files")
-        rows = quality.validate_records(candidate_rows(docs.where("loadable"), keep=["username"]))
-        table_sink.write_new(rows, f"{run}/candidates")
-    finally:
-        docs.unpersist()
-    return spark.read.parquet(f"{run}/files"), spark.read.parquet(f"{run}/candidates")
+    facts_cols = ["loadable", "json_ok", "format", "errors", "warnings", "is_valid", "misshapen"]
+    rows = candidate_rows(docs, keep=["username"] + facts_cols, every_file=True, only="loadable")
+    staged = quality.validate_records(rows).withColumn("accepted", F.col("accepted") & F.col("seq").isNotNull())
+    table_sink.write_new(staged, f"{run}/staged")
+    back = spark.read.parquet(f"{run}/staged")
+    facts = back.where(F.col("seq").isNull() | (F.col("seq") == 0)).select("path", *facts_cols)
+    return facts, back.where(F.col("seq").isNotNull())
 
 
 def accepted_rows_from(exports: DataFrame, manifest: DataFrame, usernames: DataFrame, fast: bool = False) -> DataFrame:
@@ -425,7 +423,7 @@ def upload_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect, tables registered as views by name) --------
+# The same results in SQL (DuckDB dialect, tables registered as views by name), used by the tests --------
 
 _FIRST_NAME = """
 (SELECT user_id, arg_min(username, id) AS username FROM usernames WHERE user_id IS NOT NULL GROUP BY user_id)

@@ -75,7 +75,7 @@ def delete_user_data(spark: SparkSession, tables_dir: str, users: list[str] | No
     return spark.read.parquet(f"{out}/deletion_report")
 
 
-# Reference SQL (DuckDB dialect, tables registered as views by name) --------
+# The same results in SQL (DuckDB dialect, tables registered as views by name), used by the tests --------
 
 DELETE_USER_DATA_SQL = """
 WITH listed AS (

@@ -183,7 +183,7 @@ def upsert_usernames(spark: SparkSession, tables_dir: str) -> DataFrame:
     return names_per_account(spark.read.parquet(f"{run}/usernames"))
 
 
-# Reference SQL (DuckDB dialect, tables registered as views by name) --------
+# The same results in SQL (DuckDB dialect, tables registered as views by name), used by the tests --------
 
 FOLLOWING_LIST_SQL = """
 SELECT f.follower_username AS follower, f.followed_username AS followed, f.created_at,

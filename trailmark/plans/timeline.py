@@ -22,7 +22,7 @@ def _timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_start(timeline: DataFrame) -> dt.datetime:
-    """The newest segment start in the table: the default reference instant."""
+    """The newest segment start in the table: the default as-of instant."""
     value = timeline.agg(F.max("start_time")).first()[0]
     if value is None:
         return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -185,7 +185,7 @@ def thin_paths(spark: SparkSession, tables_dir: str, thin_rate: float = 0.3) ->
     return ordering.thin_paths(_timeline(spark, tables_dir), thin_rate)
 
 
-# Reference SQL (DuckDB dialect, tables registered as views by name) --------
+# The same results in SQL (DuckDB dialect, tables registered as views by name), used by the tests --------
 
 _Q19 = ("id, type, start_time, end_time, point_time, latitude, longitude, visit_probability, visit_placeid, "
         "visit_semantictype, activity_distancemeters, activity_type, activity_probability, username, "

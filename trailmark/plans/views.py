@@ -156,7 +156,7 @@ def timeline_page(spark: SparkSession, tables_dir: str, limit: int = 1000, offse
     return ranked.select(F.col("eff_target").alias("target"), "position", *QUERY_COLUMNS)
 
 
-# Reference SQL (DuckDB dialect, tables registered as views by name) --------
+# The same results in SQL (DuckDB dialect, tables registered as views by name), used by the tests --------
 
 def _authorized_sql(empty_is_self: bool) -> str:
     missing = "target IS NULL OR target = ''" if empty_is_self else "target IS NULL"
