@@ -5,7 +5,6 @@ import math
 import os
 
 import duckdb
-import pytest
 from pyspark.sql import functions as F
 
 from trailmark.plans import exports, ingest, timeline

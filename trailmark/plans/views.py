@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmark import configure
+from trailmark.config import BROADCAST_ROW_LIMIT
 from trailmark.operators import ordering, social
 from trailmark.operators.filters import is_located, is_mappable
 from trailmark.schema import QUERY_COLUMNS
@@ -36,45 +37,59 @@ def visible_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _sorted_counts(df: DataFrame, key: str, value: str, alias: str) -> DataFrame:
-    """(target, array of (value, count)) sorted by count descending then value ascending."""
-    counts = df.groupBy("eff_target", key).agg(F.count(F.lit(1)).alias("count"))
-    packed = counts.groupBy("eff_target").agg(
-        F.sort_array(F.collect_list(F.struct((-F.col("count")).alias("neg"), F.col(key).alias(value), "count"))).alias("_s")
+def _per_user_counts(timeline: DataFrame, kinds: dict) -> DataFrame:
+    """One scan and one shuffle: row counts per (user, kind, value) plus start-time bounds.
+
+    ``kinds`` maps a kind name to the column whose values are counted, or to
+    a (column, condition) pair when only some rows count for that kind.
+    Partial aggregation runs before the shuffle, so a user with a third of
+    all rows costs one partial row per task and value.
+    """
+    items = []
+    for k, spec in kinds.items():
+        column, condition = spec if isinstance(spec, tuple) else (spec, F.lit(True))
+        items.append(F.struct(F.lit(k).alias("kind"), F.col(column).cast("string").alias("value"), condition.alias("use")))
+    entries = F.filter(F.array(*items), lambda e: e["use"])
+    exploded = timeline.select("username", "start_time", F.inline(entries)).drop("use")
+    return exploded.groupBy("username", "kind", "value").agg(
+        F.count(F.lit(1)).alias("count"), F.min("start_time").alias("first"), F.max("start_time").alias("last")
     )
-    return packed.select("eff_target", F.transform("_s", lambda x: F.struct(x[value].alias(value), x["count"].alias("count"))).alias(alias))
 
 
-def _top(df: DataFrame, column: str, alias: str, k: int = 10) -> DataFrame:
-    counts = df.where(F.col(column).isNotNull()).groupBy("eff_target", column).agg(F.count(F.lit(1)).alias("count"))
-    packed = counts.groupBy("eff_target").agg(
-        F.sort_array(F.collect_list(F.struct((-F.col("count")).alias("neg"), F.col(column).alias("value"), "count"))).alias("_s")
+def _ranked_list(counts: DataFrame, kind: str, name: str, alias: str, k: int | None = None,
+                 keep_null: bool = False) -> DataFrame:
+    """Per user, (value, count) pairs of one kind: count descending, then value ascending."""
+    rows = counts.where(F.col("kind") == kind)
+    if not keep_null:
+        rows = rows.where(F.col("value").isNotNull())
+    packed = rows.groupBy("username").agg(
+        F.sort_array(F.collect_list(F.struct((-F.col("count")).alias("neg"), F.col("value"), "count"))).alias("_s")
     )
+    ordered = F.slice("_s", 1, k) if k else F.col("_s")
     return packed.select(
-        "eff_target",
-        F.transform(F.slice("_s", 1, k), lambda x: F.struct(x["value"].alias("value"), x["count"].alias("count"))).alias(alias),
+        F.col("username").alias("eff_target"),
+        F.transform(ordered, lambda x: F.struct(x["value"].alias(name), x["count"].alias("count"))).alias(alias),
     )
 
 
-def _targets_rows(req: DataFrame, timeline: DataFrame) -> DataFrame:
-    """Timeline rows of the distinct allowed targets (a semi join keeps the scan narrow)."""
-    targets = req.where("allowed").select("eff_target").distinct()
-    rows = timeline.withColumn("eff_target", F.col("username"))
-    return rows.join(targets, "eff_target", "left_semi")
-
-
 def timeline_summary(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """Per request: record count, type counts, date range and top types of the target, if allowed."""
+    """Per request: record count, type counts, date range and top types of the target, if allowed.
+
+    Statistics come from one aggregation over the timeline (per user), which
+    is then joined to the requests.
+    """
     req = _requests(spark, tables_dir, empty_is_self=True)
-    rows = _targets_rows(req, read_timeline(spark, tables_dir).select(
-        "username", "type", "start_time", "activity_type", "visit_semantictype"))
-    totals = rows.groupBy("eff_target").agg(
-        F.count(F.lit(1)).alias("total_records"), F.min("start_time").alias("first_date"), F.max("start_time").alias("last_date")
+    timeline = read_timeline(spark, tables_dir).select(
+        "username", "type", "start_time", "activity_type", "visit_semantictype")
+    counts = _per_user_counts(timeline, {"type": "type", "act": "activity_type", "visit": "visit_semantictype"})
+    totals = counts.where(F.col("kind") == "type").groupBy(F.col("username").alias("eff_target")).agg(
+        F.sum("count").alias("total_records"), F.min("first").alias("first_date"), F.max("last").alias("last_date")
+    )
+    stats = (
+        totals.join(_ranked_list(counts, "type", "type", "types", keep_null=True), "eff_target", "left")
+        .join(_ranked_list(counts, "act", "value", "top_activities", k), "eff_target", "left")
+        .join(_ranked_list(counts, "visit", "value", "top_visits", k), "eff_target", "left")
     )
-    types = _sorted_counts(rows, "type", "type", "types")
-    acts = _top(rows, "activity_type", "top_activities", k)
-    visits = _top(rows, "visit_semantictype", "top_visits", k)
-    stats = totals.join(types, "eff_target", "left").join(acts, "eff_target", "left").join(visits, "eff_target", "left")
     out = req.join(stats, "eff_target", "left")
     allowed = F.col("allowed")
     empty_types = F.array().cast("array<struct<type:string,count:bigint>>")
@@ -93,13 +108,15 @@ def timeline_summary(spark: SparkSession, tables_dir: str, k: int = 10) -> DataF
 def map_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per request: located-row count and type counts, and the date range over all rows."""
     req = _requests(spark, tables_dir, empty_is_self=True)
-    rows = _targets_rows(req, read_timeline(spark, tables_dir).select("username", "type", "start_time", "latitude", "longitude"))
-    totals = rows.groupBy("eff_target").agg(
-        F.count_if(is_located()).alias("located_records"),
-        F.min("start_time").alias("first_date"), F.max("start_time").alias("last_date"),
+    timeline = read_timeline(spark, tables_dir).select("username", "start_time", "type", is_located().alias("loc"))
+    counts = _per_user_counts(timeline, {"all": "loc", "loc": ("type", F.col("loc"))})
+    totals = counts.where(F.col("kind") == "all").groupBy(F.col("username").alias("eff_target")).agg(
+        F.sum(F.when(F.col("value") == "true", F.col("count")).otherwise(0)).alias("located_records"),
+        F.min("first").alias("first_date"), F.max("last").alias("last_date"),
     )
-    types = _sorted_counts(rows.where(is_located()), "type", "type", "types")
-    out = req.join(totals.join(types, "eff_target", "left"), "eff_target", "left")
+    located_types = _located_types(counts)
+    stats = totals.join(located_types, "eff_target", "left")
+    out = req.join(stats, "eff_target", "left")
     allowed = F.col("allowed")
     empty_types = F.array().cast("array<struct<type:string,count:bigint>>")
     return out.select(
@@ -111,6 +128,24 @@ def map_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _located_types(counts: DataFrame) -> DataFrame:
+    """Type counts over located rows; a located row with a null type counts under null."""
+    return _ranked_list(counts, "loc", "type", "types", keep_null=True)
+
+
+def _targets_rows(req: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Timeline rows of the distinct allowed targets.
+
+    The target list is bounded by the number of requests; it is broadcast
+    after a size check, so the timeline is filtered where it is read.
+    """
+    targets = req.where("allowed").select("eff_target").distinct()
+    if targets.count() <= BROADCAST_ROW_LIMIT:
+        targets = F.broadcast(targets)
+    rows = timeline.withColumn("eff_target", F.col("username"))
+    return rows.join(targets, "eff_target", "left_semi")
+
+
 def _ranked_target_rows(rows: DataFrame, limit: int | None, offset: int = 0) -> DataFrame:
     """Rows of each target newest first with a 0-based position, restricted to [offset, offset+limit).
 
