@@ -56,39 +56,43 @@ def _per_user_counts(timeline: DataFrame, kinds: dict) -> DataFrame:
     )
 
 
-def _ranked_list(counts: DataFrame, kind: str, name: str, alias: str, k: int | None = None,
-                 keep_null: bool = False) -> DataFrame:
-    """Per user, (value, count) pairs of one kind: count descending, then value ascending."""
-    rows = counts.where(F.col("kind") == kind)
+def _ranked(kind: str, name: str, keep_null: bool = False):
+    """Aggregate collecting (value, count) pairs of one kind, count descending then value ascending."""
+    use = F.col("kind") == kind
     if not keep_null:
-        rows = rows.where(F.col("value").isNotNull())
-    packed = rows.groupBy("username").agg(
-        F.sort_array(F.collect_list(F.struct((-F.col("count")).alias("neg"), F.col("value"), "count"))).alias("_s")
-    )
-    ordered = F.slice("_s", 1, k) if k else F.col("_s")
-    return packed.select(
-        F.col("username").alias("eff_target"),
-        F.transform(ordered, lambda x: F.struct(x["value"].alias(name), x["count"].alias("count"))).alias(alias),
-    )
+        use = use & F.col("value").isNotNull()
+    item = F.struct((-F.col("count")).alias("neg"), F.col("value"), F.col("count"))
+    return F.sort_array(F.collect_list(F.when(use, item)))
+
+
+def _pairs(sorted_items, name: str, k: int | None = None):
+    items = F.slice(sorted_items, 1, k) if k else sorted_items
+    return F.transform(items, lambda x: F.struct(x["value"].alias(name), x["count"].alias("count")))
 
 
 def timeline_summary(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Per request: record count, type counts, date range and top types of the target, if allowed.
 
-    Statistics come from one aggregation over the timeline (per user), which
-    is then joined to the requests.
+    Statistics come from one scan: counts per (user, kind, value), folded
+    per user in a second small aggregation, then joined to the requests.
     """
     req = _requests(spark, tables_dir, empty_is_self=True)
     timeline = read_timeline(spark, tables_dir).select(
         "username", "type", "start_time", "activity_type", "visit_semantictype")
     counts = _per_user_counts(timeline, {"type": "type", "act": "activity_type", "visit": "visit_semantictype"})
-    totals = counts.where(F.col("kind") == "type").groupBy(F.col("username").alias("eff_target")).agg(
-        F.sum("count").alias("total_records"), F.min("first").alias("first_date"), F.max("last").alias("last_date")
-    )
-    stats = (
-        totals.join(_ranked_list(counts, "type", "type", "types", keep_null=True), "eff_target", "left")
-        .join(_ranked_list(counts, "act", "value", "top_activities", k), "eff_target", "left")
-        .join(_ranked_list(counts, "visit", "value", "top_visits", k), "eff_target", "left")
+    is_type = F.col("kind") == "type"
+    stats = counts.groupBy(F.col("username").alias("eff_target")).agg(
+        F.sum(F.when(is_type, F.col("count"))).alias("total_records"),
+        F.min(F.when(is_type, F.col("first"))).alias("first_date"),
+        F.max(F.when(is_type, F.col("last"))).alias("last_date"),
+        _ranked("type", "type", keep_null=True).alias("_types"),
+        _ranked("act", "value").alias("_acts"),
+        _ranked("visit", "value").alias("_visits"),
+    ).select(
+        "eff_target", "total_records", "first_date", "last_date",
+        _pairs(F.col("_types"), "type").alias("types"),
+        _pairs(F.col("_acts"), "value", k).alias("top_activities"),
+        _pairs(F.col("_visits"), "value", k).alias("top_visits"),
     )
     out = req.join(stats, "eff_target", "left")
     allowed = F.col("allowed")
@@ -110,12 +114,13 @@ def map_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     req = _requests(spark, tables_dir, empty_is_self=True)
     timeline = read_timeline(spark, tables_dir).select("username", "start_time", "type", is_located().alias("loc"))
     counts = _per_user_counts(timeline, {"all": "loc", "loc": ("type", F.col("loc"))})
-    totals = counts.where(F.col("kind") == "all").groupBy(F.col("username").alias("eff_target")).agg(
-        F.sum(F.when(F.col("value") == "true", F.col("count")).otherwise(0)).alias("located_records"),
-        F.min("first").alias("first_date"), F.max("last").alias("last_date"),
-    )
-    located_types = _located_types(counts)
-    stats = totals.join(located_types, "eff_target", "left")
+    is_all = F.col("kind") == "all"
+    stats = counts.groupBy(F.col("username").alias("eff_target")).agg(
+        F.sum(F.when(is_all & (F.col("value") == "true"), F.col("count"))).alias("located_records"),
+        F.min(F.when(is_all, F.col("first"))).alias("first_date"),
+        F.max(F.when(is_all, F.col("last"))).alias("last_date"),
+        _ranked("loc", "type", keep_null=True).alias("_types"),
+    ).select("eff_target", "located_records", "first_date", "last_date", _pairs(F.col("_types"), "type").alias("types"))
     out = req.join(stats, "eff_target", "left")
     allowed = F.col("allowed")
     empty_types = F.array().cast("array<struct<type:string,count:bigint>>")
@@ -128,11 +133,6 @@ def map_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _located_types(counts: DataFrame) -> DataFrame:
-    """Type counts over located rows; a located row with a null type counts under null."""
-    return _ranked_list(counts, "loc", "type", "types", keep_null=True)
-
-
 def _targets_rows(req: DataFrame, timeline: DataFrame) -> DataFrame:
     """Timeline rows of the distinct allowed targets.
 
