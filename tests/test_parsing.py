@@ -139,3 +139,27 @@ def test_scalar_functions(spark):
     assert [one(hash_name, v) for v in ["a b", "!", "渋谷"]] == ["a_b", "user", "user_4a766797"]
     assert one(float_text, 139.0, "double") == "139.0" and one(float_text, 1e-05, "double") == "1e-05"
     assert one(round6, 35.6006865, "double") == round(35.6006865, 6)
+
+
+def test_skipping_misshapen_segments_keeps_the_rest(spark):
+    from trailmark.operators.flatten import candidate_rows
+    from trailmark.plans.ingest import parsed_documents
+
+    # Made-up document: one null visit between two good segments.
+    doc = ('{"semanticSegments": [{"startTime": "2024-01-01T00:00:00Z", "visit": {"probability": 0.5}},'
+           ' {"visit": null}, {"startTime": "2024-01-02T00:00:00Z", "visit": {"probability": 0.25}}]}')
+    parsed = parsed_documents(_frame(spark, [("m.json", doc)]))
+    assert candidate_rows(parsed).count() == 0
+    rows = candidate_rows(parsed, skip_misshapen=True).orderBy("seq").collect()
+    assert [(r["seq"], r["visit_probability"]) for r in rows] == [(0, 0.5), (1, 0.25)]
+
+
+def test_reading_export_files_from_storage(spark, tmp_path):
+    from trailmark.sources.exports import read_export_files
+
+    folder = tmp_path / "incoming"
+    folder.mkdir()
+    (folder / "a.json").write_text(ANDROID, encoding="utf-8")
+    (folder / "i.json").write_text(IPHONE, encoding="utf-8")
+    docs = {r["path"].rsplit("/", 1)[-1]: r["doc"] for r in read_export_files(spark, str(folder)).collect()}
+    assert docs == {"a.json": ANDROID, "i.json": IPHONE}

@@ -88,8 +88,12 @@ def _gateway_key():
 
 
 @functools.lru_cache(maxsize=None)
-def _cached_slots(android: bool, gateway: int) -> Column:
-    return _build_slots(F.col("segments"), android)
+def _cached_slots(android: bool, gateway: int, skip_misshapen: bool = False) -> Column:
+    segments = F.col("segments")
+    if skip_misshapen:
+        bad = _android_misshapen if android else _iphone_misshapen
+        segments = F.filter(segments, lambda seg: ~bad(seg))
+    return _build_slots(segments, android)
 
 
 def segment_slots(segments: Column, android: bool) -> Column:
@@ -222,7 +226,7 @@ def with_segments(structured: DataFrame) -> DataFrame:
 
 
 def candidate_rows(segmented: DataFrame, keep: list[str] | None = None, with_raw: bool = False,
-                   every_file: bool = False, only: str | None = None) -> DataFrame:
+                   every_file: bool = False, only: str | None = None, skip_misshapen: bool = False) -> DataFrame:
     """Explode readable files into candidate rows numbered by ``seq``.
 
     ``keep`` names per-file columns to carry along (``path`` always is);
@@ -230,16 +234,20 @@ def candidate_rows(segmented: DataFrame, keep: list[str] | None = None, with_raw
     With ``every_file`` a file without candidate rows still yields one row
     with a null ``seq``, so per-file facts can travel in the same table.
     ``only`` names a boolean column restricting which files are exploded.
+    By default a misshapen segment empties its whole file (the file is then
+    reported with an error); ``skip_misshapen`` drops just those segments.
     """
     keep = keep or []
     carried = [k for k in keep if k != "format"]
-    readable = F.col("segments").isNotNull() & ~F.col("misshapen")
+    readable = F.col("segments").isNotNull()
+    if not skip_misshapen:
+        readable = readable & ~F.col("misshapen")
     if only is not None:
         readable = readable & F.col(only)
     gateway = _gateway_key()
     slots = (
-        F.when(readable & (F.col("format") == "android"), _cached_slots(True, gateway))
-        .when(readable & (F.col("format") == "iphone"), _cached_slots(False, gateway))
+        F.when(readable & (F.col("format") == "android"), _cached_slots(True, gateway, skip_misshapen))
+        .when(readable & (F.col("format") == "iphone"), _cached_slots(False, gateway, skip_misshapen))
     )
     explode = F.posexplode_outer if every_file else F.posexplode
     exploded = segmented.select("path", *carried, "format", explode(slots).alias("seq", "r"))

@@ -105,3 +105,51 @@ def validation_summary(structured: DataFrame, validated: DataFrame) -> DataFrame
         F.coalesce(F.col("reasons"), F.array().cast("array<struct<reason:string,count:bigint>>")).alias("reasons"),
         (F.col("errors") == 0).alias("is_valid"),
     )
+
+
+FILE_FACTS = ["json_ok", "format", "errors", "warnings", "is_valid", "misshapen"]
+
+
+def summarize_files(rows: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Per-file counts from validated rows that carry their file's facts.
+
+    ``rows`` holds one row per candidate row (with ``issues`` and
+    ``accepted``) plus one row with a null ``seq`` for each file without
+    candidates, all carrying the per-file columns in ``FILE_FACTS`` (and
+    ``extra``).  One pass over the rows: issues are exploded with their
+    position, so a rejected row is counted once (at its first issue) and
+    every issue code once; a second, small aggregation folds the reasons.
+    Returns path, the facts, records_parsed, total_records, rejected_rows,
+    issue_count and reasons.
+    """
+    facts = FILE_FACTS + (extra or [])
+    exploded = rows.select(
+        "path", *facts, "seq", "accepted", F.posexplode_outer("issues").alias("pos", "reason")
+    )
+    per_reason = exploded.groupBy("path", "reason").agg(
+        *[F.max(c).alias(c) for c in facts],
+        F.count("reason").alias("count"),
+        F.count_if(F.col("pos") == 0).alias("rejected"),
+        F.count_if(F.col("seq").isNotNull() & F.col("pos").isNull()).alias("clean"),
+    )
+    per_file = per_reason.groupBy("path").agg(
+        *[F.max(c).alias(c) for c in facts],
+        F.sum("rejected").alias("rejected_rows"),
+        F.sum("clean").alias("total_records"),
+        F.sum("count").alias("issue_count"),
+        F.sort_array(F.collect_list(F.when(F.col("reason").isNotNull(), F.struct("reason", "count")))).alias("reasons"),
+    )
+    return per_file.withColumn("records_parsed", F.col("total_records") + F.col("rejected_rows"))
+
+
+def validation_summary_from(summary: DataFrame) -> DataFrame:
+    """Per valid JSON file: errors, warnings, rejected rows, reasons and is_valid."""
+    errors = F.col("errors") + F.when(F.col("is_valid") & F.col("misshapen"), 1).otherwise(0)
+    return summary.where("json_ok").select(
+        "path",
+        errors.cast("int").alias("errors"),
+        (F.col("warnings") + F.col("issue_count")).cast("int").alias("warnings"),
+        F.col("rejected_rows").cast("bigint").alias("rejected_rows"),
+        "reasons",
+        (errors == 0).alias("is_valid"),
+    )

@@ -144,9 +144,10 @@ def validate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per valid JSON file: structural errors, row warnings per reason, validity (one parse)."""
     docs = _documents(spark, tables_dir)
-    rows = quality.validate_records(candidate_rows(docs))
-    return quality.validation_summary(docs, rows)
+    rows = quality.validate_records(candidate_rows(docs, keep=quality.FILE_FACTS, every_file=True))
+    return quality.validation_summary_from(quality.summarize_files(rows))
 
 
 # Distinct value inventories --------------------------------------------------
@@ -251,8 +252,7 @@ def staged_candidates(spark: SparkSession, tables_dir: str, run: str, fast: bool
     staged = quality.validate_records(rows).withColumn("accepted", F.col("accepted") & F.col("seq").isNotNull())
     table_sink.write_new(staged, f"{run}/staged")
     back = spark.read.parquet(f"{run}/staged")
-    facts = back.where(F.col("seq").isNull() | (F.col("seq") == 0)).select("path", *facts_cols)
-    return facts, back.where(F.col("seq").isNotNull())
+    return back, back.where(F.col("seq").isNotNull())
 
 
 def accepted_rows_from(exports: DataFrame, manifest: DataFrame, usernames: DataFrame, fast: bool = False) -> DataFrame:
@@ -329,7 +329,8 @@ def load_exports(spark: SparkSession, tables_dir: str, fast: bool = False, targe
     )
     table_sink.append(stored, target)
     table_sink.write_new(staged.where(~F.col("accepted")).select("path", "seq", "type", "issues"), f"{run}/quarantine")
-    table_sink.write_new(_report_from(spark, tables_dir, fast, facts, staged), f"{run}/ingest_report")
+    summary = quality.summarize_files(facts.where("loadable"))
+    table_sink.write_new(_report_from(spark, tables_dir, fast, summary), f"{run}/ingest_report")
     back = spark.read.parquet(target).where(F.col("created_at") == F.lit(loaded_at))
     return back.select(
         F.col("_source_path").alias("path"), F.col("_source_seq").alias("seq"), "id", *RECORD_COLUMNS, "geom"
@@ -346,19 +347,12 @@ def fast_ingest_exports(spark: SparkSession, tables_dir: str, target_table: str
     return load_exports(spark, tables_dir, True, target_table).drop("id")
 
 
-def _report_from(spark: SparkSession, tables_dir: str, fast: bool, facts: DataFrame, rows: DataFrame) -> DataFrame:
-    """One upload response per manifest row from per-file facts and validated rows."""
+def _report_from(spark: SparkSession, tables_dir: str, fast: bool, summary: DataFrame) -> DataFrame:
+    """One upload response per manifest row from the per-file summary of loadable files."""
     decisions = file_decisions(spark, tables_dir, fast)
-    per_file = rows.groupBy("path").agg(
-        F.count(F.lit(1)).alias("records_parsed"), F.count_if("accepted").alias("total_records")
-    )
-    read_facts = facts.where("loadable")
-    summary = quality.validation_summary(read_facts, rows).select("path", "errors", "warnings")
-    out = (
-        decisions.join(read_facts.select("path", "json_ok", "format"), "path", "left")
-        .join(per_file, "path", "left")
-        .join(summary, "path", "left")
-    )
+    checks = quality.validation_summary_from(summary).select("path", "errors", "warnings")
+    files = summary.select("path", "json_ok", "format", "records_parsed", "total_records")
+    out = decisions.join(files, "path", "left").join(checks, "path", "left")
     reason = (
         F.when(F.col("reject_reason").isNotNull(), F.col("reject_reason"))
         .when(F.col("refused"), F.lit("no_username"))
@@ -388,10 +382,10 @@ def ingest_report(spark: SparkSession, tables_dir: str, fast: bool = False) -> D
     """Per manifest row: the upload response of the standard (or fast) job."""
     configure(spark)
     decisions = file_decisions(spark, tables_dir, fast)
-    loadable = decisions.where(F.col("admitted") & ~F.col("refused")).select("path", "username")
-    docs = _documents(spark, tables_dir).join(_sized(loadable), "path", "inner").withColumn("loadable", F.lit(True))
-    rows = quality.validate_records(candidate_rows(docs))
-    return _report_from(spark, tables_dir, fast, docs, rows)
+    loadable = decisions.where(F.col("admitted") & ~F.col("refused")).select("path")
+    docs = _documents(spark, tables_dir).join(_sized(loadable), "path", "inner")
+    rows = quality.validate_records(candidate_rows(docs, keep=quality.FILE_FACTS, every_file=True))
+    return _report_from(spark, tables_dir, fast, quality.summarize_files(rows))
 
 
 def write_copy_tsv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -16,10 +16,8 @@ from trailmark.functions import jsonvalues as J
 
 def read_export_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read raw export files from storage as (path, doc), one row per file."""
-    return (
-        spark.read.option("wholetext", True)
-        .text(paths)
-        .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("doc"))
+    return spark.read.text(paths, wholetext=True).select(
+        F.col("_metadata.file_path").alias("path"), F.col("value").alias("doc")
     )
 
 
