@@ -90,3 +90,18 @@ def test_ingest_stream_loads_each_file_once(spark, sf001, tmp_path):
     assert sorted(keys) == sorted((r["path"], r["seq"]) for r in expected.select("path", "seq").collect())
     ids = [r[0] for r in spark.read.parquet(f"{work}/rows").select("id").collect()]
     assert len(ids) == len(set(ids))
+
+
+def test_repeated_appends_number_above_previous_loads(spark, sf001, tmp_path):
+    from trailmark.plans import ingest
+
+    target = str(tmp_path / "timeline")
+    spark.read.parquet(f"{sf001}/timeline_data.parquet").write.parquet(target)
+    top = spark.read.parquet(target).agg(F.max("id")).first()[0]
+    first = ingest.append_timeline(spark, sf001, target_table=target)
+    ids1 = sorted(r["id"] for r in first.collect())
+    second = ingest.append_timeline(spark, sf001, target_table=target)
+    ids2 = sorted(r["id"] for r in second.collect())
+    assert ids1 == list(range(top + 1, top + 1 + len(ids1)))
+    assert ids2 == list(range(ids1[-1] + 1, ids1[-1] + 1 + len(ids2)))
+    assert spark.read.parquet(target).count() == spark.read.parquet(f"{sf001}/timeline_data.parquet").count() + 2 * len(ids1)

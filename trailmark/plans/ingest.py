@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trailmark import configure
 from trailmark.config import BROADCAST_ROW_LIMIT
@@ -296,9 +297,32 @@ def to_load_rows(rows: DataFrame, zero_as_null: bool = True, with_geom: bool = T
     return shaped.select("path", "seq", *RECORD_COLUMNS, "geom")
 
 
-def assign_ids(spark: SparkSession, rows: DataFrame, existing: DataFrame, loaded_at: dt.datetime) -> DataFrame:
-    """id = max existing id + 1-based position in (path, seq) order; one shared created_at."""
-    base = existing.agg(F.max("id")).first()[0] or 0
+_ID_MARKS = "_id_marks"
+
+# Appended rows keep their source file and position as two extra lineage
+# columns; readers using the timeline schema do not see them.
+_STORED_SCHEMA = T.StructType(
+    TIMELINE_SCHEMA.fields + [T.StructField("_source_path", T.StringType()), T.StructField("_source_seq", T.IntegerType())]
+)
+
+
+def largest_id(spark: SparkSession, table: str) -> int:
+    """The largest id stored in a timeline table.
+
+    Appends leave a one-row high-water mark in the table's ``_id_marks``
+    folder (hidden from readers), so later appends read a few tiny files
+    instead of scanning every id; a table without marks is scanned once.
+    """
+    from trailmark.streaming.common import exists
+
+    marks = f"{table}/{_ID_MARKS}"
+    if exists(spark, marks):
+        return spark.read.parquet(marks).agg(F.max("high")).first()[0] or 0
+    return spark.read.schema(TIMELINE_SCHEMA).parquet(table).agg(F.max("id")).first()[0] or 0
+
+
+def assign_ids(spark: SparkSession, rows: DataFrame, base: int, loaded_at: dt.datetime) -> DataFrame:
+    """id = ``base`` + 1-based position in (path, seq) order; one shared created_at."""
     ordered = ordering.positions(rows, [F.col("path").asc(), F.col("seq").asc()])
     return ordered.withColumn("id", (F.col("position") + F.lit(base + 1)).cast("bigint")).withColumn(
         "created_at", F.lit(loaded_at)
@@ -320,19 +344,21 @@ def load_exports(spark: SparkSession, tables_dir: str, fast: bool = False, targe
     loaded_at = dt.datetime.now(dt.timezone.utc)
     facts, staged = staged_candidates(spark, tables_dir, run, fast)
     accepted = to_load_rows(staged.where("accepted"), zero_as_null=not fast, with_geom=False)
-    existing = spark.read.schema(TIMELINE_SCHEMA).parquet(existing_path)
-    with_ids = assign_ids(spark, accepted, existing, loaded_at)
+    base = largest_id(spark, existing_path)
+    with_ids = assign_ids(spark, accepted, base, loaded_at)
     with_ids = with_ids.withColumn("geom", point_ewkt(F.col("latitude"), F.col("longitude")))
     stored = with_ids.select(
         *[F.col(c) for c in TIMELINE_SCHEMA.fieldNames()],
         F.col("path").alias("_source_path"), F.col("seq").alias("_source_seq"),
     )
     table_sink.append(stored, target)
+    loaded = spark.read.schema(_STORED_SCHEMA).parquet(target).where(F.col("created_at") == F.lit(loaded_at))
+    high = loaded.agg(F.max("id")).first()[0]
+    spark.createDataFrame([(max(high or 0, base),)], "high bigint").write.mode("append").parquet(f"{target}/{_ID_MARKS}")
     table_sink.write_new(staged.where(~F.col("accepted")).select("path", "seq", "type", "issues"), f"{run}/quarantine")
     summary = quality.summarize_files(facts.where("loadable"))
     table_sink.write_new(_report_from(spark, tables_dir, fast, summary), f"{run}/ingest_report")
-    back = spark.read.parquet(target).where(F.col("created_at") == F.lit(loaded_at))
-    return back.select(
+    return loaded.select(
         F.col("_source_path").alias("path"), F.col("_source_seq").alias("seq"), "id", *RECORD_COLUMNS, "geom"
     )
 
