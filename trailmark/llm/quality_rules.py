@@ -89,8 +89,8 @@ def verdict(thresholds=THRESHOLDS) -> Column:
     return passed
 
 
-def measure(documents: DataFrame, thresholds=THRESHOLDS) -> DataFrame:
-    """Per document: the counted measures, ``base_failed`` and ``kept``."""
+def measure(documents: DataFrame, thresholds=THRESHOLDS, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Per document: the counted measures, ``base_failed`` and ``kept``, after the columns named by ``carry``."""
     text = F.coalesce(F.col("text"), F.lit(""))
 
     def measures(words: Column) -> Column:
@@ -105,8 +105,8 @@ def measure(documents: DataFrame, thresholds=THRESHOLDS) -> DataFrame:
         )
 
     one = F.greatest(F.col("n_words"), F.lit(1))
-    counted = documents.select("doc_id", let(words_of(text), measures).alias("m")).select(
-        "doc_id", "m.n_words", "m.word_chars", "m.n_symbols",
+    counted = documents.select("doc_id", *carry, let(words_of(text), measures).alias("m")).select(
+        "doc_id", *carry, "m.n_words", "m.word_chars", "m.n_symbols",
         (F.col("m.l.lines") - F.col("m.l.distinct")).cast("bigint").alias("n_dup_lines"),
         "m.n_repeat_words", F.col("m.stop_words"), F.col("m.l.lines").alias("n_lines"))
     rated = counted.select(
@@ -117,11 +117,17 @@ def measure(documents: DataFrame, thresholds=THRESHOLDS) -> DataFrame:
         (F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1))).alias("duplicate_line_share"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     return rated.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        *carry, "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & verdict(thresholds)).alias("kept"),
         *[F.col(name) for name, _, _ in THRESHOLDS])
 
 
+def without_rejected(documents: DataFrame) -> DataFrame:
+    """The documents that pass all rules, unchanged."""
+    whole = documents.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"))
+    return measure(whole, carry=("document",)).where("kept").select("document.*")
+
+
 def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures and verdict of every document."""
     return measure(spark.read.parquet(f"{tables_dir}/documents.parquet"))
