@@ -130,3 +130,24 @@ def test_point_text_matches_shortest_repr(spark, sf001):
     for id_, lat, lng in _rows(sf001, "SELECT id, latitude, longitude FROM timeline_data"):
         ok = lat is not None and lng is not None and lat != 0 and lng != 0
         assert got[id_] == (f"SRID=4326;POINT({lng!r} {lat!r})" if ok else None)
+
+
+def test_copy_lines_keep_outer_white_space(spark, tmp_path):
+    from trailmark.sinks.tsv import LOAD_FIELDS, read_lines
+
+    row = {name: " lead and trail " if name == "username" else None for name in LOAD_FIELDS}
+    fields = spark.createDataFrame([row], ", ".join(f"{name} string" for name in LOAD_FIELDS))
+    fields.write.option("sep", "\t").option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(
+        str(tmp_path / "lines"))
+    assert " lead and trail " in read_lines(spark, str(tmp_path / "lines")).first()["line"]
+
+
+def test_an_export_without_features_is_a_valid_collection(spark, tmp_path):
+    import json
+
+    from trailmark.sinks.geojson import write_collections
+
+    none = spark.createDataFrame([], "position bigint, feature string")
+    assert write_collections(none, str(tmp_path / "chunks"), metadata={"total_features": 0}).first()["features"] == 0
+    text = spark.read.text(str(tmp_path / "chunks" / "chunk=0")).first()["value"]
+    assert json.loads(text) == {"type": "FeatureCollection", "metadata": {"total_features": 0}, "features": []}

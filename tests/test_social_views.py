@@ -1,4 +1,5 @@
 import os
+from functools import partial
 
 import pytest
 
@@ -25,7 +26,7 @@ CASES = [
     ("map_stats", V.map_stats, V.MAP_STATS_SQL),
     ("map_points", V.map_points, V.MAP_POINTS_SQL),
     ("timeline_page", V.timeline_page, V.TIMELINE_PAGE_SQL),
-    ("delete_user_data", M.delete_user_data, M.DELETE_USER_DATA_SQL),
+    ("delete_user_data", partial(M.delete_user_data, users=["kumo_walker", "no such user"]), M.DELETE_USER_DATA_SQL),
     ("init_tables", M.init_tables, M.INIT_TABLES_SQL),
     ("estimate_export", X.estimate_export, X.ESTIMATE_EXPORT_SQL),
 ]

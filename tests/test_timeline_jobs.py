@@ -1,4 +1,7 @@
+import datetime as dt
 import os
+import time
+from functools import partial
 
 import pytest
 
@@ -12,7 +15,7 @@ CASES = [
     ("blank_to_null", T.blank_to_null, T.BLANK_TO_NULL_SQL),
     ("located", T.located, T.LOCATED_SQL),
     ("mappable", T.mappable, T.MAPPABLE_SQL),
-    ("between_dates", T.between_dates, T.BETWEEN_DATES_SQL),
+    ("between_dates", partial(T.between_dates, start_date=dt.date(2024, 3, 1), end_date=dt.date(2024, 6, 30)), T.BETWEEN_DATES_SQL),
     ("last_days", T.last_days, T.LAST_DAYS_SQL),
     ("record_counts", T.record_counts, T.RECORD_COUNTS_SQL),
     ("type_distribution", T.type_distribution, T.TYPE_DISTRIBUTION_SQL),
@@ -25,7 +28,7 @@ CASES = [
     ("database_stats", T.database_stats, T.DATABASE_STATS_SQL),
     ("latest_records", T.latest_records, T.LATEST_RECORDS_SQL),
     ("export_order", T.export_order, T.EXPORT_ORDER_SQL),
-    ("thin_paths", T.thin_paths, T.THIN_PATHS_SQL),
+    ("thin_paths", partial(T.thin_paths, thin_rate=0.3), T.THIN_PATHS_SQL),
     ("iso_timestamps", T.iso_timestamps, T.ISO_TIMESTAMPS_SQL),
     ("export_names", T.export_names, T.EXPORT_NAMES_SQL),
 ]
@@ -36,3 +39,25 @@ CASES = [
 def test_matches_sql(spark, name, job, sql, scale):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same(job(spark, folder), folder, sql)
+
+
+@pytest.mark.parametrize("job", [T.for_users, T.between_dates, T.sample_records])
+def test_filters_keep_every_row_unless_asked(spark, job):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    assert job(spark, folder).count() == spark.read.parquet(f"{folder}/timeline_data.parquet").count()
+
+
+def test_thinning_removes_nothing_unless_asked(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    assert T.thin_paths(spark, folder).where("not kept").isEmpty()
+
+
+def test_last_days_does_not_depend_on_the_local_time_zone(spark, sf001, monkeypatch):
+    here = {r.id for r in T.last_days(spark, sf001).select("id").collect()}
+    monkeypatch.setenv("TZ", "Asia/Tokyo")
+    time.tzset()
+    try:
+        assert {r.id for r in T.last_days(spark, sf001).select("id").collect()} == here
+    finally:
+        monkeypatch.undo()
+        time.tzset()

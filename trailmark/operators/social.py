@@ -117,4 +117,4 @@ def search_users(usernames: DataFrame, q: str | None, limit: int = 10) -> DataFr
     """Up to ``limit`` usernames containing ``q`` ignoring case; ``%`` and ``_`` are wildcards."""
     if q is None or len(q) < 2:
         return usernames.select("username").limit(0)
-    return usernames.where(F.col("username").ilike(f"%{q}%")).select("username").limit(limit)
+    return usernames.where(F.col("username").ilike("%" + q.replace("\\", "\\\\") + "%")).select("username").limit(limit)

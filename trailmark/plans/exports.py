@@ -46,7 +46,7 @@ def ordered_features(rows: DataFrame, feature) -> DataFrame:
 
 def _write(spark: SparkSession, features: DataFrame, job: str, metadata: dict, max_features: int = 10000) -> str:
     out = new_run_dir(spark, job)
-    chunks = sink.write_chunks(features, f"{out}/chunks", max_features, metadata)
+    chunks = sink.write_collections(features, f"{out}/chunks", max_features, metadata)
     sink.write_manifest(spark, chunks, f"{out}/manifest")
     return out
 
@@ -61,8 +61,8 @@ def export_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features
 
 
-def export_thinned(spark: SparkSession, tables_dir: str, thin_rate: float = 0.3,
-                   start_date: dt.date | None = dt.date(2024, 2, 1), end_date: dt.date | None = dt.date(2024, 11, 30)) -> DataFrame:
+def export_thinned(spark: SparkSession, tables_dir: str, thin_rate: float = 1.0,
+                   start_date: dt.date | None = None, end_date: dt.date | None = None) -> DataFrame:
     """Mappable rows within the dates, in export order, with path points thinned by ``thin_rate``."""
     rows = filters.between_dates(filters.mappable(_timeline(spark, tables_dir)), start_date, end_date).select(*QUERY_COLUMNS)
     ranked = ordering.positions(rows, ordering.export_sort())
@@ -164,7 +164,7 @@ def export_compact(spark: SparkSession, tables_dir: str, limit: int = 10000, day
     ranked = ordering.positions(top, ordering.newest_first())
     features = ranked.select(F.col("position").cast("bigint"), "id", geojson.compact_feature().alias("feature"))
     out = new_run_dir(spark, "export_compact")
-    chunks = sink.write_chunks(features, f"{out}/chunks", max(limit, 1))
+    chunks = sink.write_collections(features, f"{out}/chunks")
     sink.write_manifest(spark, chunks, f"{out}/manifest")
     return features
 

@@ -47,21 +47,15 @@ def init_tables(spark: SparkSession, tables_dir: str, tables_root: str | None =
     return spark.read.schema(TIMELINE_SCHEMA).parquet(table_path(source, "timeline_data"))
 
 
-def delete_user_data(spark: SparkSession, tables_dir: str, users: list[str] | None = None,
+def delete_user_data(spark: SparkSession, tables_dir: str, users: list[str],
                      out_dir: str | None = None) -> DataFrame:
     """Remove every timeline row of ``users``; report rows per listed name.
 
     The surviving rows (null usernames included) are written as the new
-    timeline table under ``out_dir`` (default: a run folder).  Without a
-    list, the two users with the lexically smallest names and one absent
-    name are used.
+    timeline table under ``out_dir`` (default: a run folder).
     """
     configure(spark)
     timeline = spark.read.schema(TIMELINE_SCHEMA).parquet(table_path(tables_dir, "timeline_data"))
-    if users is None:
-        present = [r[0] for r in timeline.where(F.col("username").isNotNull()).select("username").distinct()
-                   .orderBy("username").limit(2).collect()]
-        users = present + ["no such user"]
     listed = spark.createDataFrame([(u,) for u in sorted(set(users))], "username string")
     counts = timeline.join(listed, "username", "left_semi").groupBy("username").agg(F.count(F.lit(1)).alias("n"))
     report = listed.join(counts, "username", "left").select(
@@ -69,7 +63,7 @@ def delete_user_data(spark: SparkSession, tables_dir: str, users: list[str] | No
         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("deleted"),
     )
     out = out_dir or new_run_dir(spark, "delete_user_data")
-    survivors = timeline.join(F.broadcast(listed), "username", "left_anti")
+    survivors = timeline.join(listed, "username", "left_anti")
     table_sink.write_new(survivors.select(*TIMELINE_SCHEMA.fieldNames()), table_path(out, "timeline_data"))
     table_sink.write_new(report, f"{out}/deletion_report")
     return spark.read.parquet(f"{out}/deletion_report")
@@ -77,13 +71,11 @@ def delete_user_data(spark: SparkSession, tables_dir: str, users: list[str] | No
 
 # The same results in SQL (DuckDB dialect, tables registered as views by name), used by the tests --------
 
+# For the names 'kumo_walker' and 'no such user'.
 DELETE_USER_DATA_SQL = """
-WITH listed AS (
-  SELECT username FROM (SELECT DISTINCT username FROM timeline_data WHERE username IS NOT NULL
-                        ORDER BY username LIMIT 2)
-  UNION SELECT 'no such user')
 SELECT l.username, count(t.id) AS count_before, count(t.id) AS deleted
-FROM listed l LEFT JOIN timeline_data t ON t.username = l.username GROUP BY l.username
+FROM (VALUES ('kumo_walker'), ('no such user')) AS l(username)
+LEFT JOIN timeline_data t ON t.username = l.username GROUP BY l.username
 """
 
 INIT_TABLES_SQL = """

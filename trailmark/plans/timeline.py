@@ -23,10 +23,9 @@ def _timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_start(timeline: DataFrame) -> dt.datetime:
     """The newest segment start in the table: the default as-of instant."""
-    value = timeline.agg(F.max("start_time")).first()[0]
-    if value is None:
-        return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-    return value.replace(tzinfo=dt.timezone.utc) if value.tzinfo is None else value
+    # Read as a number: a timestamp would arrive in the time zone of this machine.
+    micros = timeline.agg(F.unix_micros(F.max("start_time"))).first()[0]
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros or 0)
 
 
 # Data-quality flags ---------------------------------------------------------
@@ -101,14 +100,8 @@ def mappable(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def for_users(spark: SparkSession, tables_dir: str, users: str | None = None) -> DataFrame:
-    """Rows of a comma-separated user list.  Without a list, the three
-    lexically smallest stored names are used, once padded with spaces."""
-    t = _timeline(spark, tables_dir)
-    if users is None:
-        names = [r[0] for r in t.select("username").where(F.col("username").isNotNull()).distinct()
-                 .orderBy("username").limit(3).collect()]
-        users = ", ".join(f" {n} " for n in names)
-    return filters.for_users(t, users).select(*QUERY_COLUMNS)
+    """Rows of a comma-separated user list; of everyone without a list."""
+    return filters.for_users(_timeline(spark, tables_dir), users).select(*QUERY_COLUMNS)
 
 
 def last_days(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None, days: int = 30) -> DataFrame:
@@ -118,8 +111,8 @@ def last_days(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None =
     return filters.last_days(t, as_of, days).select(*QUERY_COLUMNS)
 
 
-def between_dates(spark: SparkSession, tables_dir: str, start_date: dt.date | None = dt.date(2024, 3, 1),
-                  end_date: dt.date | None = dt.date(2024, 6, 30)) -> DataFrame:
+def between_dates(spark: SparkSession, tables_dir: str, start_date: dt.date | None = None,
+                  end_date: dt.date | None = None) -> DataFrame:
     return filters.between_dates(_timeline(spark, tables_dir), start_date, end_date).select(*QUERY_COLUMNS)
 
 
@@ -177,11 +170,11 @@ def export_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ordering.export_order(_timeline(spark, tables_dir))
 
 
-def sample_records(spark: SparkSession, tables_dir: str, rate: float = 0.5, seed: int = 42) -> DataFrame:
+def sample_records(spark: SparkSession, tables_dir: str, rate: float = 1.0, seed: int = 42) -> DataFrame:
     return ordering.sample_records(_timeline(spark, tables_dir), rate, seed).select(*QUERY_COLUMNS)
 
 
-def thin_paths(spark: SparkSession, tables_dir: str, thin_rate: float = 0.3) -> DataFrame:
+def thin_paths(spark: SparkSession, tables_dir: str, thin_rate: float = 1.0) -> DataFrame:
     return ordering.thin_paths(_timeline(spark, tables_dir), thin_rate)
 
 
@@ -237,6 +230,7 @@ LOCATED_SQL = f"SELECT {_Q19} FROM timeline_data WHERE latitude IS NOT NULL AND
 
 MAPPABLE_SQL = f"SELECT {_Q19} FROM timeline_data WHERE {_MAPPABLE}"
 
+# From 2024-03-01 to 2024-06-30.
 BETWEEN_DATES_SQL = f"""
 SELECT {_Q19} FROM timeline_data
 WHERE start_time >= TIMESTAMPTZ '2024-03-01 00:00:00+00' AND start_time <= TIMESTAMPTZ '2024-06-30 00:00:00+00'
@@ -310,6 +304,7 @@ SELECT id, row_number() OVER (ORDER BY username ASC NULLS LAST, start_time DESC
 FROM timeline_data
 """
 
+# For a rate of 0.3.
 THIN_PATHS_SQL = """
 SELECT id, position, (type IS DISTINCT FROM 'timelinePath') OR position % 3 = 0 AS kept FROM (
   SELECT id, type,

@@ -60,6 +60,14 @@ def write_empty_chunk(spark: SparkSession, out_dir: str, metadata: dict | None =
     return spark.read.parquet(f"{out_dir}/_chunks")
 
 
+def write_collections(features: DataFrame, out_dir: str, max_features: int = 10000,
+                      metadata: dict | None = None) -> DataFrame:
+    """Chunks as by ``write_chunks``; one valid, empty collection if there are no features."""
+    if features.isEmpty():
+        return write_empty_chunk(features.sparkSession, out_dir, metadata)
+    return write_chunks(features, out_dir, max_features, metadata)
+
+
 def write_manifest(spark: SparkSession, chunks: DataFrame, out_dir: str) -> DataFrame:
     """One-row manifest: chunk count, total features and total size in MiB."""
     manifest = chunks.agg(

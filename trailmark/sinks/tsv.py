@@ -49,6 +49,8 @@ def write_lines(rows: DataFrame, out_dir: str) -> None:
         .option("escape", '"')
         .option("nullValue", "")
         .option("header", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(out_dir)
     )
 
@@ -62,6 +64,7 @@ def read_lines(spark: SparkSession, out_dir: str) -> DataFrame:
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
+        .option("lineSep", "\n")
         .csv(out_dir)
     )
     return fields.select(

@@ -56,22 +56,16 @@ def parse_exports(exports: DataFrame) -> DataFrame:
     parsed = spread_documents(exports.select("path", "doc")).select(
         "path",
         F.octet_length("doc").cast("bigint").alias("bytes"),
-        J.parse_candidate(F.col("doc")).alias("_parsed"),
-        J.is_complete(F.col("doc")).alias("_complete"),
-        J.root_kind(F.col("doc")).alias("_root"),
+        J.parse_document(F.col("doc")).alias("v"),
         # A non-deterministic column keeps later filters from being pushed
         # below this projection, where they would repeat the parse.
         F.spark_partition_id().alias("_task"),
     )
-    parsed = parsed.select(
-        "path", "bytes", "_root", "_task",
-        F.when(F.col("_complete"), F.col("_parsed")).alias("v"),
-    )
     return parsed.select(
         "path",
         "bytes",
         F.col("v").isNotNull().alias("json_ok"),
-        F.when(F.col("v").isNotNull(), F.col("_root")).alias("root"),
+        J.root_kind(F.col("v")).alias("root"),
         "v",
         "_task",
     )
