@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -105,3 +106,25 @@ def test_repeated_appends_number_above_previous_loads(spark, sf001, tmp_path):
     assert ids1 == list(range(top + 1, top + 1 + len(ids1)))
     assert ids2 == list(range(ids1[-1] + 1, ids1[-1] + 1 + len(ids2)))
     assert spark.read.parquet(target).count() == spark.read.parquet(f"{sf001}/timeline_data.parquet").count() + 2 * len(ids1)
+
+
+def test_appends_see_foreign_rows_and_leave_no_half_load(spark, sf0001, tmp_path, monkeypatch):
+    from trailmark.plans import ingest
+
+    target = str(tmp_path / "timeline")
+    stored = spark.read.parquet(f"{sf0001}/timeline_data.parquet")
+    stored.write.parquet(target)
+    ingest.append_timeline(spark, sf0001, target_table=target)
+    top = spark.read.parquet(target).agg(F.max("id")).first()[0]
+    stored.limit(1).withColumn("id", F.lit(top + 500)).write.mode("append").parquet(target)
+    before = spark.read.parquet(target).count()
+
+    def fail(*args):
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(ingest, "_report_from", fail)
+        with pytest.raises(OSError):
+            ingest.append_timeline(spark, sf0001, target_table=target)
+    assert spark.read.parquet(target).count() == before
+    assert ingest.append_timeline(spark, sf0001, target_table=target).agg(F.min("id")).first()[0] == top + 501

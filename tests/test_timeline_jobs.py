@@ -5,6 +5,7 @@ from functools import partial
 
 import pytest
 
+from trailmark.plans import history
 from trailmark.plans import timeline as T
 from tests.oracle import assert_same
 
@@ -31,6 +32,10 @@ CASES = [
     ("thin_paths", partial(T.thin_paths, thin_rate=0.3), T.THIN_PATHS_SQL),
     ("iso_timestamps", T.iso_timestamps, T.ISO_TIMESTAMPS_SQL),
     ("export_names", T.export_names, T.EXPORT_NAMES_SQL),
+    ("user_activity_distance", history.user_activity_distance, history.USER_ACTIVITY_DISTANCE_SQL),
+    ("place_history", history.place_history, history.PLACE_HISTORY_SQL),
+    ("map_tiles", history.map_tiles, history.MAP_TILES_SQL),
+    ("deduplicate_timeline", history.deduplicate_timeline, history.DEDUPLICATE_TIMELINE_SQL),
 ]
 
 

@@ -226,14 +226,13 @@ def with_segments(structured: DataFrame) -> DataFrame:
 
 
 def candidate_rows(segmented: DataFrame, keep: list[str] | None = None, with_raw: bool = False,
-                   every_file: bool = False, only: str | None = None, skip_misshapen: bool = False) -> DataFrame:
+                   every_file: bool = False, skip_misshapen: bool = False) -> DataFrame:
     """Explode readable files into candidate rows numbered by ``seq``.
 
     ``keep`` names per-file columns to carry along (``path`` always is);
     ``with_raw`` adds the raw time and number texts behind each value.
     With ``every_file`` a file without candidate rows still yields one row
     with a null ``seq``, so per-file facts can travel in the same table.
-    ``only`` names a boolean column restricting which files are exploded.
     By default a misshapen segment empties its whole file (the file is then
     reported with an error); ``skip_misshapen`` drops just those segments.
     """
@@ -242,8 +241,6 @@ def candidate_rows(segmented: DataFrame, keep: list[str] | None = None, with_raw
     readable = F.col("segments").isNotNull()
     if not skip_misshapen:
         readable = readable & ~F.col("misshapen")
-    if only is not None:
-        readable = readable & F.col(only)
     gateway = _gateway_key()
     slots = (
         F.when(readable & (F.col("format") == "android"), _cached_slots(True, gateway, skip_misshapen))

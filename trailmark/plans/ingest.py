@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trailmark import configure
-from trailmark.config import BROADCAST_ROW_LIMIT
 from trailmark.functions import jsonvalues as J
 from trailmark.functions.coords import parse_degrees as degrees_of
 from trailmark.functions.coords import parse_geo_uri as geo_of
@@ -38,16 +37,11 @@ _CANDIDATE_OUT = [
 ]
 
 
-def _sized(df: DataFrame) -> DataFrame:
-    """Broadcast hint for a per-file table, only when its row count is small."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROW_LIMIT else df
-
-
 # Documents ------------------------------------------------------------------
 
-def parsed_documents(exports: DataFrame) -> DataFrame:
-    """Per file: parse result, format, structure checks, segments, misshapen."""
-    return with_segments(src.with_structure(src.with_format(src.parse_exports(exports))))
+def parsed_documents(exports: DataFrame, owners: DataFrame | None = None) -> DataFrame:
+    """Per file (of ``owners``, if given): parse result, format, structure checks, segments, misshapen."""
+    return with_segments(src.with_structure(src.with_format(src.parse_exports(exports, owners))))
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -235,7 +229,7 @@ def file_decisions(spark: SparkSession, tables_dir: str, fast: bool = False) ->
 
 
 def staged_candidates(spark: SparkSession, tables_dir: str, run: str, fast: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Parse every file once and stage (per-file facts, validated candidate rows) under ``run``.
+    """Parse every loadable file once and stage (per-file facts, validated candidate rows) under ``run``.
 
     One pass writes one table: the validated candidate rows of loadable
     files, each carrying its file's facts, plus one row with a null ``seq``
@@ -244,11 +238,8 @@ def staged_candidates(spark: SparkSession, tables_dir: str, run: str, fast: bool
     """
     decisions = file_decisions(spark, tables_dir, fast)
     loadable = decisions.where(F.col("admitted") & ~F.col("refused")).select("path", "username")
-    docs = _documents(spark, tables_dir).join(_sized(loadable), "path", "left").withColumn(
-        "loadable", F.col("username").isNotNull()
-    )
-    facts_cols = ["loadable", "json_ok", "format", "errors", "warnings", "is_valid", "misshapen"]
-    rows = candidate_rows(docs, keep=["username"] + facts_cols, every_file=True, only="loadable")
+    docs = parsed_documents(read_table(spark, tables_dir, "export_files"), loadable)
+    rows = candidate_rows(docs, keep=["username"] + quality.FILE_FACTS, every_file=True)
     staged = quality.validate_records(rows).withColumn("accepted", F.col("accepted") & F.col("seq").isNotNull())
     table_sink.write_new(staged, f"{run}/staged")
     back = spark.read.parquet(f"{run}/staged")
@@ -259,7 +250,7 @@ def accepted_rows_from(exports: DataFrame, manifest: DataFrame, usernames: DataF
     """Accepted load rows (path, seq, record fields, geom) of loadable files."""
     owned = social.resolve_owner(src.admit_files(manifest, fast=fast), usernames)
     loadable = owned.where(F.col("admitted") & ~F.col("refused")).select("path", "username")
-    docs = parsed_documents(exports).join(_sized(loadable), "path", "inner")
+    docs = parsed_documents(exports, loadable)
     rows = quality.validate_records(candidate_rows(docs, keep=["username"]))
     return to_load_rows(rows.where("accepted"), zero_as_null=not fast)
 
@@ -296,7 +287,7 @@ def to_load_rows(rows: DataFrame, zero_as_null: bool = True, with_geom: bool = T
     return shaped.select("path", "seq", *RECORD_COLUMNS, "geom")
 
 
-_ID_MARKS = "_id_marks"
+_RESERVED_IDS = "_reserved_ids"
 
 # Appended rows keep their source file and position as two extra lineage
 # columns; readers using the timeline schema do not see them.
@@ -306,18 +297,26 @@ _STORED_SCHEMA = T.StructType(
 
 
 def largest_id(spark: SparkSession, table: str) -> int:
-    """The largest id stored in a timeline table.
+    """The largest id stored in a timeline table or reserved for it.
 
-    Appends leave a one-row high-water mark in the table's ``_id_marks``
-    folder (hidden from readers), so later appends read a few tiny files
-    instead of scanning every id; a table without marks is scanned once.
+    Loads reserve their ids in a folder of the table that readers don't see.
+    Beside that, only files written since the last reservation are read, so
+    rows that other jobs appended count too.
     """
     from trailmark.streaming.common import exists
 
-    marks = f"{table}/{_ID_MARKS}"
-    if exists(spark, marks):
-        return spark.read.parquet(marks).agg(F.max("high")).first()[0] or 0
-    return spark.read.schema(TIMELINE_SCHEMA).parquet(table).agg(F.max("id")).first()[0] or 0
+    rows, reserved = spark.read.schema(TIMELINE_SCHEMA).parquet(table), 0
+    if exists(spark, f"{table}/{_RESERVED_IDS}"):
+        last = spark.read.parquet(f"{table}/{_RESERVED_IDS}").agg(F.max("high").alias("high"), F.max("seen").alias("seen")).first()
+        rows, reserved = rows.where(F.col("_metadata.file_modification_time") >= F.lit(last["seen"])), last["high"]
+    return max(rows.agg(F.max("id")).first()[0] or 0, reserved)
+
+
+def reserve_ids(spark: SparkSession, table: str, high: int, looked_at: dt.datetime) -> None:
+    """Keep the ids up to ``high`` from later loads; the table was read at ``looked_at`` or later."""
+    seen = looked_at - dt.timedelta(hours=1)  # the storage's clock may be behind
+    row = spark.createDataFrame([(high, seen)], "high bigint, seen timestamp")
+    row.write.mode("append").parquet(f"{table}/{_RESERVED_IDS}")
 
 
 def assign_ids(spark: SparkSession, rows: DataFrame, base: int, loaded_at: dt.datetime) -> DataFrame:
@@ -334,7 +333,9 @@ def load_exports(spark: SparkSession, tables_dir: str, fast: bool = False, targe
     Accepted rows are appended to ``target_table`` (default: a new table in
     the run folder, numbered above the source table's largest id); rejected
     rows go to a quarantine table and one report row per manifest row to an
-    ingest report table, both in the run folder.
+    ingest report table, both in the run folder.  The append comes last: if
+    any step fails, the table holds none of the load's rows and the job can
+    be run again.  Loads into one table must not run at the same time.
     """
     configure(spark)
     run = new_run_dir(spark, "fast_ingest" if fast else "ingest")
@@ -342,8 +343,11 @@ def load_exports(spark: SparkSession, tables_dir: str, fast: bool = False, targe
     existing_path = target_table or table_path(tables_dir, "timeline_data")
     loaded_at = dt.datetime.now(dt.timezone.utc)
     facts, staged = staged_candidates(spark, tables_dir, run, fast)
+    table_sink.write_new(staged.where(~F.col("accepted")).select("path", "seq", "type", "issues"), f"{run}/quarantine")
+    table_sink.write_new(_report_from(spark, tables_dir, fast, quality.summarize_files(facts)), f"{run}/ingest_report")
     accepted = to_load_rows(staged.where("accepted"), zero_as_null=not fast, with_geom=False)
     base = largest_id(spark, existing_path)
+    reserve_ids(spark, target, base + accepted.count(), loaded_at)
     with_ids = assign_ids(spark, accepted, base, loaded_at)
     with_ids = with_ids.withColumn("geom", point_ewkt(F.col("latitude"), F.col("longitude")))
     stored = with_ids.select(
@@ -352,11 +356,6 @@ def load_exports(spark: SparkSession, tables_dir: str, fast: bool = False, targe
     )
     table_sink.append(stored, target)
     loaded = spark.read.schema(_STORED_SCHEMA).parquet(target).where(F.col("created_at") == F.lit(loaded_at))
-    high = loaded.agg(F.max("id")).first()[0]
-    spark.createDataFrame([(max(high or 0, base),)], "high bigint").write.mode("append").parquet(f"{target}/{_ID_MARKS}")
-    table_sink.write_new(staged.where(~F.col("accepted")).select("path", "seq", "type", "issues"), f"{run}/quarantine")
-    summary = quality.summarize_files(facts.where("loadable"))
-    table_sink.write_new(_report_from(spark, tables_dir, fast, summary), f"{run}/ingest_report")
     return loaded.select(
         F.col("_source_path").alias("path"), F.col("_source_seq").alias("seq"), "id", *RECORD_COLUMNS, "geom"
     )
@@ -407,8 +406,8 @@ def ingest_report(spark: SparkSession, tables_dir: str, fast: bool = False) -> D
     """Per manifest row: the upload response of the standard (or fast) job."""
     configure(spark)
     decisions = file_decisions(spark, tables_dir, fast)
-    loadable = decisions.where(F.col("admitted") & ~F.col("refused")).select("path")
-    docs = _documents(spark, tables_dir).join(_sized(loadable), "path", "inner")
+    loadable = decisions.where(F.col("admitted") & ~F.col("refused"))
+    docs = parsed_documents(read_table(spark, tables_dir, "export_files"), loadable)
     rows = quality.validate_records(candidate_rows(docs, keep=quality.FILE_FACTS, every_file=True))
     return _report_from(spark, tables_dir, fast, quality.summarize_files(rows))
 

@@ -46,15 +46,21 @@ def spread_documents(exports: DataFrame) -> DataFrame:
     return exports
 
 
-def parse_exports(exports: DataFrame) -> DataFrame:
+def parse_exports(exports: DataFrame, owners: DataFrame | None = None) -> DataFrame:
     """Parse each document once: path, bytes, json_ok, root, v (VARIANT).
 
     ``json_ok`` is true when the text is one complete JSON value (NaN and
     infinity literals and repeated keys allowed); ``root`` is 'object',
-    'array' or 'scalar' for valid documents.
+    'array' or 'scalar' for valid documents.  With ``owners`` (path, username)
+    only their files are parsed, and each carries its username.
     """
-    parsed = spread_documents(exports.select("path", "doc")).select(
-        "path",
+    documents = spread_documents(exports.select("path", "doc"))
+    carried = ["path"]
+    if owners is not None:
+        documents = documents.join(owners.select("path", "username"), "path")
+        carried.append("username")
+    parsed = documents.select(
+        *carried,
         F.octet_length("doc").cast("bigint").alias("bytes"),
         J.parse_document(F.col("doc")).alias("v"),
         # A non-deterministic column keeps later filters from being pushed
@@ -62,7 +68,7 @@ def parse_exports(exports: DataFrame) -> DataFrame:
         F.spark_partition_id().alias("_task"),
     )
     return parsed.select(
-        "path",
+        *carried,
         "bytes",
         F.col("v").isNotNull().alias("json_ok"),
         J.root_kind(F.col("v")).alias("root"),
