@@ -36,6 +36,19 @@ def test_rules_equal_a_plain_count(spark):
     assert quality_rules.without_rejected(documents(spark, ODD_TEXTS)).columns == ["doc_id", "text", "m", "size"]
 
 
+def test_stop_words_reject_only_where_some_are_expected(spark):
+    rng = random.Random(4)
+    names = lambda n, letters="bdfgklmnprstvz": " ".join("".join(rng.choices(letters, k=6)) for _ in range(n))
+    texts = [(1, "At " + names(25) + " " + names(30) + " on.", "en", True),  # capital letter and full stop
+             (2, names(12), "en", True),  # too short to expect any
+             (3, names(60), "en", False), (4, names(60), None, False), (5, names(60), "de-AT", False),
+             (6, names(60), "id", True),  # its stop words are not known
+             (7, names(60, "бвгдежзиклмн"), None, True)]
+    docs = spark.createDataFrame([t[:3] for t in texts], "doc_id int, text string, lang string")
+    assert {r.doc_id: r.kept for r in quality_rules.measure(docs).collect()} == {t[0]: t[3] for t in texts}
+    assert {r.doc_id for r in quality_rules.without_rejected(docs).collect()} == {t[0] for t in texts if t[3]}
+
+
 def test_every_prefix_has_its_exact_token_count():
     counter, exact, rng = tokens.TokenCounter(tokens.read_vocabulary()), library(), random.Random(1)
     texts = [t or "" for t in ODD_TEXTS[:8]]

@@ -3,8 +3,15 @@
 Every measure is a built-in Spark expression over the whole text, so the
 filter runs inside the scan: no shuffle and no Python.
 
+Stop words are recognised whatever their case and the punctuation around
+them.  Their share decides only over texts long enough to be expected to hold
+some, in languages whose stop words are known: not over texts mainly in other
+than Latin letters, nor over those whose ``lang``, if there is such a column,
+names another language.
+
 Defined results: a null or blank text has no words and fails; repeated rows
-are judged alike; columns besides ``doc_id`` and ``text`` are never read.
+are judged alike; columns besides ``doc_id``, ``text`` and ``lang`` are never
+read.
 """
 
 from __future__ import annotations
@@ -20,6 +27,12 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
 
+PUNCTUATION = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum()) + "“”„‘’‚«»‹›…–—¿¡"
+
+# Clean prose has a stop word in every four or five; of 50 words, one text in 10,000 or fewer has none.
+STOP_WORD_TEXT = 50
+STOP_WORD_LANGUAGES = ("en", "fr", "de", "es")
+
 # Frequent function words of English, French, German and Spanish.
 STOP_WORDS = (
     "the of and to in a is that for it with as was on be by this from at or are an "
@@ -79,19 +92,32 @@ def repeated_words(words: Column, window: int = REPEAT_WINDOW) -> Column:
 
 
 def verdict(thresholds=THRESHOLDS) -> Column:
-    """One boolean expression that holds when every measure lies within its bounds."""
+    """One boolean expression that holds when every measure that applies lies within its bounds."""
     passed = F.lit(True)
     for name, low, high in thresholds:
+        within = F.lit(True)
         if low is not None:
-            passed = passed & (F.col(name) >= low)
+            within = within & (F.col(name) >= low)
         if high is not None:
-            passed = passed & (F.col(name) <= high)
+            within = within & (F.col(name) <= high)
+        passed = passed & (within | ~F.col("expects_stop_words") if name == "stop_word_share" else within)
     return passed
 
 
+def expects_stop_words(text: Column, words: Column, language: Column) -> Column:
+    """Whether a clean text of this length, script and language would hold known stop words."""
+    known = F.coalesce(F.substring_index(F.lower(F.translate(language, "_", "-")), "-", 1).isin(*STOP_WORD_LANGUAGES), F.lit(True))
+    latin = F.octet_length(text) < 1.5 * F.length(text)  # letters of other scripts take two bytes or more
+    return (F.size(words) >= STOP_WORD_TEXT) & known & latin
+
+
 def measure(documents: DataFrame, thresholds=THRESHOLDS, carry: tuple[str, ...] = ()) -> DataFrame:
     """Per document: the counted measures, ``base_failed`` and ``kept``, after the columns named by ``carry``."""
     text = F.coalesce(F.col("text"), F.lit(""))
+    language = F.col("lang").cast("string") if "lang" in documents.columns else F.lit(None).cast("string")
+
+    def stop_words(words: Column) -> Column:
+        return F.size(F.filter(words, lambda w: F.btrim(F.lower(w), F.lit(PUNCTUATION)).isin(STOP_WORDS)))
 
     def measures(words: Column) -> Column:
         lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.btrim(x, F.lit(_BLANKS))) > 0)
@@ -101,14 +127,15 @@ def measure(documents: DataFrame, thresholds=THRESHOLDS, carry: tuple[str, ...]
             F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("bigint").alias("n_symbols"),
             let(lines, lambda x: F.struct(F.size(x).alias("lines"), F.size(F.array_distinct(x)).alias("distinct"))).alias("l"),
             repeated_words(words).alias("n_repeat_words"),
-            F.size(F.filter(words, lambda w: w.isin(STOP_WORDS))).alias("stop_words"),
+            stop_words(words).alias("stop_words"),
+            expects_stop_words(text, words, language).alias("expects_stop_words"),
         )
 
     one = F.greatest(F.col("n_words"), F.lit(1))
     counted = documents.select("doc_id", *carry, let(words_of(text), measures).alias("m")).select(
         "doc_id", *carry, "m.n_words", "m.word_chars", "m.n_symbols",
         (F.col("m.l.lines") - F.col("m.l.distinct")).cast("bigint").alias("n_dup_lines"),
-        "m.n_repeat_words", F.col("m.stop_words"), F.col("m.l.lines").alias("n_lines"))
+        "m.n_repeat_words", "m.stop_words", "m.expects_stop_words", F.col("m.l.lines").alias("n_lines"))
     rated = counted.select(
         "*",
         (F.col("word_chars") / one).alias("mean_word_length"),
@@ -124,7 +151,8 @@ def measure(documents: DataFrame, thresholds=THRESHOLDS, carry: tuple[str, ...]
 
 def without_rejected(documents: DataFrame) -> DataFrame:
     """The documents that pass all rules, unchanged."""
-    whole = documents.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"))
+    read = [c for c in ("doc_id", "text", "lang") if c in documents.columns]
+    whole = documents.select(*read, F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"))
     return measure(whole, carry=("document",)).where("kept").select("document.*")
 
 
