@@ -66,6 +66,24 @@ def test_sources_meet_their_targets(spark):
     assert mixing.mix(docs.limit(0)).isEmpty()
 
 
+def test_shards_get_the_words_dealt_to_them(spark):
+    rng = random.Random(8)
+    texts = [" ".join(f"{i}.{k}" for k in range(rng.choice([0, 3, 200, 20_000]))) for i in range(60)]
+    docs = spark.createDataFrame([(i, t, f"s{i % 3}") for i, t in enumerate(texts)], "doc_id bigint, text string, source string")
+    sizes = [sum(len(t.split()) for t in texts[i::3]) for i in range(3)]
+    plan = mixing.plan_sources([(f"=s{i}", n) for i, n in enumerate(sizes)], mixing.WEIGHTS, mixing.VOLUME, 8, mixing.SEED)
+    wanted = {(key[1:], shard): end - start for key, *_, ends in plan for shard, (start, end) in enumerate(zip([0, *ends], ends))}
+    dealt, pieces = defaultdict(int), []
+    for row in mixing.mix(docs, shards=8).collect():
+        assert row.taken == sum(d.words for d in row.draws)
+        for draw in row.draws:
+            dealt[row.source, draw.shard] += draw.words
+            pieces.append(" ".join(texts[row.doc_id].split()[draw.skipped:draw.skipped + draw.words]))
+    assert dealt == {k: n for k, n in wanted.items() if n}
+    assert sorted(r.text.strip() for r in mixing.mixed_documents(docs, shards=8).collect()) == sorted(pieces)
+
+
+
 def test_quotas_are_split_exactly():
     quotas = np.array([1000, 0, 37])
     dealt = mixing.split_quotas(quotas, 7, np.random.default_rng(0))

@@ -4,10 +4,12 @@ The documents of a source are laid end to end in a permuted order, and that
 line is cut into blocks of equal word counts.  A splitting tree halves the
 shards again and again and draws, by a multivariate hypergeometric law, how
 many blocks of every source go to either half; so shares are exact overall
-and as mixed within each shard as one global shuffle would make them.  Every
-source's blocks are then dealt out in permuted order, each to one shard, and
-the documents of a shard are shuffled locally.  A source whose target
-exceeds its size is read a second time from the start of its line.
+and as mixed within each shard as one global shuffle would make them.  As the
+line is permuted already, each shard takes its blocks as one stretch of it.
+Only a document that lies across the end of a stretch is cut, and every shard
+gets exactly the words it was dealt.  The documents of a shard are shuffled
+locally.  A source whose target exceeds its size is read a second time from
+the start of its line.
 
 Positions come from word sums per slot of a source, so no task sees more of
 a source than one slot.  Only one row per source reaches the driver.
@@ -20,8 +22,6 @@ the same mix.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -65,7 +65,7 @@ def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> n
 
 
 def plan_sources(totals: list[tuple[str, int]], weights, volume: float, shards: int, seed: int) -> list[tuple]:
-    """One row per source: size, target, words to take, and how its blocks are permuted and dealt out."""
+    """One row per source: size, target, words to take, and where on its line each shard's stretch ends."""
     totals = sorted(totals, key=lambda t: (t[0] == "", t[0]))
     sizes = [size for _, size in totals]
     wanted = targets(sizes, weights, volume)
@@ -74,16 +74,11 @@ def plan_sources(totals: list[tuple[str, int]], weights, volume: float, shards:
     quotas = np.array([-(-w // block) for w in words], np.int64)
     rng = np.random.default_rng(seed)
     dealt = split_quotas(quotas, shards, rng).cumsum(axis=0)
-    rows = []
-    for i, (key, size) in enumerate(totals):
-        blocks = max(1, int(quotas[i]))
-        step = next(s for s in range(int(rng.integers(blocks)) + 1, 3 * blocks + 2) if math.gcd(s, blocks) == 1)
-        rows.append((key, size, wanted[i], words[i], block, blocks, step, dealt[:, i].tolist()))
-    return rows
+    return [(key, size, wanted[i], words[i], [int(n) * words[i] // max(1, int(quotas[i])) for n in dealt[:, i]])
+            for i, (key, size) in enumerate(totals)]
 
 
-PLAN = ("source_key string, source_size bigint, target double, source_words bigint, block_words bigint, "
-        "blocks bigint, step bigint, dealt array<bigint>")
+PLAN = "source_key string, source_size bigint, target double, source_words bigint, ends array<bigint>"
 
 
 def word_count(text: Column) -> Column:
@@ -95,9 +90,10 @@ def mix(documents: DataFrame, columns: list[str] | None = None, weights=WEIGHTS,
         shards: int = SHARDS, seed: int = SEED) -> DataFrame:
     """The documents with ``size``, ``source_size``, ``target``, ``taken`` and their ``draws``.
 
-    ``draws`` lists each reading of a document: the shard it goes to, and how
-    many of its first words are taken.  Other columns of these names are
-    replaced; ``columns`` names those of the documents to carry along.
+    ``draws`` lists the parts taken of a document, by reading and place: the
+    shard that a part goes to, the words before it, and its own words.  Other
+    columns of these names are replaced; ``columns`` names those of the
+    documents to carry along.
     """
     spark = documents.sparkSession
     columns = columns or documents.columns
@@ -117,13 +113,22 @@ def mix(documents: DataFrame, columns: list[str] | None = None, weights=WEIGHTS,
              .withColumn("start", F.col("slot_start") + F.coalesce(F.sum("size").over(before), F.lit(0)))
              .join(plan, "source_key"))
 
-    def draw(reading: Column) -> Column:
+    def shard_at(place: Column) -> Column:
+        return F.size(F.filter("ends", lambda end: end <= place))
+
+    def parts(reading: Column) -> Column:
         start = F.col("start") + reading * F.col("source_size")
-        block = F.pmod(F.floor(start / F.col("block_words")) * F.col("step"), F.col("blocks"))
-        return F.struct(F.size(F.filter("dealt", lambda end: end <= block)).alias("shard"),
-                        F.least(F.col("size"), F.col("source_words") - start).alias("words"))
+        stop = F.least(start + F.col("size"), F.col("source_words"))
+
+        def part(shard: Column) -> Column:
+            first = F.greatest(start, F.when(shard > 0, F.get("ends", shard - 1)).otherwise(0))
+            return F.struct(shard.alias("shard"), (first - start).alias("skipped"),
+                            (F.least(stop, F.get("ends", shard)) - first).alias("words"))
+
+        return F.when(start < stop, F.transform(F.sequence(shard_at(start), shard_at(stop - 1)), part))
 
-    draws = F.filter(F.transform(F.sequence(F.lit(0), F.lit(MOST_REPEATS - 1)), draw), lambda d: d["words"] > 0)
+    readings = F.array(*[F.coalesce(parts(F.lit(i)), F.array()) for i in range(MOST_REPEATS)])
+    draws = F.filter(F.flatten(readings), lambda d: d["words"] > 0)
     taken = F.aggregate("draws", F.lit(0).cast("bigint"), lambda total, d: total + d["words"])
     added = ("size", "source_size", "target", "taken", "draws")
     kept = [F.col(f"document.`{c}`") for c in columns if c not in added]
@@ -131,12 +136,12 @@ def mix(documents: DataFrame, columns: list[str] | None = None, weights=WEIGHTS,
 
 
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
-    """The mix itself: a row of ``documents`` for every reading, by shard and shuffled within it."""
+    """The mix itself: a row of ``documents`` for every part taken, by shard and shuffled within it."""
     columns = documents.columns
     drawn = mix(documents, **options).select("*", F.explode("draws").alias("draw"))
-    first_words = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0)),
-                                       F.lit(1), F.col("draw.words").cast("int")), "")
-    text = F.when(F.col("draw.words") < F.col("size"), first_words).otherwise(F.col("text"))
+    own_words = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0)),
+                                     (F.col("draw.skipped") + 1).cast("int"), F.col("draw.words").cast("int")), "")
+    text = F.when(F.col("draw.words") < F.col("size"), own_words).otherwise(F.col("text"))
     cut = {"text": text} | ({"n_chars": F.length("text").cast(documents.schema["n_chars"].dataType)}
                             if "n_chars" in columns else {})
     return (drawn.withColumn("text", cut.pop("text")).withColumns(cut)
