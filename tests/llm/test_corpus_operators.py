@@ -66,7 +66,7 @@ def test_sources_meet_their_targets(spark):
     assert mixing.mix(docs.limit(0)).isEmpty()
 
 
-def test_shards_get_the_words_dealt_to_them(spark):
+def test_shards_get_the_words_dealt_to_them(spark, tmp_path):
     rng = random.Random(8)
     texts = [" ".join(f"{i}.{k}" for k in range(rng.choice([0, 3, 200, 20_000]))) for i in range(60)]
     docs = spark.createDataFrame([(i, t, f"s{i % 3}") for i, t in enumerate(texts)], "doc_id bigint, text string, source string")
@@ -81,7 +81,8 @@ def test_shards_get_the_words_dealt_to_them(spark):
             pieces.append(" ".join(texts[row.doc_id].split()[draw.skipped:draw.skipped + draw.words]))
     assert dealt == {k: n for k, n in wanted.items() if n}
     assert sorted(r.text.strip() for r in mixing.mixed_documents(docs, shards=8).collect()) == sorted(pieces)
-
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert {"shard", "words"} <= set(mixing.document_mix(spark, str(tmp_path)).schema["draws"].dataType.elementType.names)
 
 
 def test_quotas_are_split_exactly():

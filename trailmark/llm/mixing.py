@@ -150,6 +150,6 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How much of every document goes into the mix of all sources."""
+    """How much of every document goes into the mix of all sources, and to which shards."""
     mixed = mix(spark.read.parquet(f"{tables_dir}/documents.parquet"), columns=["doc_id"])
-    return mixed.select("doc_id", "size", "source_size", "target", "taken")
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "draws")
