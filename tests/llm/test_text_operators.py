@@ -88,6 +88,17 @@ def test_personal_data_is_found_and_masked(spark):
     assert masked.columns == ["doc_id", "text", "m", "size"] and masked.count() == len(ODD_TEXTS) + 3
 
 
+def test_written_out_addresses_are_masked():
+    chain = personal_data.train()
+    addresses = ["max(at)mail.example", "lea[at]post.example", "Max.Low (at) mail.example", "kim [AT] mail [dot] example"]  # made up
+    for address in addresses:
+        for text in (f"Write to {address}, please", f"Ask us ({address}) today"):
+            (_, every), = personal_data.find([text], chain)
+            assert personal_data.masked(text, every) == text.replace(address, "<email>")
+    for text in ("Arrive (at) noon and wait", "See www.city.example or e.g. the map"):
+        assert personal_data.find([text], chain) == [([], [])]
+
+
 def test_main_text_leaves_boilerplate_out(spark):
     weights = main_text.learn()
     page = ("<body><nav><a>Home</a></nav><div id=page><p>Hello <i>wor</i>ld &amp; all<p>Second\n  line</p><div class='ad'>Buy</div>"

@@ -3,8 +3,9 @@
 Well-formed data is found by patterns.  A linear-chain conditional random
 field adds what they miss, such as phone numbers without a country code.  It
 is trained on the small labelled table below and labels runs of tokens that
-hold a digit or an @ sign; all other words are outside by definition, so
-runs are independent and decoding them apart is exact.
+hold a digit, an @ sign or one written out, as in "(at)"; all other words are
+outside by definition, so runs are independent and decoding them apart is
+exact.
 
 Defined results: a null text counts as empty and has no spans; repeated rows
 are treated alike; spans count code points, with the end excluded.
@@ -29,6 +30,7 @@ LABELS = ("outside", *KINDS)
 EXAMPLES = """
 Write to [email ada.test@mail.example] before noon
 Reach me under [email max(at)x1.example] today
+Or ask [email eva(at)mail.example] instead
 Contact: [email j_doe+7@example.org], thanks
 The server [ip 10.0.0.7] did not answer
 Blocked host [ip 192.0.2.44]:8080 again
@@ -59,6 +61,7 @@ Chapter 7 section 7.1.2 page 93
 About 1 000 000 people in 1999
 ISBN 978-3-16-148410-0 in print
 Room 101 on floor 3
+Look (at) this picture
 Follow @someone and @news24 there
 Temperatures of 20 to 25 degrees
 Score 3-1 after 90 minutes
@@ -67,7 +70,10 @@ Call 3 of 12 failed
 Invoice 20240517-003 over 1200 euros
 """
 
-TOKEN = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*")
+# An address with its signs written out is one token, also with spaces around them.
+AT, DOT = (rf"\s?[(\[](?i:{sign})[)\]]\s?" for sign in ("at", "dot"))
+PART = r"[^\s()\[\]]++"
+TOKEN = re.compile(rf"(?<![^\s(\[]){PART}{AT}{PART}(?:{DOT}{PART})*+|(?<!\S)[^\s0-9@]*+[0-9@]\S*")
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
@@ -116,7 +122,7 @@ def by_pattern(text: str) -> list[Span]:
 
 
 def runs_of(text: str) -> list[list[tuple[int, int]]]:
-    """Consecutive tokens with a digit or @ sign, as places in the text."""
+    """Consecutive tokens that may be personal data, as places in the text."""
     runs: list[list[tuple[int, int]]] = []
     end = -1
     for m in TOKEN.finditer(text):
@@ -137,7 +143,7 @@ def shapes(text: str, run: list[tuple[int, int]]) -> list[list[str]]:
     card = f"luhn {14 <= len(digits) <= 19 and passes_luhn(digits)}"
     rows = []
     for i, (start, end) in enumerate(run):
-        token = text[start:end].strip(EDGE)
+        token = re.sub(DOT, ".", re.sub(AT, "@", text[start:end])).strip(EDGE)
         shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]+", "9", token[:60]))
         size = len(NO_DIGIT.sub("", token))
         rows.append(["bias", f"shape {shape}", f"digits {min(size, 17)}", f"shape {shape} {min(size, 17)}", cue,
