@@ -71,19 +71,19 @@ def test_groups_equal_all_pairs(spark, monkeypatch, part_members):
         base = rng.choices("0123456789abcdef", k=prints.SLOTS)
         for _ in range(8):
             rows.append((len(rows), "".join(base)))
-            for place in rng.sample(range(prints.SLOTS), rng.choice([0, 10, 30])):
+            for place in rng.sample(range(prints.SLOTS), rng.choice([0, 5, 40])):
                 base[place] = rng.choice("0123456789abcdef")
     table = prints.digits(pa.array([text for _, text in rows]))
     group = list(range(len(rows)))
     for _ in rows:
         for i in range(len(rows)):
-            near = np.flatnonzero((table == table[i]).mean(axis=1) >= 0.8)
+            near = np.flatnonzero((table == table[i]).mean(axis=1) >= 0.9)
             lowest = min(group[j] for j in near)
             for j in near:
                 group[j] = min(group[j], lowest)
     found = prints.like_groups(spark.createDataFrame(rows, "doc_id bigint, fingerprint string"))
-    known = {r.fingerprint: r.group_id for r in found.collect()}
+    known = {r.doc_id: r.group_id for r in found.collect()}
     first = {}
     for doc_id, text in rows:
         first.setdefault(text, doc_id)
-    assert [known.get(text, first[text]) for _, text in rows] == group
+    assert [known.get(first[text], first[text]) for _, text in rows] == group

@@ -39,7 +39,7 @@ LANE = 4096
 CHARACTERS_AT_ONCE = 4 << 20
 RANGE_BYTES = 64 << 20
 LONGEST = 1 << 45
-BANDS, BAND_SLOTS = 32, 8
+BANDS, BAND_SLOTS, BAND_STEP = 21, 16, 12  # long enough that texts hardly ever meet by chance
 PART_MEMBERS = 4096
 EMPTY = "-" * SLOTS
 
@@ -260,15 +260,17 @@ def links_of_visitors(rows: DataFrame, least: float) -> DataFrame:
             .sortWithinPartitions("leader", "part", "visits").mapInArrow(checked, "a bigint, b bigint"))
 
 
-def like_groups(prints: DataFrame, least: float = 0.8) -> DataFrame:
-    """``(fingerprint, group_id)`` of all fingerprints in ``prints(doc_id, fingerprint)`` that are like another one.
+def like_groups(prints: DataFrame, least: float = 0.9) -> DataFrame:
+    """``(doc_id, group_id)`` of all fingerprints in ``prints(doc_id, fingerprint)`` that are like another, smaller one.
+
+    ``doc_id`` is the smallest document with that fingerprint.
 
     ``group_id`` is the smallest document that can be reached over likenesses of ``least`` or more.
     """
     prints = prints.withColumnRenamed("fingerprint", "print")
     sets = written(prints.where("doc_id is not null").groupBy("print").agg(F.min("doc_id").alias("doc_id")), "prints")
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)),
-                        lambda i: F.xxhash64(i, F.substring("print", i * BAND_SLOTS + 1, F.lit(BAND_SLOTS))))
+                        lambda i: F.xxhash64(i, F.substring("print", i * BAND_STEP + 1, F.lit(BAND_SLOTS))))
     placed = sets.select("doc_id", F.explode(bands).alias("bucket"))
     leaders = placed.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1")
     attached = placed.join(leaders, "bucket").where("doc_id <> leader").select("leader", "doc_id").distinct()
@@ -281,17 +283,16 @@ def like_groups(prints: DataFrame, least: float = 0.8) -> DataFrame:
     visitors = alone.join(parts, "leader").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     visits = hosts.withColumn("visits", F.lit(False)).unionByName(visitors.withColumn("visits", F.lit(True)))
     links = members.where("near").select(F.col("doc_id").alias("a"), F.col("leader").alias("b"))
-    linked = components(links.union(links_of_visitors(visits, least)))
-    return sets.join(linked, F.col("doc_id") == F.col("node")).select(F.col("print").alias("fingerprint"),
-                                                                     F.col("component").alias("group_id"))
+    return components(links.union(links_of_visitors(visits, least))).toDF("doc_id", "group_id")
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of all documents, how they react to edits, and the group of like documents each belongs to."""
     found = written(with_next(spark.read.parquet(f"{tables_dir}/documents.parquet")), "fingerprints")
-    first = found.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
-    groups = like_groups(found.select("doc_id", "fingerprint"))
-    known = first.join(groups, "fingerprint", "full").select(
-        "fingerprint", F.coalesce("group_id", "first_id").alias("group_id"))
-    return found.join(known, "fingerprint", "left").select(
+    name = F.unhex(F.md5("fingerprint")).alias("name")
+    first = found.groupBy(name).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
+    groups = like_groups(found.select("doc_id", "fingerprint")).toDF("first_id", "group_id")
+    known = first.join(groups, "first_id", "left").where("n > 1 or group_id is not null").select(
+        "name", F.coalesce("group_id", "first_id").alias("group_id"))
+    return found.withColumn("name", name).join(known, "name", "left").select(
         *found.columns, F.coalesce("group_id", "doc_id").alias("group_id"))
