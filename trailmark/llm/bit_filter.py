@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +30,6 @@ def bit_filter(values: DataFrame) -> Broadcast:
     bits = min(max((values.count() * BITS_PER_VALUE).bit_length(), LEAST_BITS), MOST_BITS)
 
     def slots(batches):
-        import pyarrow as pa
-
         for batch in batches:
             found = np.asarray(batch.column(0)).view(np.uint64) * MIX >> np.uint64(64 - bits)
             yield pa.RecordBatch.from_arrays([pa.array(np.unique(found).view(np.int64))], names=["slot"])
@@ -41,3 +40,13 @@ def bit_filter(values: DataFrame) -> Broadcast:
     masks = np.zeros(1 << (bits - 6), np.uint64)
     masks[rows["place"].to_numpy()] = rows["mask"].to_numpy().view(np.uint64)
     return values.sparkSession.sparkContext.broadcast(masks)
+
+
+def held(masks: Broadcast, column: str) -> Column:
+    """Whether an integer column's value may be in the filter; true for nulls."""
+
+    def looked_up(values: pa.Array) -> pa.Array:
+        found = may_hold(masks.value, values.fill_null(0).to_numpy(zero_copy_only=False))
+        return pa.array(found | values.is_null().to_numpy(zero_copy_only=False))
+
+    return F.arrow_udf(looked_up, "boolean")(F.col(column).cast("long"))
