@@ -64,33 +64,72 @@ def test_username_stream_equals_batch(spark, sf001, tmp_path):
     assert got == expected
 
 
-def test_ingest_stream_loads_each_file_once(spark, sf001, tmp_path):
+def _record(row):
+    return tuple(repr(value) for value in row)
+
+
+def test_ingest_stream_equals_one_load(spark, sf001, tmp_path, monkeypatch):
+    """Bodies, manifest rows and names arrive apart; a batch fails after its append and is repeated."""
     from trailmark.plans import ingest
+    from trailmark.schema import TIMELINE_SCHEMA
     from trailmark.streaming import ingest as ingest_stream
 
-    manifest = spark.read.parquet(f"{sf001}/upload_manifest.parquet")
-    bodies = spark.read.parquet(f"{sf001}/export_files.parquet")
-    half = F.abs(F.xxhash64("path")) % 2
-    land_m, land_b = str(tmp_path / "manifest"), str(tmp_path / "bodies")
-    # Half of the bodies arrive before their manifest rows, half after.
-    steps = [(bodies.where(half == 0), land_b), (manifest, land_m), (bodies.where(half == 1), land_b)]
-    paths = {"manifest": land_m, "exports": land_b, "usernames": f"{sf001}/usernames.parquet",
-             "timeline": f"{sf001}/timeline_data.parquet"}
-    work = str(tmp_path / "work")
-    for i, (df, folder) in enumerate(steps):
-        df.coalesce(1).write.mode("append").parquet(folder)
-        if i == 0:
-            # The stream needs both landing folders to exist from the start.
-            manifest.limit(0).write.mode("append").parquet(land_m)
+    tables = {name: spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("upload_manifest", "export_files", "usernames")}
+    manifest, bodies, names = tables.values()
+    land = {name: str(tmp_path / name) for name in tables}
+    for name, table in tables.items():
+        table.limit(0).write.parquet(land[name])
+    paths = {"manifest": land["upload_manifest"], "exports": land["export_files"], "usernames": land["usernames"],
+             "timeline": f"{sf001}/timeline_data.parquet", "target": str(tmp_path / "timeline")}
+    spark.createDataFrame([], TIMELINE_SCHEMA).write.parquet(paths["target"])
+    work, half = str(tmp_path / "work"), F.abs(F.xxhash64("path")) % 2
+    early = F.crc32("user_id") % 3 > 0
+    steps = [(bodies.where(half == 0), "export_files"), (names.where(early), "usernames"), (manifest, "upload_manifest"),
+             (bodies.where(half == 1), "export_files"), (names.where(~early | F.col("user_id").isNull()), "usernames")]
+    for i, (rows, name) in enumerate(steps):
+        rows.coalesce(1).write.mode("append").parquet(land[name])
+        if i == 3:
+            with monkeypatch.context() as broken:
+                broken.setattr(ingest_stream.ingest, "_loaded_at", None)  # fails right after the append
+                with pytest.raises(Exception):
+                    ingest_stream.run(spark, paths, work)
         ingest_stream.run(spark, paths, work)
-        ingest_stream.run(spark, paths, work)
-    got = ingest_stream.loaded_rows(spark, work)
-    keys = [(r["path"], r["seq"]) for r in got.select("path", "seq").collect()]
-    assert len(keys) == len(set(keys))
-    expected = ingest.accepted_rows(spark, sf001)
-    assert sorted(keys) == sorted((r["path"], r["seq"]) for r in expected.select("path", "seq").collect())
-    ids = [r[0] for r in spark.read.parquet(f"{work}/rows").select("id").collect()]
-    assert len(ids) == len(set(ids))
+    got = ingest_stream.loaded_rows(spark, paths["target"]).drop("id")
+    expected = ingest.ingest_exports(spark, sf001)
+    assert sorted(map(_record, got.collect())) == sorted(map(_record, expected.select(*got.columns).collect()))
+    ids = [row[0] for row in spark.read.parquet(paths["target"]).select("id").collect()]
+    top = spark.read.parquet(paths["timeline"]).agg(F.max("id")).first()[0]
+    assert len(ids) == len(set(ids)) and min(ids) == top + 1
+    report = ingest_stream.report(spark, paths, work)
+    assert sorted(map(_record, report.collect())) == sorted(
+        map(_record, ingest.ingest_report(spark, sf001).select(*report.columns).collect()))
+
+
+def test_validation_stream_equals_batch(spark, sf001, tmp_path):
+    from trailmark.plans import ingest
+    from trailmark.streaming import validation
+
+    bodies = spark.read.parquet(f"{sf001}/export_files.parquet")
+    landing, work = str(tmp_path / "bodies"), str(tmp_path / "work")
+    for part in range(3):
+        bodies.where(F.abs(F.xxhash64("path")) % 3 == part).repartition(2).write.mode("append").parquet(landing)
+        validation.run(spark, landing, work, max_files_per_trigger=1)
+    got, expected = validation.current(spark, work), ingest.validation_summary(spark, sf001)
+    assert sorted(map(_record, got.collect())) == sorted(map(_record, expected.select(*got.columns).collect()))
+
+
+def test_foreign_rows_count_however_old_their_file_is(spark, sf0001, tmp_path):
+    from trailmark.plans import ingest
+
+    target = str(tmp_path / "timeline")
+    stored = spark.read.parquet(f"{sf0001}/timeline_data.parquet")
+    stored.write.parquet(target)
+    ingest.append_timeline(spark, sf0001, target_table=target)
+    stored.limit(1).withColumn("id", F.lit(10_000_000).cast("long")).coalesce(1).write.parquet(str(tmp_path / "old"))
+    name = next(n for n in os.listdir(tmp_path / "old") if n.endswith(".parquet"))
+    os.utime(tmp_path / "old" / name, (0, 0))
+    os.link(tmp_path / "old" / name, os.path.join(target, name))
+    assert ingest.append_timeline(spark, sf0001, target_table=target).agg(F.min("id")).first()[0] == 10_000_001
 
 
 def test_repeated_appends_number_above_previous_loads(spark, sf001, tmp_path):

@@ -113,6 +113,24 @@ def positions(df: DataFrame, order: list[Column], group: str | None = None, posi
     return out.drop("_pid", "_local", "_chunk_local", "_chunk_start", "_group_start", "_gkey")
 
 
+def running_total(df: DataFrame, order: str, value: str, total: str) -> DataFrame:
+    """Add the sum of ``value`` over all rows before each one in the order of the unique column ``order``.
+
+    Rows are range-partitioned and written once; every range then starts at
+    the total of those before it, of which there is one row each.
+    """
+    spark = df.sparkSession
+    folder = f"{require_checkpoint_dir(spark)}/ranges-{uuid.uuid4().hex}"
+    df.repartitionByRange(_partitions(df, None), order).withColumn("_range", F.spark_partition_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("_range").agg(F.sum(value).alias("_sum")).select("_range", F.sum("_sum").over(before).alias("_start"))
+    within = Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    zero = F.lit(0).cast("long")
+    return rows.withColumn("_within", F.sum(value).over(within)).join(F.broadcast(starts), "_range").withColumn(
+        total, F.coalesce("_start", zero) + F.coalesce("_within", zero)).drop("_range", "_within", "_start")
+
+
 def _join_small_nullsafe(tagged: DataFrame, chunks: DataFrame, group: str) -> DataFrame:
     if chunks.count() <= BROADCAST_ROW_LIMIT:
         chunks = F.broadcast(chunks)

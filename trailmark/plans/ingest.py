@@ -9,8 +9,10 @@ Only id assignment needs a global order, done with distributed positions.
 from __future__ import annotations
 
 import datetime as dt
+import posixpath
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +30,7 @@ from trailmark.schema import RECORD_COLUMNS, TIMELINE_SCHEMA
 from trailmark.sinks import tables as table_sink
 from trailmark.sinks import tsv
 from trailmark.sources import exports as src
+from trailmark.sources.files import exists
 from trailmark.sources.tables import read_table, table_path
 
 _CANDIDATE_OUT = [
@@ -140,9 +143,14 @@ def validate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per valid JSON file: structural errors, row warnings per reason, validity (one parse)."""
-    docs = _documents(spark, tables_dir)
-    rows = quality.validate_records(candidate_rows(docs, keep=quality.FILE_FACTS, every_file=True))
-    return quality.validation_summary_from(quality.summarize_files(rows))
+    configure(spark)
+    return summarize_exports(read_table(spark, tables_dir, "export_files"))
+
+
+def summarize_exports(exports: DataFrame) -> DataFrame:
+    """The validation summary of each valid document in ``exports(path, doc)``."""
+    rows = candidate_rows(parsed_documents(exports), keep=quality.FILE_FACTS, every_file=True)
+    return quality.validation_summary_from(quality.summarize_files(quality.validate_records(rows)))
 
 
 # Distinct value inventories --------------------------------------------------
@@ -220,30 +228,28 @@ def parse_geo_uri(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Ingest ---------------------------------------------------------------------
 
+DECISION_COLUMNS = ["path", "user_id", "admitted", "reject_reason", "username", "refused"]
+
+
 def file_decisions(spark: SparkSession, tables_dir: str, fast: bool = False) -> DataFrame:
     """Per manifest row: admission, owner and why the file is refused (if it is)."""
     manifest = read_table(spark, tables_dir, "upload_manifest")
     admitted = src.admit_files(manifest, fast=fast)
     owned = social.resolve_owner(admitted, read_table(spark, tables_dir, "usernames"))
-    return owned.select("path", "user_id", "admitted", "reject_reason", "username", "refused")
+    return owned.select(*DECISION_COLUMNS)
 
 
-def staged_candidates(spark: SparkSession, tables_dir: str, run: str, fast: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Parse every loadable file once and stage (per-file facts, validated candidate rows) under ``run``.
+def stage_candidates(exports: DataFrame, decisions: DataFrame, path: str) -> None:
+    """Parse every loadable file once and write its validated candidate rows.
 
-    One pass writes one table: the validated candidate rows of loadable
-    files, each carrying its file's facts, plus one row with a null ``seq``
-    for every file that yields no candidates.  Append, quarantine and report
-    all read this staged table, so documents are parsed a single time.
+    Each row carries its file's facts, and a file without candidates gets one
+    row with a null ``seq``.  Append, quarantine and report all read this
+    table, so documents are parsed a single time.
     """
-    decisions = file_decisions(spark, tables_dir, fast)
     loadable = decisions.where(F.col("admitted") & ~F.col("refused")).select("path", "username")
-    docs = parsed_documents(read_table(spark, tables_dir, "export_files"), loadable)
-    rows = candidate_rows(docs, keep=["username"] + quality.FILE_FACTS, every_file=True)
+    rows = candidate_rows(parsed_documents(exports, loadable), keep=["username"] + quality.FILE_FACTS, every_file=True)
     staged = quality.validate_records(rows).withColumn("accepted", F.col("accepted") & F.col("seq").isNotNull())
-    table_sink.write_new(staged, f"{run}/staged")
-    back = spark.read.parquet(f"{run}/staged")
-    return back, back.where(F.col("seq").isNotNull())
+    staged.write.mode("overwrite").parquet(path)
 
 
 def accepted_rows_from(exports: DataFrame, manifest: DataFrame, usernames: DataFrame, fast: bool = False) -> DataFrame:
@@ -291,74 +297,122 @@ _RESERVED_IDS = "_reserved_ids"
 
 # Appended rows keep their source file and position as two extra lineage
 # columns; readers using the timeline schema do not see them.
-_STORED_SCHEMA = T.StructType(
+STORED_SCHEMA = T.StructType(
     TIMELINE_SCHEMA.fields + [T.StructField("_source_path", T.StringType()), T.StructField("_source_seq", T.IntegerType())]
 )
 
 
-def largest_id(spark: SparkSession, table: str) -> int:
-    """The largest id stored in a timeline table or reserved for it.
+def largest_id(spark: SparkSession, table: str) -> tuple[int, list[str]]:
+    """The largest id stored in a timeline table or reserved for it, and the table's files not seen before.
 
-    Loads reserve their ids in a folder of the table that readers don't see.
-    Beside that, only files written since the last reservation are read, so
-    rows that other jobs appended count too.
+    Loads reserve their ids in a folder of the table that readers don't see,
+    and note there which files they have looked at.  Only the ids of other
+    files are read, so rows that foreign jobs appended count whenever they arrive.
     """
-    from trailmark.streaming.common import exists
-
     rows, reserved = spark.read.schema(TIMELINE_SCHEMA).parquet(table), 0
+    files = {posixpath.basename(unquote(name)) for name in rows.inputFiles()}
     if exists(spark, f"{table}/{_RESERVED_IDS}"):
-        last = spark.read.parquet(f"{table}/{_RESERVED_IDS}").agg(F.max("high").alias("high"), F.max("seen").alias("seen")).first()
-        rows, reserved = rows.where(F.col("_metadata.file_modification_time") >= F.lit(last["seen"])), last["high"]
-    return max(rows.agg(F.max("id")).first()[0] or 0, reserved)
+        kept = spark.read.parquet(f"{table}/{_RESERVED_IDS}")
+        reserved = kept.agg(F.max("high")).first()[0]
+        files -= {row["file"] for row in kept.select(F.explode("files").alias("file")).distinct().toLocalIterator()}
+        rows = rows.where(F.col("_metadata.file_name").isin(sorted(files)))
+    return max(rows.agg(F.max("id")).first()[0] or 0, reserved), sorted(files)
 
 
-def reserve_ids(spark: SparkSession, table: str, high: int, looked_at: dt.datetime) -> None:
-    """Keep the ids up to ``high`` from later loads; the table was read at ``looked_at`` or later."""
-    seen = looked_at - dt.timedelta(hours=1)  # the storage's clock may be behind
-    row = spark.createDataFrame([(high, seen)], "high bigint, seen timestamp")
+def reserve_ids(spark: SparkSession, table: str, high: int, files: list[str]) -> None:
+    """Keep the ids up to ``high`` from later loads, which needn't look at ``files`` again."""
+    row = spark.createDataFrame([(high, files)], "high bigint, files array<string>")
     row.write.mode("append").parquet(f"{table}/{_RESERVED_IDS}")
 
 
-def assign_ids(spark: SparkSession, rows: DataFrame, base: int, loaded_at: dt.datetime) -> DataFrame:
-    """id = ``base`` + 1-based position in (path, seq) order; one shared created_at."""
-    ordered = ordering.positions(rows, [F.col("path").asc(), F.col("seq").asc()])
-    return ordered.withColumn("id", (F.col("position") + F.lit(base + 1)).cast("bigint")).withColumn(
-        "created_at", F.lit(loaded_at)
-    ).drop("position")
+def assign_ids(rows: DataFrame, base: int, loaded_at: dt.datetime) -> DataFrame:
+    """id = ``base`` + 1-based position in (path, seq) order; one shared created_at.
+
+    Rows are numbered within their file, which is of bounded size, and each
+    file starts where the one before it ended.
+    """
+    starts = ordering.running_total(rows.groupBy("path").agg(F.count("*").alias("n")), "path", "n", "start")
+    place = F.row_number().over(Window.partitionBy("path").orderBy("seq"))
+    return rows.withColumn("place", place).join(starts.select("path", "start"), "path").withColumns({
+        "id": F.col("start") + F.col("place") + F.lit(base), "created_at": F.lit(loaded_at),
+    }).drop("place", "start")
+
+
+def load_files(spark: SparkSession, exports: DataFrame, decisions: DataFrame, run: str, target: str,
+               existing: str | None = None, fast: bool = False) -> DataFrame:
+    """Load the admitted files of ``decisions`` into ``target``; returns this load's stored rows.
+
+    Rejected rows go to ``quarantine`` and one row per file to
+    ``ingest_report``, both under ``run``.  Ids follow the largest one of
+    ``existing`` (default: the target).  The append comes last: if any step
+    fails before it, the table holds none of the load's rows.  Called again with the same ``run``
+    after a failure, the load takes up its staged rows and ids and appends
+    only what is missing.  Loads into one table must not run at the same time.
+    """
+    resumed = exists(spark, f"{run}/load/_SUCCESS")
+    if not resumed:
+        decisions.write.mode("overwrite").parquet(f"{run}/files")
+    decisions = spark.read.parquet(f"{run}/files")
+    if not resumed:
+        stage_candidates(exports, decisions, f"{run}/staged")
+    facts = spark.read.parquet(f"{run}/staged")
+    rejected = facts.where(~F.col("accepted") & F.col("seq").isNotNull()).select("path", "seq", "type", "issues")
+    rejected.write.mode("overwrite").parquet(f"{run}/quarantine")
+    _report_from(decisions, quality.summarize_files(facts)).write.mode("overwrite").parquet(f"{run}/ingest_report")
+    accepted = to_load_rows(facts.where("accepted"), zero_as_null=not fast, with_geom=False)
+    if not resumed:
+        base, files = largest_id(spark, target) if exists(spark, target) else (0, [])
+        if existing not in (None, target) and not exists(spark, f"{target}/{_RESERVED_IDS}"):
+            base = max(base, largest_id(spark, existing)[0])
+        reserve_ids(spark, target, base + accepted.count(), files)
+        plan = spark.createDataFrame([(base, dt.datetime.now(dt.timezone.utc))], "base bigint, loaded_at timestamp")
+        plan.write.mode("overwrite").parquet(f"{run}/load")
+    plan = spark.read.parquet(f"{run}/load").first()
+    loaded_at = plan["loaded_at"].astimezone(dt.timezone.utc)
+    numbered = assign_ids(accepted, plan["base"], loaded_at)
+    stored = numbered.withColumn("geom", point_ewkt(F.col("latitude"), F.col("longitude"))).select(
+        *TIMELINE_SCHEMA.fieldNames(), F.col("path").alias("_source_path"), F.col("seq").alias("_source_seq"))
+    if resumed:
+        stored = stored.join(_loaded_at(spark, target, loaded_at).select("id"), "id", "left_anti").select(*stored.columns)
+    table_sink.append(stored, target)
+    return _loaded_at(spark, target, loaded_at).select(
+        F.col("_source_path").alias("path"), F.col("_source_seq").alias("seq"), "id", *RECORD_COLUMNS, "geom")
+
+
+def _loaded_at(spark: SparkSession, target: str, loaded_at: dt.datetime) -> DataFrame:
+    return spark.read.schema(STORED_SCHEMA).parquet(target).where(F.col("created_at") == F.lit(loaded_at))
 
 
 def load_exports(spark: SparkSession, tables_dir: str, fast: bool = False, target_table: str | None = None) -> DataFrame:
-    """Run an upload job and return this load's stored rows (with path, seq and id).
+    """Run an upload job over all manifest rows and return this load's stored rows (with path, seq and id).
 
     Accepted rows are appended to ``target_table`` (default: a new table in
-    the run folder, numbered above the source table's largest id); rejected
-    rows go to a quarantine table and one report row per manifest row to an
-    ingest report table, both in the run folder.  The append comes last: if
-    any step fails, the table holds none of the load's rows and the job can
-    be run again.  Loads into one table must not run at the same time.
+    the run folder, numbered above the source table's largest id).
     """
     configure(spark)
     run = new_run_dir(spark, "fast_ingest" if fast else "ingest")
-    target = target_table or f"{run}/timeline_data"
-    existing_path = target_table or table_path(tables_dir, "timeline_data")
-    loaded_at = dt.datetime.now(dt.timezone.utc)
-    facts, staged = staged_candidates(spark, tables_dir, run, fast)
-    table_sink.write_new(staged.where(~F.col("accepted")).select("path", "seq", "type", "issues"), f"{run}/quarantine")
-    table_sink.write_new(_report_from(spark, tables_dir, fast, quality.summarize_files(facts)), f"{run}/ingest_report")
-    accepted = to_load_rows(staged.where("accepted"), zero_as_null=not fast, with_geom=False)
-    base = largest_id(spark, existing_path)
-    reserve_ids(spark, target, base + accepted.count(), loaded_at)
-    with_ids = assign_ids(spark, accepted, base, loaded_at)
-    with_ids = with_ids.withColumn("geom", point_ewkt(F.col("latitude"), F.col("longitude")))
-    stored = with_ids.select(
-        *[F.col(c) for c in TIMELINE_SCHEMA.fieldNames()],
-        F.col("path").alias("_source_path"), F.col("seq").alias("_source_seq"),
-    )
-    table_sink.append(stored, target)
-    loaded = spark.read.schema(_STORED_SCHEMA).parquet(target).where(F.col("created_at") == F.lit(loaded_at))
-    return loaded.select(
-        F.col("_source_path").alias("path"), F.col("_source_seq").alias("seq"), "id", *RECORD_COLUMNS, "geom"
-    )
+    return load_files(spark, read_table(spark, tables_dir, "export_files"), file_decisions(spark, tables_dir, fast), run,
+                      target_table or f"{run}/timeline_data", target_table or table_path(tables_dir, "timeline_data"), fast)
+
+
+def ingest_folder(spark: SparkSession, folder: str, usernames: DataFrame, target_table: str) -> DataFrame:
+    """Load all export files below ``folder`` into a timeline table, without a manifest.
+
+    The folder that directly holds a file names its account.  Size and owner
+    are known from the listing, so files that are refused are never read.
+    Returns the loaded rows; ``path`` is relative to ``folder``.  Spark
+    doesn't list files whose names start with ``_`` or ``.``.
+    """
+    configure(spark)
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+               .select(src.relative_path(spark, folder).alias("path"), "length"))
+    parts = F.split("path", "/")
+    manifest = listing.select(
+        "path", "length", F.element_at(parts, -1).alias("filename"), F.lit(None).cast("string").alias("content_type"),
+        F.try_element_at(parts, F.lit(-2)).alias("user_id"))
+    owned = social.resolve_owner(src.admit_files(manifest, fast=True), usernames).select(*DECISION_COLUMNS)
+    exports = src.read_export_files(spark, folder)
+    return load_files(spark, exports, owned, new_run_dir(spark, "ingest_folder"), target_table).drop("id")
 
 
 def ingest_exports(spark: SparkSession, tables_dir: str, target_table: str | None = None) -> DataFrame:
@@ -371,9 +425,8 @@ def fast_ingest_exports(spark: SparkSession, tables_dir: str, target_table: str
     return load_exports(spark, tables_dir, True, target_table).drop("id")
 
 
-def _report_from(spark: SparkSession, tables_dir: str, fast: bool, summary: DataFrame) -> DataFrame:
-    """One upload response per manifest row from the per-file summary of loadable files."""
-    decisions = file_decisions(spark, tables_dir, fast)
+def _report_from(decisions: DataFrame, summary: DataFrame) -> DataFrame:
+    """One upload response per file of ``decisions`` from the per-file summary of loadable files."""
     checks = quality.validation_summary_from(summary).select("path", "errors", "warnings")
     files = summary.select("path", "json_ok", "format", "records_parsed", "total_records")
     out = decisions.join(files, "path", "left").join(checks, "path", "left")
@@ -409,7 +462,7 @@ def ingest_report(spark: SparkSession, tables_dir: str, fast: bool = False) -> D
     loadable = decisions.where(F.col("admitted") & ~F.col("refused"))
     docs = parsed_documents(read_table(spark, tables_dir, "export_files"), loadable)
     rows = quality.validate_records(candidate_rows(docs, keep=quality.FILE_FACTS, every_file=True))
-    return _report_from(spark, tables_dir, fast, quality.summarize_files(rows))
+    return _report_from(decisions, quality.summarize_files(rows))
 
 
 def write_copy_tsv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,18 +7,26 @@ into a VARIANT and the raw text is dropped right after.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmark.config import ALLOWED_CONTENT_TYPES, MAX_UPLOAD_BYTES
 from trailmark.functions import jsonvalues as J
+from trailmark.sources.files import file_system
 
 
-def read_export_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read raw export files from storage as (path, doc), one row per file."""
-    return spark.read.text(paths, wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"), F.col("value").alias("doc")
-    )
+def relative_path(spark: SparkSession, folder: str) -> Column:
+    """Path below ``folder`` of the file that a row was read from."""
+    path, system = file_system(spark, folder)
+    root = system.makeQualified(path).toUri().getPath().rstrip("/")
+    return F.substring(F.url_decode(F.replace(F.parse_url(F.col("_metadata.file_path"), F.lit("PATH")), F.lit("+"), F.lit("%2B"))),
+                       len(root) + 2, 1 << 30)
+
+
+def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All files below a folder, at any depth, as (path, doc); ``path`` is relative to the folder."""
+    files = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
+    return files.select(relative_path(spark, folder).alias("path"), F.col("value").alias("doc"))
 
 
 def fence(df: DataFrame) -> DataFrame:
