@@ -395,11 +395,14 @@ def load_exports(spark: SparkSession, tables_dir: str, fast: bool = False, targe
                       target_table or f"{run}/timeline_data", target_table or table_path(tables_dir, "timeline_data"), fast)
 
 
-def ingest_folder(spark: SparkSession, folder: str, usernames: DataFrame, target_table: str) -> DataFrame:
+def ingest_folder(spark: SparkSession, folder: str, usernames: DataFrame, target_table: str | None = None,
+                  existing_table: str | None = None) -> DataFrame:
     """Load all export files below ``folder`` into a timeline table, without a manifest.
 
     The folder that directly holds a file names its account.  Size and owner
     are known from the listing, so files that are refused are never read.
+    Rows are appended to ``target_table`` (default: a new table in a run
+    folder) with ids above those of ``existing_table`` (default: the target).
     Returns the loaded rows; ``path`` is relative to ``folder``.  Spark
     doesn't list files whose names start with ``_`` or ``.``.
     """
@@ -412,7 +415,8 @@ def ingest_folder(spark: SparkSession, folder: str, usernames: DataFrame, target
         F.try_element_at(parts, F.lit(-2)).alias("user_id"))
     owned = social.resolve_owner(src.admit_files(manifest, fast=True), usernames).select(*DECISION_COLUMNS)
     exports = src.read_export_files(spark, folder)
-    return load_files(spark, exports, owned, new_run_dir(spark, "ingest_folder"), target_table).drop("id")
+    run = new_run_dir(spark, "ingest_folder")
+    return load_files(spark, exports, owned, run, target_table or f"{run}/timeline_data", existing_table).drop("id")
 
 
 def ingest_exports(spark: SparkSession, tables_dir: str, target_table: str | None = None) -> DataFrame:
