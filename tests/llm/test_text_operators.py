@@ -6,6 +6,7 @@ import re
 import zlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -107,3 +108,13 @@ def test_main_text_leaves_boilerplate_out(spark):
     pages = spark.createDataFrame([(1, "u", None), (2, None, ""), (3, "u", "just text <"), (None, "u", "<p")], "page_id int, url string, html string")
     assert {r.page_id: r.text for r in main_text.extract(pages).collect()}[3] == "just text <"
     assert main_text.extract(pages).where(F.col("n_chars") != F.length("text")).isEmpty()
+
+
+@pytest.mark.parametrize("page", [
+    '<body class="has-menu no-ads"><article class="post comments-open"><h1>T</h1><p>One two three</p></article></body>',
+    '<html class="js no-cookie"><body class="right-sidebar"><nav>Home</nav><div class="entry is-sponsored"><h1>T</h1><p>One two three</p></div></body></html>',
+    '<body><main class="with-sidebar"><h1>T</h1><p>One two three</p></main><div id="secondary" class="widget-area"><h2>Tags</h2><p>all of them</p></div></body>',
+    '<body><div class="sidebar right"><p>Popular stories of the week</p></div><div><h1>T</h1><p>One two three</p></div></body>',
+])
+def test_names_of_a_layout_are_not_boilerplate(page):
+    assert main_text.main_text(page, main_text.learn()) == "T\nOne two three"

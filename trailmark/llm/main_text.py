@@ -43,6 +43,8 @@ LABELLED_PAGES = (
     '<footer><p>Imprint</p></footer></body>',
     '<body><nav><p>Start here</p></nav>{<div><div><h2>Nested</h2><p>Text in plain boxes.</p><p>And more.</p></div></div>}'
     '<aside><p>Also read</p></aside></body>',
+    '<body><div id="primary" class="content-area">{<div class="entry"><p>The text itself.</p><p>Its end.</p></div>}</div>'
+    '<div id="secondary" class="widget-area"><section class="widget"><h2>Archive</h2><p>Older posts</p></section></div></body>',
     '<body><header><p>Site</p></header>{<div><div>Loose text in a box.</div><p>Its next part.</p></div>}<form><p>Sign in</p></form>'
     '<section class="comments"><div class="comment"><p>First!</p></div></section></body>',
 )
@@ -53,6 +55,10 @@ TOKEN = re.compile(
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
+# These elements hold the page or the article itself: their names tell about its layout, not what they are.
+WHOLE = frozenset("html body article main".split())
+# So do names that state what is there or how it is, such as has-menu or comments-open.
+STATE = re.compile(r"(has|no|with|without|is|hide|show)[-_].*|.*[-_](open|closed|enabled|disabled|on|off|active|visible|hidden)")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # An opening tag that ends an open element of these names.
 ENDS = {"li": ("li",), "p": ("p",), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",), "dt": ("dt", "dd"), "dd": ("dt", "dd")}
@@ -93,7 +99,9 @@ def blocks_of(page: str) -> Iterator[Block]:
             if not m[2] and open_elements[depth][0] not in ENDS:
                 break
         if not m[2]:
-            named = {part for found in NAMES.findall(m[4]) for part in re.split(r"[^a-z]+", "".join(found).lower()) if part}
+            named = set() if name in WHOLE else {
+                part for found in NAMES.findall(m[4]) for own in "".join(found).lower().split() if not STATE.fullmatch(own)
+                for part in re.findall("[a-z]+", own)}
             open_elements.append((name, open_elements[-1][1] | {name} | {"." + part for part in named}))
     if text := " ".join(html.unescape("".join(words)).split()):
         yield Block(text, open_elements[-1][1], tags)
