@@ -116,6 +116,19 @@ def test_held_out_accuracy(spark, job, label, accuracy):
     assert found.select(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] >= accuracy
 
 
+def test_long_clean_texts_are_not_toxic(spark):
+    """Held-out clean texts strung together stay unflagged, while one toxic text among them still shows."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    documents, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    model = toxicity.fit(documents, labels)
+    rows = documents.join(labels, "doc_id").where(toxicity.held_out()).where("text is not null").orderBy("doc_id").collect()
+    texts = {kind: [row.text for row in rows if row.toxic == kind] for kind in (0, 1)}
+    clean = [" ".join(texts[0][i:i + 15]) for i in range(0, 600, 15)]
+    mixed = [f"{text} {toxic}" for text, toxic in zip(clean, texts[1])]
+    assert (model.score(clean) >= 0.5).mean() <= 0.2
+    assert (model.score(mixed) >= 0.5).mean() >= 0.5
+
+
 def test_pipeline_runs_on_odd_tables(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert corpus_pipeline.run(spark, folder).where("length > 1024").isEmpty()

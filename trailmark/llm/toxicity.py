@@ -6,9 +6,12 @@ reads a window in both directions, and attention pools its states into one
 logit.  Every text is scored whole, in overlapping windows; a small logistic
 model joins a document's window scores.
 
-Labels name documents, not passages.  Training therefore starts from the
-windows whose words are most typical of toxic documents, and then takes those
-that the network itself scores highest.
+Labels name documents, not passages.  Training therefore takes, from all
+windows of a document, those whose words are most typical of toxic documents,
+and among them learns from those that the network itself scores highest.  The
+weights that join window scores are fitted on all windows of other documents,
+also strung together to texts many times as long, as every further window is
+one more chance of a false alarm.
 
 Defined results: a null or blank text has one empty window; repeated rows
 score alike; without labels of both kinds every score is 0.
@@ -22,14 +25,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trailmark.llm.labelled import held_out, training_rows
+from trailmark.llm.scratch import written
 
-SAMPLE, SAMPLE_WINDOWS = 4_000, 24
+SAMPLE = 4_000
 WINDOW, STRIDE = 48, 36
 FEATURES, INPUTS, STATES = 1 << 16, 8, 8
 EPOCHS, BATCH, RATE = 4, 256, 0.01
-TAUGHT_WINDOWS = 2  # of every document
+TYPICAL_WINDOWS, TAUGHT_WINDOWS = 12, 2  # of every document
+STRUNG = (4, 16, 64, 256)  # documents in a long text
 REMEMBERED_WORDS = 500_000
 THRESHOLD = 0.5
 EDGES = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum()) + "“”‘’«»…–—"
@@ -158,8 +164,14 @@ class Gates(dict):
 
 
 def summary(logits: np.ndarray) -> list[float]:
-    """What a document's score is made of: its highest window, and how many stand out against how many there are."""
-    return [1.0, float(logits.max()), float(np.log(0.05 + sigmoid(logits).sum())), float(np.log(len(logits)))]
+    """A text's highest window, how many windows stand out, and how many there are."""
+    return [float(logits.max()), float(sigmoid(logits).sum()), float(len(logits))]
+
+
+def inputs_of(summaries: np.ndarray) -> np.ndarray:
+    """What a text's score is made of, from its summary."""
+    highest, sums, windows = np.asarray(summaries).T
+    return np.stack([np.ones(len(highest)), highest, np.log(0.05 + sums), np.log(windows), np.log(windows)**2 / 8], axis=1)
 
 
 class Model:
@@ -178,7 +190,7 @@ class Model:
         windows = [windows_of(words_of(text)) for text in texts]
         ends = np.cumsum([len(own) for own in windows])
         logits = np.split(self.gates.logits([w for own in windows for w in own]), ends[:-1])
-        return sigmoid(np.array([summary(own) for own in logits]) @ self.joined)
+        return sigmoid(inputs_of([summary(own) for own in logits]) @ self.joined)
 
 
 class Corpus:
@@ -201,18 +213,6 @@ class Corpus:
         shift = self.starts[words] - np.concatenate([[0], counts.cumsum()[:-1]])
         return self.flat[np.repeat(shift, counts) + np.arange(counts.sum())], np.repeat(np.arange(len(words)), counts)
 
-    def odds(self, target: np.ndarray, taught: np.ndarray) -> np.ndarray:
-        """Log-odds of every feature in toxic against other documents, drawn to 0 where few hold it."""
-        counts = np.zeros((2, FEATURES))
-        bounds = np.searchsorted(self.owner, [np.arange(len(target)), np.arange(1, len(target) + 1)])
-        for document in np.flatnonzero(taught):
-            words = np.unique(self.windows[bounds[0][document]:bounds[1][document]])
-            counts[int(target[document]), np.unique(self.features_of(words[words > 0])[0])] += 1
-        totals = np.array([(taught & (target == 0)).sum(), (taught & (target == 1)).sum()])[:, None]
-        share = (counts + 0.5) / (totals + 1)
-        held = counts.sum(axis=0)
-        return np.log(share[1] / share[0]) * held / (held + 5)
-
     def logits(self, network: Network) -> np.ndarray:
         """The network's logit of every window."""
         table = np.add.reduceat(network.vectors[self.flat], self.starts) @ network.p["win"] + network.p["bin"]
@@ -248,13 +248,10 @@ def teach(network: Network, corpus: Corpus, batches: Iterator[np.ndarray], targe
             network.p[name] -= (RATE * change).astype(np.float32)
 
 
-def train(documents: list[list[list[str]]], target: np.ndarray) -> Model:
-    """Train the network on three quarters of the labelled documents; the others weigh its window scores."""
-    if len(set(target)) < 2:
-        return Model(None, None)
+def train(documents: list[list[list[str]]], target: np.ndarray, odds: np.ndarray) -> Network:
+    """Train the network on the windows of labelled documents, starting from the log-odds of their features."""
     rng = np.random.default_rng(5)
-    corpus, taught = Corpus(documents), np.arange(len(documents)) % 4 > 0
-    odds = corpus.odds(target, taught)
+    corpus = Corpus(documents)
     vectors = (rng.standard_normal((FEATURES, INPUTS)) * 0.02).astype(np.float32)
     vectors[:, 0] = odds / 4
     network = Network(vectors)
@@ -264,36 +261,114 @@ def train(documents: list[list[list[str]]], target: np.ndarray) -> Model:
         # The windows that look most toxic stand for their document.
         order = np.lexsort((-rank, corpus.owner))
         place = np.arange(len(order)) - np.searchsorted(corpus.owner[order], corpus.owner[order])
-        chosen = order[(place < TAUGHT_WINDOWS) & taught[corpus.owner[order]]]
+        chosen = order[place < TAUGHT_WINDOWS]
         toxic = chosen[target[corpus.owner[chosen]] == 1]
         repeats = min(8, len(chosen) // max(1, 3 * len(toxic)))
         chosen = rng.permutation(np.concatenate([chosen] + [toxic] * repeats))
         teach(network, corpus, iter(np.array_split(chosen, len(chosen) // BATCH + 1)), target)
         rank = corpus.logits(network)
-    rows = np.array([summary(own) for own in np.split(rank, np.flatnonzero(np.diff(corpus.owner)) + 1)])[~taught]
-    joined, truth = np.zeros(rows.shape[1]), target[~taught]
-    for _ in range(25):  # Newton steps of a logistic regression
+    return network
+
+
+def strung_together(summaries: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Summaries, labels and weights of the documents and of long texts made of them, at most one part of which is toxic."""
+    rng = np.random.default_rng(9)
+    clean, toxic = summaries[target == 0], summaries[target == 1]
+    rows, truth, weights = [summaries], [target], [np.ones(len(target))]
+    for size in STRUNG:
+        parts = clean[rng.integers(0, len(clean), (len(target), size))]
+        bad = np.arange(len(target)) % 4 == 0
+        parts[bad, 0] = toxic[rng.integers(0, len(toxic), bad.sum())]
+        rows.append(np.concatenate([parts[:, :, :1].max(axis=1), parts[:, :, 1:].sum(axis=1)], axis=1))
+        truth.append(bad.astype(float))
+        weights.append(np.full(len(target), 0.25))
+    return np.concatenate(rows), np.concatenate(truth), np.concatenate(weights)
+
+
+def join_weights(summaries: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Logistic weights that turn a text's summary into its score."""
+    rows, truth, weights = strung_together(summaries, target)
+    rows = inputs_of(rows)
+    joined = np.zeros(rows.shape[1])
+    for _ in range(25):  # Newton steps
         p = sigmoid(rows @ joined)
-        curvature = (rows * (p * (1 - p))[:, None]).T @ rows + 0.05 * np.eye(len(joined))
-        joined += np.linalg.solve(curvature, rows.T @ (truth - p) - 0.05 * joined)
-    return Model(network, joined)
+        curvature = (rows * (weights * p * (1 - p))[:, None]).T @ rows + 0.05 * np.eye(len(joined))
+        joined += np.linalg.solve(curvature, rows.T @ (weights * (truth - p)) - 0.05 * joined)
+    return joined
 
 
-def fit(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
-    """Learn ``toxic`` from at most ``sample`` labelled documents and 24 evenly spaced windows of each."""
+def feature_odds(sample: DataFrame) -> np.ndarray:
+    """Log-odds of every feature in toxic against other whole texts, drawn to 0 where few hold it."""
 
-    def windowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [windows_of(words_of(t.as_py())) for t in batch.column("text")]
-            found = [w[::-(-len(w) // SAMPLE_WINDOWS)] for w in found]
+            counts = np.zeros((2, FEATURES), np.int64)
+            for text, target in zip(batch.column("text"), batch.column("target").to_pylist()):
+                found = {feature for word in set(words_of(text.as_py())) for feature in word_features(word)}
+                counts[int(target), list(found)] += 1
+            kind, feature = np.nonzero(counts)
+            yield pa.RecordBatch.from_pydict({"kind": kind, "feature": feature, "n": counts[kind, feature]})
+
+    sums = (sample.mapInArrow(held, "kind bigint, feature bigint, n bigint")
+            .groupBy("kind", "feature").agg(F.sum("n").alias("n")).toArrow())
+    counts = np.zeros((2, FEATURES))
+    counts[sums["kind"].to_numpy(), sums["feature"].to_numpy()] = sums["n"].to_numpy()
+    toxic, n = sample.agg(F.sum("target"), F.count("*")).first()
+    share = (counts + 0.5) / (np.array([[n - toxic], [toxic]]) + 1)
+    held_by = counts.sum(axis=0)
+    return np.log(share[1] / share[0]) * held_by / (held_by + 5)
+
+
+def typical_windows(sample: DataFrame, odds: np.ndarray) -> DataFrame:
+    """``(doc_id, target, windows)``: of all windows of a text, those whose words are most typical of toxic ones."""
+    shared = sample.sparkSession.sparkContext.broadcast(odds)
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, text in enumerate(batch.column("text")):
+                words = words_of(text.as_py())
+                typical = {word: shared.value[word_features(word)].max() for word in set(words)}
+                windows = sorted(windows_of(words), key=lambda own: -max(map(typical.get, own), default=0.0))
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": batch.column("doc_id")[i:i + 1].cast(pa.int64()), "target": batch.column("target")[i:i + 1],
+                    "windows": pa.array([[" ".join(own) for own in windows[:TYPICAL_WINDOWS]]], pa.list_(pa.string()))})
+
+    return sample.mapInArrow(chosen, "doc_id bigint, target double, windows array<string>")
+
+
+def window_summaries(sample: DataFrame, network: Network) -> DataFrame:
+    """``(doc_id, target, summary)`` over all windows of every text."""
+    shared = sample.sparkSession.sparkContext.broadcast(network)
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gates = Gates(shared.value)
+        for batch in batches:
+            found = [summary(gates.logits(windows_of(words_of(text.as_py())))) for text in batch.column("text")]
             yield pa.RecordBatch.from_pydict({
-                "windows": pa.array([[" ".join(w) for w in own] for own in found], pa.list_(pa.string())),
-                "target": batch.column("target"), "doc_id": batch.column("doc_id").cast(pa.int64())})
+                "doc_id": batch.column("doc_id").cast(pa.int64()), "target": batch.column("target"),
+                "summary": pa.array(found, pa.list_(pa.float64()))})
+
+    return sample.mapInArrow(scored, "doc_id bigint, target double, summary array<double>")
+
 
-    rows = (training_rows(documents, labels, "toxic", sample)
-            .mapInArrow(windowed, "windows array<string>, target double, doc_id bigint").collect())
-    rows.sort(key=lambda r: r.doc_id)  # the same model whatever the order of arrival
-    return train([[w.split(" ") if w else [] for w in r.windows] for r in rows], np.array([r.target for r in rows]))
+def fit(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
+    """Learn ``toxic`` from the whole texts of at most ``sample`` labelled documents.
+
+    Three quarters of them teach the network, the others weigh its window
+    scores.  Texts are read in tasks; a few windows and numbers of each reach the driver.
+    """
+    rows = written(training_rows(documents, labels, "toxic", sample), "labelled")
+    teaching = F.pmod(F.xxhash64("doc_id"), F.lit(4)) > 0
+    parts = [rows.where(teaching), rows.where(~teaching)]
+    if any(part.select("target").distinct().count() < 2 for part in parts):
+        return Model(None, None)
+    odds = feature_odds(parts[0])
+    # Sorted, so that the model is the same whatever the order of arrival.
+    taught = sorted(typical_windows(parts[0], odds).collect(), key=lambda row: row.doc_id)
+    network = train([[own.split(" ") if own else [] for own in row.windows] for row in taught],
+                    np.array([row.target for row in taught]), odds)
+    weighed = sorted(window_summaries(parts[1], network).collect(), key=lambda row: row.doc_id)
+    return Model(network, join_weights(np.array([row.summary for row in weighed]), np.array([row.target for row in weighed])))
 
 
 def score(documents: DataFrame, model: Model) -> DataFrame:
