@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from trailmark.llm import phrases
 
@@ -60,6 +61,21 @@ def test_equals_plain_counts(spark, monkeypatch, top):
     assert sorted(map(tuple, found.collect())) == plain_collocations(rows, 4, 10, 80, top)
 
 
+def test_shared_fingerprints_and_lost_pointers_are_recounted(spark, monkeypatch):
+    """Half of the fingerprints are made to look shared, and others to point nowhere."""
+    rows = made_up_rows()
+    documents = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id int, lang string, text string")
+    counted = phrases.frequent_runs
+
+    def doubtful(*arguments):
+        return counted(*arguments).withColumn("high", F.expr("if(print % 2 = 0, low + 1, high)")).withColumn(
+            "part", F.expr("if(print % 3 = 0, 999, part)"))
+
+    monkeypatch.setattr(phrases, "frequent_runs", doubtful)
+    found = phrases.collocations(documents, min_count=10)
+    assert sorted(map(tuple, found.collect())) == plain_collocations(rows, 4, 10, 80, 2000)
+
+
 def test_no_documents(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).isEmpty()
 

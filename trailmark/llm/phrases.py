@@ -3,11 +3,14 @@
 The text is read as bytes.  One prefix polynomial over a stretch of text gives
 the Rabin-Karp fingerprint of every run of words in it by a subtraction and a
 multiplication.  Tasks count fingerprints, the shuffle adds them up, and only
-runs whose shorter parts are all frequent are counted at all.  In a last pass
-each frequent fingerprint keeps a pointer to one occurrence in its stretch,
-all others are compared with that text byte by byte, and only then phrases are
-written out and counted as text.  So two phrases that share a fingerprint are
-told apart.
+runs whose shorter parts are all frequent are counted at all.
+
+With its count, every fingerprint carries a pointer to the part of the table
+where it occurs first, and the range of a second, unrelated sum over its
+letters.  In the last pass only the part that the pointer names writes a
+frequent phrase out.  Fingerprints whose occurrences differ in the second sum
+belong to several phrases; these are counted as text, and so are those that
+their pointer no longer finds.
 
 Defined results: a null or empty text has no words; a null language counts as
 ``und``; every repeated row counts again; an empty table gives no phrases.
@@ -18,10 +21,11 @@ from __future__ import annotations
 import functools
 import re
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,9 +35,11 @@ from trailmark.llm.scratch import written
 STRETCH_BYTES = 1 << 20
 COUNTED_AT_ONCE = 4_000_000
 BASE = 0x9E3779B97F4A7C15
+POINTER = 0x2545F4914F  # parts times this fit 64 bits
 FOLDED = bytes(ord("\n") if chr(b) in ".,;:!?\n\v\f\r" else ord(" ") if b == 9 else b + 32 if 65 <= b <= 90 else b
                for b in range(256))
 LETTERS = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)
+WEIGHTS = np.random.default_rng(12).integers(1, 1 << 31, 256, np.int64)
 
 
 def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
@@ -85,6 +91,7 @@ class Runs:
         self.power, self.inverse = powers(1 << max(len(text), STRETCH_BYTES).bit_length())
         self.prefix = np.concatenate([np.zeros(1, np.uint64),
                                       np.cumsum(LETTERS[self.codes] * self.power[:len(text)], dtype=np.uint64)])
+        self.sums = np.concatenate([[0], np.cumsum(WEIGHTS[self.codes])])
         self.salt = np.uint64(int.from_bytes(lang.encode().ljust(8, b"\0")[:8], "little") * BASE % (1 << 64))
 
     def fingerprints(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -92,6 +99,10 @@ class Runs:
         value = (value ^ (value >> np.uint64(32))) * np.uint64(BASE)
         return (value ^ (value >> np.uint64(29))).view(np.int64)
 
+    def checks(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A second sum over the letters of each run, cut to 15 bits."""
+        return ((self.sums[ends] - self.sums[starts]) >> 5 & 0x7FFF).astype(np.int16)
+
     def frequent(self, longest: int, known: int, masks: np.ndarray | None) -> Iterator[tuple]:
         """Per length: start, end and fingerprint of all runs that may be frequent.
 
@@ -138,14 +149,18 @@ def count_texts(text: bytes, starts: np.ndarray, ends: np.ndarray, prints: np.nd
 
 
 def frequent_runs(texts: DataFrame, shortest: int, longest: int, min_count: int, masks=None) -> DataFrame:
-    """Fingerprints that occur ``min_count`` times or more among runs of ``shortest`` to ``longest`` words."""
+    """Fingerprints that occur ``min_count`` times or more among runs of ``shortest`` to ``longest`` words.
+
+    ``part`` points to the first part of the table that holds one, and ``low`` and ``high`` bound its second sum.
+    """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, waiting = [], 0
         for lang, text in stretches(batches):
-            for n, _, _, prints in Runs(lang, text).frequent(longest, shortest - 1, masks and masks.value):
+            runs = Runs(lang, text)
+            for n, starts, ends, prints in runs.frequent(longest, shortest - 1, masks and masks.value):
                 if n >= shortest:
-                    found.append(prints)
+                    found.append((prints, runs.checks(starts, ends)))
                     waiting += len(prints)
             if waiting > COUNTED_AT_ONCE:
                 yield totals(found)
@@ -153,12 +168,74 @@ def frequent_runs(texts: DataFrame, shortest: int, longest: int, min_count: int,
         if waiting:
             yield totals(found)
 
-    def totals(found: list[np.ndarray]) -> pa.RecordBatch:
-        prints, counts = np.unique(np.concatenate(found), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(prints), pa.array(counts)], names=["print", "count"])
+    def totals(found: list[tuple]) -> pa.RecordBatch:
+        prints, checks = map(np.concatenate, zip(*found))
+        order = np.argsort(prints)
+        prints, checks = prints[order], checks[order]
+        first = np.flatnonzero(np.concatenate([[True], prints[1:] != prints[:-1]]))
+        columns = {"print": prints[first], "count": np.diff(np.append(first, len(prints))),
+                   "part": np.full(len(first), TaskContext.get().partitionId(), np.int32),
+                   "low": np.minimum.reduceat(checks, first), "high": np.maximum.reduceat(checks, first)}
+        return pa.RecordBatch.from_pydict({name: pa.array(column) for name, column in columns.items()})
+
+    counts = texts.mapInArrow(counted, "print bigint, count bigint, part int, low smallint, high smallint")
+    return counts.groupBy("print").agg(F.sum("count").alias("count"), F.min("part").alias("part"), F.min("low").alias("low"),
+                                       F.max("high").alias("high")).where(F.col("count") >= min_count)
+
+
+PHRASES = "print bigint, lang string, words int, phrase string, count bigint"
+
+
+def phrase_rows(rows: list[tuple]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else ((),) * 5
+    kinds = (pa.int64(), pa.string(), pa.int32(), pa.binary(), pa.int64())
+    arrays = [pa.array(column, kind) for column, kind in zip(columns, kinds)]
+    arrays[3] = arrays[3].cast(pa.string())
+    return pa.RecordBatch.from_arrays(arrays, names=["print", "lang", "words", "phrase", "count"])
+
+
+def spelled_out(texts: DataFrame, frequent: DataFrame, longest: int) -> DataFrame:
+    """The phrase of every fingerprint, from the part it points to; with a null phrase, how many words a language has."""
+    masks = bit_filter(frequent.select("print"))
+    pointers = bit_filter(frequent.select(F.expr(f"print ^ (part * {POINTER}L)")))
+
+    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, words, here = set(), Counter(), np.int64(TaskContext.get().partitionId() * POINTER)
+        for lang, text in stretches(batches):
+            runs, rows = Runs(lang, text), []
+            words[lang] += len(runs.starts)
+            for n, starts, ends, prints in runs.frequent(longest, longest, masks.value):
+                prints, at = np.unique(prints, return_index=True)
+                pointed = may_hold(pointers.value, prints ^ here)
+                for value, start, end in zip(prints[pointed].tolist(), starts[at[pointed]].tolist(), ends[at[pointed]].tolist()):
+                    if value not in known:
+                        known.add(value)
+                        rows.append((value, lang, n, text[start:end], 0))
+            yield phrase_rows(rows)
+        yield phrase_rows([(None, lang, 0, None, count) for lang, count in words.items()])
+
+    return texts.mapInArrow(spelled, PHRASES)
+
+
+def counted_as_text(texts: DataFrame, doubtful: DataFrame, longest: int, frequent: DataFrame) -> DataFrame:
+    """Phrases of ``doubtful`` fingerprints, told apart and counted by their text."""
+    masks, wanted = bit_filter(frequent.select("print")), bit_filter(doubtful.select("print"))
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, text in stretches(batches):
+            runs, rows = Runs(lang, text), []
+            for n, starts, ends, prints in runs.frequent(longest, longest, masks.value):
+                held = may_hold(wanted.value, prints)
+                counts = count_texts(text, starts[held], ends[held], prints[held])
+                if counts:
+                    one = Runs(lang, b"\n".join(counts))
+                    cuts = np.cumsum([len(phrase) + 1 for phrase in counts])
+                    values = one.fingerprints(np.append(0, cuts[:-1]), cuts - 1).tolist()
+                    rows += [(value, lang, n, phrase, count) for value, (phrase, count) in zip(values, counts.items())]
+            yield phrase_rows(rows)
 
-    counts = texts.mapInArrow(counted, "print bigint, count bigint")
-    return counts.groupBy("print").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count).select("print")
+    return (texts.mapInArrow(counted, PHRASES).join(doubtful.select("print"), "print", "left_semi")
+            .groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count")))
 
 
 def frequent_phrases(documents: DataFrame, longest: int, min_count: int) -> DataFrame:
@@ -168,31 +245,19 @@ def frequent_phrases(documents: DataFrame, longest: int, min_count: int) -> Data
     for upto in sorted({1, min(2, longest), longest}):
         level = written(frequent_runs(texts, known + 1, upto, min_count, masks), "frequent")
         frequent = level if frequent is None else frequent.union(level)
-        known, masks = upto, bit_filter(frequent)
-
-    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
-        for lang, text in stretches(batches):
-            runs = Runs(lang, text)
-            counts[lang, 0, None] += len(runs.starts)
-            for n, starts, ends, prints in runs.frequent(longest, longest, masks.value):
-                for phrase, count in count_texts(text, starts, ends, prints).items():
-                    counts[lang, n, phrase] += count
-            if len(counts) > COUNTED_AT_ONCE // 8:
-                yield rows(counts)
-                counts.clear()
-        yield rows(counts)
-
-    def rows(counts: Counter) -> pa.RecordBatch:
-        langs, words, phrases = zip(*counts) if counts else ((), (), ())
-        return pa.RecordBatch.from_arrays(
-            [pa.array(langs, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
-             pa.array(words, pa.int32()), pa.array(counts.values(), pa.int64())],
-            names=["lang", "phrase", "words", "count"])
-
-    return (texts.mapInArrow(spelled, "lang string, phrase string, words int, count bigint")
-            .groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count"))
-            .where((F.col("count") >= min_count) | F.col("phrase").isNull()))
+        known, masks = upto, bit_filter(frequent.select("print"))
+    spelled = written(spelled_out(texts, frequent, longest), "spelled")
+    sure = frequent.where("low = high").select("print", F.col("count").alias("total"))
+    found = spelled.where("phrase is not null").join(sure, "print")
+    columns = ["lang", "phrase", "words"]
+    phrases = found.groupBy("print").agg(*[F.first(c).alias(c) for c in columns], F.first("total").alias("count"))
+    words = spelled.where("phrase is null").groupBy(*columns).agg(F.sum("count").alias("count"))
+    result = phrases.select(*words.columns).union(words)
+    doubtful = written(frequent.join(phrases.select("print"), "print", "left_anti"), "doubtful")
+    if not doubtful.isEmpty():
+        recounted = counted_as_text(texts, doubtful, longest, frequent).where(F.col("count") >= min_count)
+        result = result.union(recounted.select(*words.columns))
+    return result
 
 
 def part(first: Column | int, size: Column | int) -> Column:
