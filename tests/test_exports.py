@@ -151,3 +151,37 @@ def test_an_export_without_features_is_a_valid_collection(spark, tmp_path):
     assert write_collections(none, str(tmp_path / "chunks"), metadata={"total_features": 0}).first()["features"] == 0
     text = spark.read.text(str(tmp_path / "chunks" / "chunk=0")).first()["value"]
     assert json.loads(text) == {"type": "FeatureCollection", "metadata": {"total_features": 0}, "features": []}
+
+
+def test_every_user_file_is_valid_alone(spark, tmp_path):
+    from trailmark.operators.geojson import full_feature
+    from trailmark.schema import TIMELINE_SCHEMA
+
+    # "a b" and "a_b" share a hash name; "many" fills several files.
+    names = ["a b"] * 2 + ["a_b"] + ["many"] * 25 + [None]
+    start = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    rows = [{"id": i, "username": n, "latitude": 35.0, "longitude": 139.0, "start_time": start + dt.timedelta(hours=i)}
+            for i, n in enumerate(names)]
+    spark.createDataFrame(rows, TIMELINE_SCHEMA).write.parquet(str(tmp_path / "timeline_data.parquet"))
+    out = str(tmp_path / "out")
+    features, files = exports.write_user_exports(spark, str(tmp_path), full_feature(), out, max_features=10)
+    assert features.count() == 28
+    sizes = {}
+    for f in files.collect():
+        (path,) = glob.glob(f"{out}/users/folder={f['folder']}/chunk={f['chunk']}/part-*")
+        text = open(path, encoding="utf-8").read()
+        doc = json.loads(text)
+        assert len(text.encode()) == f["bytes"] + 1
+        assert doc["metadata"]["username"] == f["username"]
+        assert doc["metadata"]["total_features"] == names.count(f["username"])
+        ids = [x["properties"]["id"] for x in doc["features"]]
+        assert ids == sorted(ids, reverse=True) and {names[i] for i in ids} == {f["username"]}
+        sizes.setdefault(f["username"], []).append(len(ids))
+    assert {n: sorted(s) for n, s in sizes.items()} == {"a b": [2], "a_b": [1], "many": [5, 10, 10]}
+
+
+def test_user_export_of_one_user(spark, sf001):
+    everyone = {r["username"]: r["features"] for r in exports.export_per_user(spark, sf001).collect()}
+    assert everyone == dict(_rows(sf001, f"SELECT username, count(*) FROM timeline_data WHERE {MAPPABLE} AND username IS NOT NULL GROUP BY 1"))
+    assert [(r["username"], r["features"]) for r in exports.export_per_user(spark, sf001, "kumo_walker").collect()] == [
+        ("kumo_walker", everyone["kumo_walker"])]

@@ -5,6 +5,7 @@ from functools import partial
 
 import pytest
 
+from trailmark.operators import stats
 from trailmark.plans import history
 from trailmark.plans import timeline as T
 from tests.oracle import assert_same
@@ -66,3 +67,12 @@ def test_last_days_does_not_depend_on_the_local_time_zone(spark, sf001, monkeypa
     finally:
         monkeypatch.undo()
         time.tzset()
+
+
+def test_approximate_statistics_are_exact_for_few_users(spark):
+    names = ["", " ", "a", "A", None, None] + [f"user {i}" for i in range(90)]
+    few = spark.createDataFrame([(n,) for n in names * 3], "username string")
+    assert tuple(stats.approx_table_stats(few).first()) == (3 * len(names), 94)
+    many = spark.range(300_000).selectExpr("cast(id % 150000 as string) username")
+    total, users = stats.approx_table_stats(many).first()
+    assert total == 300_000 and abs(users - 150_000) < 0.05 * 150_000

@@ -67,12 +67,15 @@ def _join_small(big: DataFrame, small: DataFrame, on: list[str]) -> DataFrame:
 
 
 def positions(df: DataFrame, order: list[Column], group: str | None = None, position: str = "position",
-              group_position: str = "group_position", partitions: int | None = None) -> DataFrame:
+              group_position: str = "group_position", partitions: int | None = None,
+              columns: list[str | Column] | None = None, group_size: str | None = None) -> DataFrame:
     """Add a dense 0-based ``position`` in the total order ``order``.
 
     With ``group`` (which must lead ``order``), also add ``group_position``,
-    the 0-based position of the row inside its group.  ``order`` must be a
-    total order (end with a unique key).
+    the 0-based position of the row inside its group, and, if named,
+    ``group_size``, the number of its rows.  ``order`` must be a total order
+    (end with a unique key).  ``columns`` are computed once, after sorting,
+    and replace the columns of ``df``; they must hold ``group``.
     """
     spark = df.sparkSession
     folder = f"{require_checkpoint_dir(spark)}/positions-{uuid.uuid4().hex}"
@@ -83,7 +86,7 @@ def positions(df: DataFrame, order: list[Column], group: str | None = None, posi
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS))
         .withColumn("_local", F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1))
-        .drop("_mid")
+        .select(*(columns or df.columns), "_pid", "_local")
         .write.parquet(folder)
     )
     # The tagged rows are read back from the written table, so the numbering
@@ -97,9 +100,10 @@ def positions(df: DataFrame, order: list[Column], group: str | None = None, posi
     chunks = chunks.join(F.broadcast(offsets), "_pid")
     chunks = chunks.withColumn("_chunk_start", F.col("_poff") + F.col("_chunk_local"))
     if group:
-        chunks = chunks.withColumn(
-            "_group_start", F.min("_chunk_start").over(Window.partitionBy(F.col(group)))
-        )
+        whole = Window.partitionBy(F.col(group))
+        chunks = chunks.withColumn("_group_start", F.min("_chunk_start").over(whole))
+        if group_size:
+            chunks = chunks.withColumn(group_size, F.sum("_n").over(whole))
     chunks = chunks.drop("_n", "_poff")
     # Null group keys must match their chunk too, so join on a null-safe key.
     if group:

@@ -50,23 +50,16 @@ def table_stats(timeline: DataFrame) -> DataFrame:
     )
 
 
-def approx_table_stats(timeline: DataFrame, relative_error: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Exact row count and a HyperLogLog++ estimate of distinct usernames.
+def approx_table_stats(timeline: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Exact row count and an estimate of distinct usernames, in one scan.
 
-    The estimate comes from one partial-aggregated pass (no shuffle of
-    usernames).  When it is below ``exact_below`` the table has few users and
-    an exact distinct count is cheap, so that small case is answered exactly.
+    A theta sketch keeps the 2**log_entries smallest hashes, so fewer names
+    are counted exactly, and more with a relative error of about 0.8 %.
     """
-    first = timeline.agg(
-        F.count(F.lit(1)).alias("total_records"),
-        F.approx_count_distinct("username", relative_error).alias("approx_distinct_users"),
-    )
-    total, estimate = first.first()
-    if estimate >= exact_below:
-        return first
-    exact = timeline.agg(F.count_distinct("username").alias("n")).first()[0]
-    spark = timeline.sparkSession
-    return spark.createDataFrame([(total, exact)], "total_records bigint, approx_distinct_users bigint")
+    # Sketches leave out empty texts, so every name gets a first letter.
+    names = F.theta_sketch_agg(F.concat(F.lit("u"), F.col("username")), log_entries)
+    return timeline.agg(
+        F.count(F.lit(1)).alias("total_records"), F.theta_sketch_estimate(names).alias("approx_distinct_users"))
 
 
 def coordinate_quality(timeline: DataFrame) -> DataFrame:

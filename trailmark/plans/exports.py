@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmark import configure
@@ -39,16 +39,14 @@ def geojson_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ordered_features(rows: DataFrame, feature) -> DataFrame:
-    """Rows in export order with a dense position and their feature text."""
-    ranked = ordering.positions(rows, ordering.export_sort())
-    return ranked.select(F.col("position").cast("bigint"), "id", feature.alias("feature"))
+    """Rows in export order with a dense position and their feature text, rendered once and stored."""
+    ranked = ordering.positions(rows, ordering.export_sort(), columns=["id", feature.alias("feature")])
+    return ranked.select(F.col("position").cast("bigint"), "id", "feature")
 
 
-def _write(spark: SparkSession, features: DataFrame, job: str, metadata: dict, max_features: int = 10000) -> str:
-    out = new_run_dir(spark, job)
-    chunks = sink.write_collections(features, f"{out}/chunks", max_features, metadata)
+def _write(spark: SparkSession, features: DataFrame, out: str, metadata: dict | None = None) -> None:
+    chunks = sink.write_collections(features, f"{out}/chunks", metadata=metadata)
     sink.write_manifest(spark, chunks, f"{out}/manifest")
-    return out
 
 
 def export_all(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,7 +55,7 @@ def export_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     features = ordered_features(rows, geojson.full_feature())
     total = features.count()
     meta = {"export_time": _now(), "total_features": total, "invalid_records": 0, "producer": PRODUCER_TAG}
-    _write(spark, features, "export_all", meta)
+    _write(spark, features, new_run_dir(spark, "export_all"), meta)
     return features
 
 
@@ -67,7 +65,9 @@ def export_thinned(spark: SparkSession, tables_dir: str, thin_rate: float = 1.0,
     rows = filters.between_dates(filters.mappable(_timeline(spark, tables_dir)), start_date, end_date).select(*QUERY_COLUMNS)
     ranked = ordering.positions(rows, ordering.export_sort())
     kept = ranked.where(ordering.thin_flag(F.col("position"), F.col("type"), thin_rate))
-    features = kept.select(F.col("position").cast("bigint"), "id", geojson.full_feature().alias("feature"))
+    out = new_run_dir(spark, "export_thinned")
+    kept.select(F.col("position").cast("bigint"), "id", geojson.full_feature().alias("feature")).write.parquet(f"{out}/features")
+    features = spark.read.parquet(f"{out}/features")
     total = ranked.count()
     written = features.count()
     meta = {
@@ -76,76 +76,46 @@ def export_thinned(spark: SparkSession, tables_dir: str, thin_rate: float = 1.0,
         "date_filter": {"start_date": str(start_date) if start_date else None, "end_date": str(end_date) if end_date else None},
         "producer": PRODUCER_TAG,
     }
-    _write(spark, features, "export_thinned", meta)
+    _write(spark, features, out, meta)
     return features
 
 
-def _per_user(spark: SparkSession, tables_dir: str, feature) -> DataFrame:
-    rows = filters.mappable(_timeline(spark, tables_dir)).where(F.col("username").isNotNull()).select(*QUERY_COLUMNS)
-    ranked = ordering.positions(rows, ordering.export_sort(), group="username", group_position="user_position")
-    return ranked.select("username", F.col("user_position").cast("bigint").alias("position"), "id", feature.alias("feature"))
-
+def write_user_exports(spark: SparkSession, tables_dir: str, feature, out_dir: str, users: str | None = None,
+                       max_features: int = 10000) -> tuple[DataFrame, DataFrame]:
+    """Every user's mappable rows, newest first, as GeoJSON files that are valid alone.
 
-def write_user_collections(per_user: DataFrame, out_dir: str) -> DataFrame:
-    """One FeatureCollection per user, written under ``folder=<hash_name>-<n>/``.
-
-    The document is streamed as lines: a header with the user's metadata,
-    the features in position order (comma-prefixed after the first) and a
-    closing line.  Rows are range-partitioned on (folder, position), so a
-    user with millions of features is written by many tasks, each adding
-    the next part file; the user's part files, concatenated in name order,
-    form the document.  Users sharing a hash name get distinct suffixes.
-    Returns (username, file_name, features).
+    Features are rendered once, when rows are put in order.  A popular user's
+    rows lie in many ranges and their text in many files of at most
+    ``max_features`` features.  ``users`` (comma-separated) limits the export,
+    and the scan, to some users.  Returns the features and the list of files.
     """
-    named = per_user.withColumn("file_name", hash_name(F.col("username")))
-    users = named.groupBy("username", "file_name").agg(F.count(F.lit(1)).alias("features"))
-    suffix = F.dense_rank().over(Window.partitionBy("file_name").orderBy("username"))
-    users = users.withColumn("folder", F.concat(F.col("file_name"), F.lit("-"), suffix.cast("string")))
-    meta = F.to_json(F.struct(F.col("username"), F.lit(_now()).alias("export_time"), F.col("features").alias("total_features")))
-    header = users.select("folder", F.lit(-1).cast("bigint").alias("position"),
-                          sink.collection_text(F.lit(""), meta).alias("value"))
-    header = header.withColumn("value", F.expr("substring(value, 1, length(value) - 2)"))
-    footer = users.select("folder", F.lit(None).cast("bigint").alias("position"), F.lit("]}").alias("value"))
-    body = named.join(users.select("username", "folder"), "username").select(
-        "folder", "position",
-        F.when(F.col("position") == 0, F.col("feature")).otherwise(F.concat(F.lit(","), F.col("feature"))).alias("value"),
-    )
-    lines = header.unionByName(body).unionByName(footer)
-    order = [F.col("folder").asc(), F.col("position").asc_nulls_last()]
-    n = int(per_user.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (
-        lines.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .select("folder", "value")
-        .write.mode("errorifexists")
-        .partitionBy("folder")
-        .text(out_dir)
-    )
-    return users.select("username", "file_name", "features")
+    rows = filters.for_users(filters.mappable(_timeline(spark, tables_dir)), users).where(F.col("username").isNotNull())
+    ranked = ordering.positions(
+        rows.select(*QUERY_COLUMNS), ordering.export_sort(), group="username", group_position="user_position",
+        group_size="total_features", columns=["username", "id", feature.alias("feature")])
+    features = ranked.select(
+        "username", F.col("user_position").cast("bigint").alias("position"), "id", "feature", "total_features")
+    files = sink.write_user_chunks(features, f"{out_dir}/users", _now(), max_features)
+    sink.write_manifest(spark, files, f"{out_dir}/manifest")
+    return features.drop("total_features"), files
 
 
-def export_user_full(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per user: mappable rows newest first as full features, one collection file per user."""
-    per_user = _per_user(spark, tables_dir, geojson.full_feature())
-    write_user_collections(per_user, f"{new_run_dir(spark, 'export_user_full')}/users")
-    return per_user
+def export_user_full(spark: SparkSession, tables_dir: str, users: str | None = None) -> DataFrame:
+    """Per user: mappable rows newest first as full features, also written as files per user."""
+    return write_user_exports(spark, tables_dir, geojson.full_feature(), new_run_dir(spark, "export_user_full"), users)[0]
 
 
-def export_user_slim(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per user: mappable rows newest first as slim features, one collection file per user."""
-    per_user = _per_user(spark, tables_dir, geojson.slim_feature())
-    write_user_collections(per_user, f"{new_run_dir(spark, 'export_user_slim')}/users")
-    return per_user
+def export_user_slim(spark: SparkSession, tables_dir: str, users: str | None = None) -> DataFrame:
+    """Per user: mappable rows newest first as slim features, also written as files per user."""
+    return write_user_exports(spark, tables_dir, geojson.slim_feature(), new_run_dir(spark, "export_user_slim"), users)[0]
 
 
-def export_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+def export_per_user(spark: SparkSession, tables_dir: str, users: str | None = None) -> DataFrame:
     """Write every user's full export at once; returns (username, file_name, features)."""
-    per_user = _per_user(spark, tables_dir, geojson.full_feature())
-    out = f"{new_run_dir(spark, 'export_per_user')}/users"
-    write_user_collections(per_user, out)
-    return per_user.groupBy("username").agg(F.count(F.lit(1)).alias("features")).select(
-        "username", hash_name(F.col("username")).alias("file_name"), "features"
-    )
+    out = new_run_dir(spark, "export_per_user")
+    _, files = write_user_exports(spark, tables_dir, geojson.full_feature(), out, users)
+    return files.where("chunk = 0").select(
+        "username", hash_name(F.col("username")).alias("file_name"), F.col("total_features").alias("features"))
 
 
 def compact_rows(timeline: DataFrame, as_of: dt.datetime, days: int = 30, users: str | None = None,
@@ -161,11 +131,9 @@ def export_compact(spark: SparkSession, tables_dir: str, limit: int = 10000, day
     as_of = as_of or latest_start(timeline)
     rows = compact_rows(timeline, as_of, days, users, sample_rate)
     top = rows.orderBy(*ordering.newest_first()).limit(limit)
-    ranked = ordering.positions(top, ordering.newest_first())
-    features = ranked.select(F.col("position").cast("bigint"), "id", geojson.compact_feature().alias("feature"))
-    out = new_run_dir(spark, "export_compact")
-    chunks = sink.write_collections(features, f"{out}/chunks")
-    sink.write_manifest(spark, chunks, f"{out}/manifest")
+    ranked = ordering.positions(top, ordering.newest_first(), columns=["id", geojson.compact_feature().alias("feature")])
+    features = ranked.select(F.col("position").cast("bigint"), "id", "feature")
+    _write(spark, features, new_run_dir(spark, "export_compact"))
     return features
 
 

@@ -12,17 +12,39 @@ from __future__ import annotations
 
 import json
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailmark.functions.text import hash_name
 
-def collection_text(features_json_array: F.Column, metadata_json: F.Column | None = None) -> F.Column:
+
+def collection_text(features_json_array: Column, metadata_json: Column | None = None) -> Column:
     head = F.lit('{"type":"FeatureCollection",')
     meta = F.concat(F.lit('"metadata":'), metadata_json, F.lit(",")) if metadata_json is not None else F.lit("")
     return F.concat(head, meta, F.lit('"features":['), features_json_array, F.lit("]}"))
 
 
+def _write_chunks(features: DataFrame, out_dir: str, max_features: int, keys: list[str],
+                  folders: list[Column], metadata: Column | None) -> DataFrame:
+    """Write one document per chunk of each ``keys`` group, below ``folders``; ``metadata`` may use the keys."""
+    chunked = features.withColumn("chunk", F.floor(F.col("position") / max_features).cast("int"))
+    groups = chunked.groupBy(*keys, "chunk")
+    ordered = F.sort_array(F.collect_list(F.struct("position", "feature")))
+    body = F.array_join(F.transform("_features", lambda x: x["feature"]), ",")
+    texts = groups.agg(ordered.alias("_features")).select(*folders, "chunk", collection_text(body, metadata).alias("value"))
+    texts.write.mode("errorifexists").partitionBy(*texts.columns[:-1]).text(out_dir)
+    counts = groups.agg(
+        F.min("position").alias("first_position"),
+        F.count(F.lit(1)).alias("features"),
+        F.sum(F.octet_length("feature")).alias("_text"),
+    )
+    commas = F.col("features") - 1
+    size = F.col("_text") + commas + F.octet_length(collection_text(F.lit(""), metadata))
+    stats = counts.select(*keys, *folders, "chunk", "first_position", "features", size.cast("bigint").alias("bytes"))
+    stats.write.mode("errorifexists").parquet(f"{out_dir}/_chunks")
+    return features.sparkSession.read.parquet(f"{out_dir}/_chunks")
+
+
 def write_chunks(features: DataFrame, out_dir: str, max_features: int = 10000,
                  metadata: dict | None = None) -> DataFrame:
     """Write ``(position, feature)`` rows as chunk files; returns one row per chunk.
@@ -33,21 +55,22 @@ def write_chunks(features: DataFrame, out_dir: str, max_features: int = 10000,
     features, bytes.
     """
     meta = json.dumps(metadata, ensure_ascii=False, separators=(",", ":")) if metadata else None
-    chunked = features.withColumn("chunk", F.floor(F.col("position") / max_features).cast("int"))
-    grouped = chunked.groupBy("chunk").agg(
-        F.min("position").alias("first_position"),
-        F.count(F.lit(1)).alias("features"),
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("position", "feature"))), lambda x: x["feature"]), ",").alias("_body"),
-    )
-    text = collection_text(F.col("_body"), F.lit(meta) if meta else None)
-    out = grouped.select("chunk", "first_position", "features", text.alias("value")).persist(StorageLevel.DISK_ONLY)
-    try:
-        out.select("chunk", "value").write.mode("errorifexists").partitionBy("chunk").text(out_dir)
-        stats = out.select("chunk", "first_position", "features", F.octet_length("value").cast("bigint").alias("bytes"))
-        stats.write.mode("errorifexists").parquet(f"{out_dir}/_chunks")
-    finally:
-        out.unpersist()
-    return features.sparkSession.read.parquet(f"{out_dir}/_chunks")
+    return _write_chunks(features, out_dir, max_features, [], [], F.lit(meta) if meta else None)
+
+
+def write_user_chunks(features: DataFrame, out_dir: str, export_time: str, max_features: int = 10000) -> DataFrame:
+    """Write every user's ``(username, total_features, position, feature)`` rows as files of their own.
+
+    A file is ``folder=<hash_name>-<digest>/chunk=<c>/part-*.txt``, a valid
+    FeatureCollection with the user's metadata.  A user with more than
+    ``max_features`` features gets several, numbered in order; the digest
+    tells apart users who share a hash name.  Returned columns: username,
+    total_features, folder, chunk, first_position, features, bytes.
+    """
+    name = F.col("username")
+    folder = F.concat(hash_name(name), F.lit("-"), F.substring(F.sha2(name, 256), 1, 16)).alias("folder")
+    metadata = F.to_json(F.struct(name, F.lit(export_time).alias("export_time"), F.col("total_features")))
+    return _write_chunks(features, out_dir, max_features, ["username", "total_features"], [folder], metadata)
 
 
 def write_empty_chunk(spark: SparkSession, out_dir: str, metadata: dict | None = None) -> DataFrame:
