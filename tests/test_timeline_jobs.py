@@ -6,7 +6,7 @@ from functools import partial
 import pytest
 
 from trailmark.operators import stats
-from trailmark.plans import history
+from trailmark.plans import history, movement
 from trailmark.plans import timeline as T
 from tests.oracle import assert_same
 
@@ -36,6 +36,8 @@ CASES = [
     ("user_activity_distance", history.user_activity_distance, history.USER_ACTIVITY_DISTANCE_SQL),
     ("place_history", history.place_history, history.PLACE_HISTORY_SQL),
     ("map_tiles", history.map_tiles, history.MAP_TILES_SQL),
+    ("daily_summary", movement.daily_summary, movement.DAILY_SUMMARY_SQL),
+    ("impossible_moves", movement.impossible_moves, movement.IMPOSSIBLE_MOVES_SQL),
     ("deduplicate_timeline", history.deduplicate_timeline, history.DEDUPLICATE_TIMELINE_SQL),
 ]
 

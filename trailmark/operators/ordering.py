@@ -195,3 +195,22 @@ def sample_records(timeline: DataFrame, rate: float = 1.0, seed: int = 0) -> Dat
         return timeline
     u = (F.xxhash64(F.lit(seed), F.col("id")).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).cast("double")) / F.lit(2.0**63)
     return timeline.where(u < F.lit(rate))
+
+
+def with_previous(rows: DataFrame, group: str, order: list[str], previous: str = "previous") -> DataFrame:
+    """Add ``previous``: the ``order`` columns of the row just before, within ``group``, as a struct.
+
+    ``group`` and ``order`` together must be unique.  Rows are split into
+    ranges of that order, so a big group is spread over many tasks; the first
+    row of a range takes the last one of the group's range before it.
+    """
+    spark = rows.sparkSession
+    folder = f"{require_checkpoint_dir(spark)}/ranges-{uuid.uuid4().hex}"
+    rows.repartitionByRange(_partitions(rows, None), group, *order).withColumn("_range", F.spark_partition_id()).write.parquet(folder)
+    ranged = spark.read.parquet(folder)
+    here = F.struct(*order)
+    lasts = ranged.groupBy(group, "_range").agg(F.max(here).alias("_last"))
+    carried = lasts.select(group, "_range", F.lag("_last").over(Window.partitionBy(group).orderBy("_range")).alias("_carried"))
+    within = Window.partitionBy(group, "_range").orderBy(*order)
+    return ranged.withColumn("_before", F.lag(here).over(within)).join(carried, [group, "_range"]).withColumn(
+        previous, F.coalesce("_before", "_carried")).drop("_range", "_before", "_carried")

@@ -7,7 +7,7 @@ splits a skewed popular target across tasks).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -118,3 +118,27 @@ def search_users(usernames: DataFrame, q: str | None, limit: int = 10) -> DataFr
     if q is None or len(q) < 2:
         return usernames.select("username").limit(0)
     return usernames.where(F.col("username").ilike("%" + q.replace("\\", "\\\\") + "%")).select("username").limit(limit)
+
+
+def follow_suggestions(follows: DataFrame, usernames: DataFrame, k: int = 10) -> DataFrame:
+    """Per user, the ``k`` people whom most of those they follow are following, and they aren't yet.
+
+    Only people with a display name are suggested, ties go to the smaller
+    name.  Paths over a popular account are joined in parts where Spark finds
+    it skewed, and are counted before they are shuffled.
+    """
+    edges = follows.select(F.col("follower_username").alias("username"), F.col("followed_username").alias("via")).where(
+        F.col("username") != F.col("via")).distinct()
+    named = usernames.select(F.col("username").alias("suggested_username")).distinct()
+    onward = edges.select(F.col("username").alias("via"), F.col("via").alias("suggested_username")).join(
+        named, "suggested_username", "left_semi")
+    followed = edges.withColumnRenamed("via", "suggested_username")
+    shared = (
+        edges.join(onward, "via")
+        .where(F.col("username") != F.col("suggested_username"))
+        .groupBy("username", "suggested_username")
+        .agg(F.count(F.lit(1)).alias("shared"))
+        .join(followed, ["username", "suggested_username"], "left_anti")
+    )
+    best = Window.partitionBy("username").orderBy(F.col("shared").desc(), F.col("suggested_username").asc())
+    return shared.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

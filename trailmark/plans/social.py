@@ -21,6 +21,10 @@ def mutual_follows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return social.mutual_follows(read_follows(spark, tables_dir))
 
 
+def follow_suggestions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return social.follow_suggestions(read_follows(spark, tables_dir), read_table(spark, tables_dir, "usernames"), k)
+
+
 def follow_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = read_table(spark, tables_dir, "view_requests").select("request_id", "viewer", "target")
     return social.follow_status(requests, read_follows(spark, tables_dir))
@@ -201,6 +205,19 @@ FROM follows a JOIN follows b
 WHERE a.follower_username < a.followed_username
 """
 
+FOLLOW_SUGGESTIONS_SQL = """
+WITH edges AS (
+  SELECT DISTINCT follower_username AS a, followed_username AS b FROM follows WHERE follower_username <> followed_username),
+shared AS (
+  SELECT x.a AS username, y.b AS suggested_username, count(*) AS shared FROM edges x JOIN edges y ON x.b = y.a
+  WHERE x.a <> y.b AND y.b IN (SELECT username FROM usernames WHERE username IS NOT NULL)
+    AND NOT EXISTS (SELECT 1 FROM edges e WHERE e.a = x.a AND e.b = y.b)
+  GROUP BY ALL)
+SELECT username, suggested_username, shared,
+  row_number() OVER (PARTITION BY username ORDER BY shared DESC, suggested_username)::INT AS rank
+FROM shared QUALIFY rank <= 10
+"""
+
 FOLLOW_STATUS_SQL = """
 SELECT request_id, following, followed_by, following AND followed_by AS mutual,
   CASE WHEN following AND followed_by THEN 'mutual' WHEN following THEN 'following'

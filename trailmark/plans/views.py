@@ -3,6 +3,10 @@
 Requests are authorised with one-hop joins on the follow edges.  Per-target
 statistics are aggregated once per distinct target (partial aggregation
 first, so a popular user is not a hot reducer) and joined back to requests.
+
+The jobs answer every stored request at once.  Given a ``question``, a pair of
+viewer and target (no target: the viewer's own timeline), they answer that
+one alone, with a null request_id, and read only the target's rows.
 """
 
 from __future__ import annotations
@@ -18,12 +22,26 @@ from trailmark.schema import QUERY_COLUMNS
 from trailmark.sources.tables import read_follows, read_table, read_timeline
 
 
-def _requests(spark: SparkSession, tables_dir: str, empty_is_self: bool) -> DataFrame:
+Question = tuple[str, str | None]
+
+
+def _requests(spark: SparkSession, tables_dir: str, empty_is_self: bool, question: Question | None = None) -> DataFrame:
     configure(spark)
     requests = read_table(spark, tables_dir, "view_requests").select("request_id", "viewer", "target")
+    if question:
+        requests = spark.createDataFrame([(None, *question)], requests.schema)
     return social.authorize(requests, read_follows(spark, tables_dir), empty_is_self=empty_is_self)
 
 
+def _asked_timeline(spark: SparkSession, tables_dir: str, question: Question | None) -> DataFrame:
+    """The timeline, or the rows of the one user in question."""
+    timeline = read_timeline(spark, tables_dir)
+    if question:
+        viewer, target = question
+        timeline = timeline.where(F.col("username") == (target or viewer))
+    return timeline
+
+
 def visible_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per request: the effective target, whether it is allowed and how many rows it grants."""
     req = _requests(spark, tables_dir, empty_is_self=False)
@@ -70,14 +88,14 @@ def _pairs(sorted_items, name: str, k: int | None = None):
     return F.transform(items, lambda x: F.struct(x["value"].alias(name), x["count"].alias("count")))
 
 
-def timeline_summary(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def timeline_summary(spark: SparkSession, tables_dir: str, k: int = 10, question: Question | None = None) -> DataFrame:
     """Per request: record count, type counts, date range and top types of the target, if allowed.
 
     Statistics come from one scan: counts per (user, kind, value), folded
     per user in a second small aggregation, then joined to the requests.
     """
-    req = _requests(spark, tables_dir, empty_is_self=True)
-    timeline = read_timeline(spark, tables_dir).select(
+    req = _requests(spark, tables_dir, empty_is_self=True, question=question)
+    timeline = _asked_timeline(spark, tables_dir, question).select(
         "username", "type", "start_time", "activity_type", "visit_semantictype")
     counts = _per_user_counts(timeline, {"type": "type", "act": "activity_type", "visit": "visit_semantictype"})
     is_type = F.col("kind") == "type"
@@ -109,10 +127,10 @@ def timeline_summary(spark: SparkSession, tables_dir: str, k: int = 10) -> DataF
     )
 
 
-def map_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def map_stats(spark: SparkSession, tables_dir: str, question: Question | None = None) -> DataFrame:
     """Per request: located-row count and type counts, and the date range over all rows."""
-    req = _requests(spark, tables_dir, empty_is_self=True)
-    timeline = read_timeline(spark, tables_dir).select("username", "start_time", "type", is_located().alias("loc"))
+    req = _requests(spark, tables_dir, empty_is_self=True, question=question)
+    timeline = _asked_timeline(spark, tables_dir, question).select("username", "start_time", "type", is_located().alias("loc"))
     counts = _per_user_counts(timeline, {"all": "loc", "loc": ("type", F.col("loc"))})
     is_all = F.col("kind") == "all"
     stats = counts.groupBy(F.col("username").alias("eff_target")).agg(
@@ -164,10 +182,11 @@ def _ranked_target_rows(rows: DataFrame, limit: int | None, offset: int = 0) ->
     return ranked.withColumn("position", F.col("_gpos").cast("int")).where(F.col("position") >= offset).drop("_gpos")
 
 
-def map_points(spark: SparkSession, tables_dir: str, limit: int | None = None) -> DataFrame:
+def map_points(spark: SparkSession, tables_dir: str, limit: int | None = None,
+               question: Question | None = None) -> DataFrame:
     """For each allowed target, its mappable points newest first in the light map format."""
-    req = _requests(spark, tables_dir, empty_is_self=True)
-    timeline = read_timeline(spark, tables_dir).where(is_mappable()).select(
+    req = _requests(spark, tables_dir, empty_is_self=True, question=question)
+    timeline = _asked_timeline(spark, tables_dir, question).where(is_mappable()).select(
         "id", "username", "type", "start_time", "latitude", "longitude", "visit_semantictype", "activity_type")
     rows = _targets_rows(req, timeline)
     ranked = _ranked_target_rows(rows, limit)
@@ -179,14 +198,15 @@ def map_points(spark: SparkSession, tables_dir: str, limit: int | None = None) -
     )
 
 
-def timeline_page(spark: SparkSession, tables_dir: str, limit: int = 1000, offset: int = 0) -> DataFrame:
+def timeline_page(spark: SparkSession, tables_dir: str, limit: int = 1000, offset: int = 0,
+                  question: Question | None = None) -> DataFrame:
     """For each allowed target, one page of its rows (all columns), newest first."""
     if limit == 0:
         configure(spark)
         empty = read_timeline(spark, tables_dir).select(*QUERY_COLUMNS).limit(0)
         return empty.select(F.col("username").alias("target"), F.lit(0).alias("position"), *QUERY_COLUMNS)
-    req = _requests(spark, tables_dir, empty_is_self=True)
-    rows = _targets_rows(req, read_timeline(spark, tables_dir).select(*QUERY_COLUMNS))
+    req = _requests(spark, tables_dir, empty_is_self=True, question=question)
+    rows = _targets_rows(req, _asked_timeline(spark, tables_dir, question).select(*QUERY_COLUMNS))
     ranked = _ranked_target_rows(rows, limit, offset)
     return ranked.select(F.col("eff_target").alias("target"), "position", *QUERY_COLUMNS)
 
