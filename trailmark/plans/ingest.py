@@ -325,6 +325,15 @@ def reserve_ids(spark: SparkSession, table: str, high: int, files: list[str]) ->
     row.write.mode("append").parquet(f"{table}/{_RESERVED_IDS}")
 
 
+def claim_ids(spark: SparkSession, target: str, existing: str | None, count: int) -> int:
+    """Reserve ``count`` ids above those of ``target`` and, at its first load, of ``existing``; returns the id before them."""
+    base, files = largest_id(spark, target) if exists(spark, target) else (0, [])
+    if existing not in (None, target) and not exists(spark, f"{target}/{_RESERVED_IDS}"):
+        base = max(base, largest_id(spark, existing)[0])
+    reserve_ids(spark, target, base + count, files)
+    return base
+
+
 def assign_ids(rows: DataFrame, base: int, loaded_at: dt.datetime) -> DataFrame:
     """id = ``base`` + 1-based position in (path, seq) order; one shared created_at.
 
@@ -361,10 +370,7 @@ def load_files(spark: SparkSession, exports: DataFrame, decisions: DataFrame, ru
     _report_from(decisions, quality.summarize_files(facts)).write.mode("overwrite").parquet(f"{run}/ingest_report")
     accepted = to_load_rows(facts.where("accepted"), zero_as_null=not fast, with_geom=False)
     if not resumed:
-        base, files = largest_id(spark, target) if exists(spark, target) else (0, [])
-        if existing not in (None, target) and not exists(spark, f"{target}/{_RESERVED_IDS}"):
-            base = max(base, largest_id(spark, existing)[0])
-        reserve_ids(spark, target, base + accepted.count(), files)
+        base = claim_ids(spark, target, existing, accepted.count())
         plan = spark.createDataFrame([(base, dt.datetime.now(dt.timezone.utc))], "base bigint, loaded_at timestamp")
         plan.write.mode("overwrite").parquet(f"{run}/load")
     plan = spark.read.parquet(f"{run}/load").first()
