@@ -58,3 +58,20 @@ def test_suggestions_rank_shared_follows(spark):
     names = spark.createDataFrame([(n,) for n in ["a", "b", "c", "d", "e", "E", "d", None]], "username string")
     got = social.follow_suggestions(follows, names, k=2).where("username = 'a'").orderBy("rank").collect()
     assert [(r["suggested_username"], r["shared"], r["rank"]) for r in got] == [("d", 2, 1), ("E", 1, 2)]
+
+
+def test_pages_hold_the_rows_at_their_positions(spark):
+    rows = spark.range(3000).selectExpr(
+        "if(id % 3 = 0, null, if(id % 10 = 1, 'small', 'big')) username", "id",
+        "if(id % 7 = 0, null, timestamp_seconds(1700000000 + (id * 7919) % 1000000 - id % 5)) start_time").cache()
+    groups = {}
+    for r in rows.collect():
+        groups.setdefault(r["username"], []).append(r)
+    for limit, offset in ((10, 0), (25, 180), (5, 900), (None, 950), (None, 0)):
+        expected = set()
+        for name, members in groups.items():
+            members.sort(key=lambda r: (r["start_time"] is not None, -(r["start_time"].timestamp() if r["start_time"] else 0), r["id"]))
+            page = members[offset:] if limit is None else members[offset:offset + limit]
+            expected |= {(name, offset + i, r["id"]) for i, r in enumerate(page)}
+        got = [(r["username"], r["position"], r["id"]) for r in ordering.newest_rows(rows, "username", limit, offset).collect()]
+        assert len(got) == len(expected) and set(got) == expected

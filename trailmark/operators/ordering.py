@@ -169,16 +169,30 @@ def thin_paths(timeline: DataFrame, thin_rate: float = 1.0) -> DataFrame:
     )
 
 
-def top_per_user(rows: DataFrame, n: int, order: list[Column] | None = None, rank: str = "rank") -> DataFrame:
-    """The first ``n`` rows of each user in ``order`` with a 1-based rank.
+def newest_rows(rows: DataFrame, group: str, limit: int | None = None, offset: int = 0) -> DataFrame:
+    """Rows of each group newest first with their 0-based ``position``, from ``offset`` on and at most ``limit``.
 
-    ``row_number() <= n`` lets Spark keep only the top rows per user in each
-    map task before the shuffle, so a popular user ships at most n rows per
-    task instead of all of them.
+    Rows are counted by day first.  The counts tell at which position a day
+    starts, so only the days that a page touches are ordered, each on its
+    own: no task sees a whole group, however far the page lies back.
     """
-    order = order or newest_first()
-    w = Window.partitionBy("username").orderBy(*order)
-    return rows.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= n)
+    # Days are numbered backwards; rows without a start come first, in stretches of ids.
+    day = F.floor(F.unix_seconds("start_time") / 86400)
+    undated = F.floor(F.col("id") / 1_000_000) - 10**14
+    rows = rows.withColumn("_day", F.coalesce(-day, undated))
+    earlier = Window.partitionBy(group).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy(group, "_day").agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).where(F.col("_first") + F.col("_n") > offset)
+    within = Window.partitionBy(group, "_day").orderBy(*newest_first())
+    position = F.col("position")
+    if limit is not None:
+        days = days.where(F.col("_first") < offset + limit)
+    days = days.select(F.col(group).alias("_group"), F.col("_day").alias("_wanted"), "_first")
+    page = rows.join(days, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_day") == F.col("_wanted")))
+    page = page.withColumn("position", F.col("_first") + F.row_number().over(within) - 1).where(position >= offset)
+    if limit is not None:
+        page = page.where(position < offset + limit)
+    return page.drop("_day", "_group", "_wanted", "_first")
 
 
 def sample_fraction_applies(rate: float) -> bool:

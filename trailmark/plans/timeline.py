@@ -162,8 +162,8 @@ def database_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_records(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataFrame:
     t = _timeline(spark, tables_dir).select("id", "username", "start_time")
-    top = ordering.top_per_user(t, n)
-    return top.select("username", F.col("rank").cast("int"), "id", "start_time")
+    newest = ordering.newest_rows(t, "username", n)
+    return newest.select("username", (F.col("position") + 1).cast("int").alias("rank"), "id", "start_time")
 
 
 def export_order(spark: SparkSession, tables_dir: str) -> DataFrame:

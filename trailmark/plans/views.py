@@ -164,24 +164,6 @@ def _targets_rows(req: DataFrame, timeline: DataFrame) -> DataFrame:
     return rows.join(targets, "eff_target", "left_semi")
 
 
-def _ranked_target_rows(rows: DataFrame, limit: int | None, offset: int = 0) -> DataFrame:
-    """Rows of each target newest first with a 0-based position, restricted to [offset, offset+limit).
-
-    A bounded page uses a per-target top-(offset+limit) window, which Spark
-    trims per map task before the shuffle; an unbounded page numbers rows
-    with distributed range-partitioned positions, so a huge target is
-    spread over many tasks.
-    """
-    if limit:
-        top = ordering.top_per_user(rows, offset + limit, rank="_rank")
-        return top.withColumn("position", (F.col("_rank") - 1).cast("int")).where(F.col("position") >= offset).drop("_rank")
-    ranked = ordering.positions(
-        rows, [F.col("eff_target").asc_nulls_last()] + ordering.newest_first(), group="eff_target",
-        group_position="_gpos",
-    )
-    return ranked.withColumn("position", F.col("_gpos").cast("int")).where(F.col("position") >= offset).drop("_gpos")
-
-
 def map_points(spark: SparkSession, tables_dir: str, limit: int | None = None,
                question: Question | None = None) -> DataFrame:
     """For each allowed target, its mappable points newest first in the light map format."""
@@ -189,9 +171,9 @@ def map_points(spark: SparkSession, tables_dir: str, limit: int | None = None,
     timeline = _asked_timeline(spark, tables_dir, question).where(is_mappable()).select(
         "id", "username", "type", "start_time", "latitude", "longitude", "visit_semantictype", "activity_type")
     rows = _targets_rows(req, timeline)
-    ranked = _ranked_target_rows(rows, limit)
+    ranked = ordering.newest_rows(rows, "eff_target", limit or None)
     return ranked.select(
-        F.col("eff_target").alias("target"), "position", "id",
+        F.col("eff_target").alias("target"), F.col("position").cast("int"), "id",
         F.col("latitude").alias("lat"), F.col("longitude").alias("lng"), "type", F.col("start_time").alias("time"),
         F.nullif(F.col("visit_semantictype"), F.lit("")).alias("semantic"),
         F.nullif(F.col("activity_type"), F.lit("")).alias("activity"),
@@ -207,8 +189,8 @@ def timeline_page(spark: SparkSession, tables_dir: str, limit: int = 1000, offse
         return empty.select(F.col("username").alias("target"), F.lit(0).alias("position"), *QUERY_COLUMNS)
     req = _requests(spark, tables_dir, empty_is_self=True, question=question)
     rows = _targets_rows(req, _asked_timeline(spark, tables_dir, question).select(*QUERY_COLUMNS))
-    ranked = _ranked_target_rows(rows, limit, offset)
-    return ranked.select(F.col("eff_target").alias("target"), "position", *QUERY_COLUMNS)
+    ranked = ordering.newest_rows(rows, "eff_target", limit, offset)
+    return ranked.select(F.col("eff_target").alias("target"), F.col("position").cast("int"), *QUERY_COLUMNS)
 
 
 # The same results in SQL (DuckDB dialect, tables registered as views by name), used by the tests --------
