@@ -211,13 +211,8 @@ def sample_records(timeline: DataFrame, rate: float = 1.0, seed: int = 0) -> Dat
     return timeline.where(u < F.lit(rate))
 
 
-def with_previous(rows: DataFrame, group: str, order: list[str], previous: str = "previous") -> DataFrame:
-    """Add ``previous``: the ``order`` columns of the row just before, within ``group``, as a struct.
-
-    ``group`` and ``order`` together must be unique.  Rows are split into
-    ranges of that order, so a big group is spread over many tasks; the first
-    row of a range takes the last one of the group's range before it.
-    """
+def _ranges_with_previous(rows: DataFrame, group: str, order: list[str], previous: str) -> DataFrame:
+    """``with_previous`` with the number of each row's range in ``_range``."""
     spark = rows.sparkSession
     folder = f"{require_checkpoint_dir(spark)}/ranges-{uuid.uuid4().hex}"
     rows.repartitionByRange(_partitions(rows, None), group, *order).withColumn("_range", F.spark_partition_id()).write.parquet(folder)
@@ -227,4 +222,31 @@ def with_previous(rows: DataFrame, group: str, order: list[str], previous: str =
     carried = lasts.select(group, "_range", F.lag("_last").over(Window.partitionBy(group).orderBy("_range")).alias("_carried"))
     within = Window.partitionBy(group, "_range").orderBy(*order)
     return ranged.withColumn("_before", F.lag(here).over(within)).join(carried, [group, "_range"]).withColumn(
-        previous, F.coalesce("_before", "_carried")).drop("_range", "_before", "_carried")
+        previous, F.coalesce("_before", "_carried")).drop("_before", "_carried")
+
+
+def with_previous(rows: DataFrame, group: str, order: list[str], previous: str = "previous") -> DataFrame:
+    """Add ``previous``: the ``order`` columns of the row just before, within ``group``, as a struct.
+
+    ``group`` and ``order`` together must be unique.  Rows are split into
+    ranges of that order, so a big group is spread over many tasks; the first
+    row of a range takes the last one of the group's range before it.
+    """
+    return _ranges_with_previous(rows, group, order, previous).drop("_range")
+
+
+def with_stretch(rows: DataFrame, group: str, order: list[str], begins: Column, stretch: str = "stretch") -> DataFrame:
+    """Cut each group's order where ``begins`` holds, and add the ``order`` columns of the stretch's first row.
+
+    ``begins`` may use ``previous``, as ``with_previous`` gives it; a group's
+    first row always begins a stretch.  Work is spread as there.
+    """
+    ranged = _ranges_with_previous(rows, group, order, "previous")
+    first = F.when(F.col("previous").isNull() | begins, F.struct(*order))
+    # Rows ascend, so the latest beginning is also the greatest.
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ranged.groupBy(group, "_range").agg(F.max(first).alias("_latest")).select(
+        group, "_range", F.max("_latest").over(earlier).alias("_carried"))
+    so_far = Window.partitionBy(group, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return ranged.withColumn("_latest", F.max(first).over(so_far)).join(carried, [group, "_range"]).withColumn(
+        stretch, F.coalesce("_latest", "_carried")).drop("_range", "_latest", "_carried", "previous")
