@@ -61,7 +61,10 @@ class TokenCounter(dict):
             self.joined[pair] = self.age.setdefault(left + right, len(self.halves))
             self.halves.append(pair)
         self.ids = {self.age[data]: vocabulary[text] for text, data in raw.items() if data in self.age}
-        self.longest = max(map(len, self.age))
+        # The lengths of all tokens that end in the same two bytes, longest first; a single byte is always a token.
+        self.lengths: dict[bytes, list[int]] = {}
+        for size, ending in sorted({(len(data), data[-2:]) for data in self.age if len(data) > 1}, reverse=True):
+            self.lengths.setdefault(ending, []).append(size)
         self.prefixes: dict[bytes, tuple[int, int, int]] = {}
         self.split_any = regex.compile(WORD_PATTERN).findall
         self.split_plain = re.compile(PLAIN_WORD_PATTERN).findall
@@ -94,8 +97,9 @@ class TokenCounter(dict):
         for end in range(1, len(data) + 1):
             entry = known.get(data[:end]) if end <= RECURRING_BYTES else None
             if entry is None:
-                for start in range(max(0, end - self.longest), end):
-                    token = age.get(data[start:end])
+                for size in (*self.lengths.get(data[max(0, end - 2):end], ()), 1):
+                    start = end - size
+                    token = age.get(data[start:end]) if start >= 0 else None
                     if token is not None and (not start or self._stand(found[start][1], token)):
                         entry = (found[start][0] + 1, token, start)
                         break
