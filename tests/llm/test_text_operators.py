@@ -100,6 +100,112 @@ def test_written_out_addresses_are_masked():
         assert personal_data.find([text], chain) == [([], [])]
 
 
+# Invented for this test: lines that the field has not learnt from, with no well-formed data.
+UNSEEN_LINES = """
+My number is [phone 0171 5550123]
+Tel: [phone 089 / 555 0123] from nine
+Please call me at [phone 0172 5550199] tomorrow
+Phone: [phone 030/5550177] mornings
+You can reach Anna on [phone 0157 55501122] after work
+Ring us: [phone 020 7946 0123]
+Mobile: [phone 07700 900456], home later
+Telefon [phone 0341 5550 16] oder Post
+Call [phone 415-555-0132] for details
+Call [phone (415) 555-0132] for details
+Her number is [phone 646-555-0188] now
+Fax [phone 069 5550-123] bitte
+Tél. [phone 01 99 00 12 34] le matin
+Teléfono: [phone 912 555 014] por la tarde
+Text [phone 0176 5550 1234] to join
+Handynummer: [phone 0163-5550188] privat
+Write to [email paula(at)haus.example] soon
+In 1999 12 000 people lived there
+IBAN DE89 3704 0044 0532 0130 00 please
+Pay to FR14 2004 1010 0505 0001 3M02 606 soon
+The year 2010 had 365 days
+Order number 7712345678 was late
+About 25 000 000 users in 2015
+From 1756 1763 the war went on
+At 12:30 we met 15 people
+Released 2019-11-05 as version 4.2.1
+Pages 103-118 of volume 27
+The total is 1 250 300 units
+Scores of 10 / 12 and 8 / 12
+A resolution of 3840 x 2160 pixels
+Article 15 paragraph 2 number 3
+ISBN 978-0-306-40615-7 was printed
+Latitude 48.1371 and longitude 11.5754
+Room number 204 on floor 2
+Invoice number 2023-00417 is due
+Serial 4711-0815-2342 on the back
+Call me in 2025 or 2026
+The phone costs 499 or 599 euros
+Figure 3 shows 120 000 cells
+Temperatures fell from 12.5 to 3.1 degrees
+Should anything change, dial [phone 0351 555 0177] first
+Contact number: [phone 0208 555 0142]
+For bookings phone [phone 01632 960 123] or drop by
+Rufen Sie [phone 0711 / 5550-12] an
+Meine Nummer lautet [phone 0152 0555 0134] und gilt weiter
+Appelez le [phone 04 99 55 01 23] avant midi
+Su número es [phone 699 555 012] desde ayer
+Office: [phone (617) 555-0153], ask for Lee
+My cell is [phone 503-555-0129] these days
+Dr. Braun, Tel. [phone 0421-555019], Praxis
+Questions? [phone 1-800-555-0199] is free
+Send it to [email nora.k(at)firma.example] by Friday
+Reach support at [phone 0800 5550111] around the clock
+Her mobile, [phone 07911 123456], was off
+Between 1990 and 1995 some 340 000 moved away
+The code 4711 opens door 12
+It took 3 600 seconds in 2018
+IBAN AT61 1904 3002 3457 3201 is mine
+Flight 1234 leaves at 18:45 from gate 22
+Model number 550-1234 is sold out
+In 2012 / 2013 the club won 14 games
+Number 15 of 1847 appeared on 12.03.1847
+The phone was sold 1 200 000 times
+Call it 50 / 50 then
+ISSN 0317-8471 since 1978
+Contact us within 14 days of 01.02.2023
+It reached 8 848 metres in 1953
+Lot 0045 and lot 0046 were sold
+Vers 1789 1 000 personnes
+Protocol 802.11 and port 8080 are used
+Reference 2021/0106 of the file
+A ratio of 0.125 or 0.250 fits
+Tel Aviv has 460 613 people
+Phone calls rose by 25 % in 2020
+Chapter 12 verses 10 - 14
+Sizes 38 39 40 41 42 are left
+The number 1000000007 is prime
+"""
+
+
+def test_field_finds_what_patterns_miss_in_unseen_lines():
+    chain = personal_data.train()
+    wanted, got = set(), set()
+    for i, (line, spans) in enumerate(personal_data.read_examples(UNSEEN_LINES)):
+        assert line not in personal_data.EXAMPLES
+        (base, every), = personal_data.find([line], chain)
+        assert not base
+        wanted |= {(i, *s) for s in spans}
+        got |= {(i, *s) for s in every}
+    assert len(wanted & got) >= 0.9 * max(len(wanted), len(got))
+
+
+def test_counts_equal_the_library_on_whole_texts(spark):
+    # Made-up long words: one letter, random letters and mixed signs.
+    draw = np.random.default_rng(5)
+    long = ["a" * 30_000, "".join(draw.choice(list("etaoins"), 30_000)), "".join(draw.choice(list("=-_*#"), 30_000))]
+    texts = [*ODD_TEXTS, *long, "word " * 511, "word " * 600]
+    exact = library()
+    for r in tokens.count_tokens(documents(spark, texts)).where("doc_id >= 0").collect():
+        text = texts[r.doc_id] or ""
+        n = len(exact.encode(text, add_special_tokens=False).ids)
+        assert (r.n_bytes, r.n_tokens, r.over_limit) == (len(text.encode()), n, n > 512)
+
+
 def test_main_text_leaves_boilerplate_out(spark):
     weights = main_text.learn()
     page = ("<body><nav><a>Home</a></nav><div id=page><p>Hello <i>wor</i>ld &amp; all<p>Second\n  line</p><div class='ad'>Buy</div>"

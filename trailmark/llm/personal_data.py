@@ -68,12 +68,41 @@ Score 3-1 after 90 minutes
 Sum 1 2 3 4 5 6 7 8
 Call 3 of 12 failed
 Invoice 20240517-003 over 1200 euros
+My number is [phone 0160 5550187] if you need me
+You can ring [phone 040 / 555 0136] until five
+Fax: [phone 0221/5550-174] or by post
+Handy: [phone 0151-55501234] am Abend
+Text me on [phone 07700 900123] later
+Her phone number: [phone 020 7946 0958] at work
+Mon téléphone est le [phone 06 39 98 12 34] le soir
+Llámame al [phone 655 501 234] mañana
+WhatsApp [phone 0176 55501987] only
+Phone [phone (212) 555-0110] ext
+Reach the office on [phone 312.555.0164] daily
+Mail to [email tom.r(at)site.example] or write
+IBAN DE02 1203 0000 0000 2020 51 at the bank
+IBAN: GB33 BUKB 2020 1555 5555 55 for transfers
+Account number 12345678 is closed
+The number is 42 as always
+Our order number is 4500123456 from May
+In 1998 11 000 people came
+Between 1914 1918 and 1939 1945 nothing was built
+It was 2001 14 500 visitors later
+Population 3 769 495 in the city
+Coordinates 52.5200 13.4050 on the map
+Size 1920 x 1080 or 1280/720
+Dated 03/04/2021 and 2021-04-03 14:22:07
+Results were 12 / 15 and 7/10 points
+Tracking 00340434161094042557 was sent
+Call number 823.914 in the library
+Phone model 3310 from 2000
 """
 
 # An address with its signs written out is one token, also with spaces around them.
 AT, DOT = (rf"\s?[(\[](?i:{sign})[)\]]\s?" for sign in ("at", "dot"))
 PART = r"[^\s()\[\]]++"
 TOKEN = re.compile(rf"(?<![^\s(\[]){PART}{AT}{PART}(?:{DOT}{PART})*+|(?<!\S)[^\s0-9@]*+[0-9@]\S*")
+GAP = re.compile(r"\s+(?:/\s+)?")  # between tokens of one run, as in "089 / 555 0123"
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
@@ -126,7 +155,7 @@ def runs_of(text: str) -> list[list[tuple[int, int]]]:
     runs: list[list[tuple[int, int]]] = []
     end = -1
     for m in TOKEN.finditer(text):
-        if end >= 0 and text[end:m.start()].isspace():
+        if end >= 0 and GAP.fullmatch(text, end, m.start()):
             runs[-1].append(m.span())
         else:
             runs.append([m.span()])
@@ -135,11 +164,12 @@ def runs_of(text: str) -> list[list[tuple[int, int]]]:
 
 
 def shapes(text: str, run: list[tuple[int, int]]) -> list[list[str]]:
-    """Features of every token of a run: its shape, its length and the word before the run."""
-    before = text[max(0, run[0][0] - 40):run[0][0]].split()
-    cue = "cue " + (before[-1].strip(EDGE + "()").lower() if before else "")
+    """Features of every token of a run: its shape, its length and the words before the run."""
+    before = [word.strip(EDGE + "()").lower() for word in text[max(0, run[0][0] - 40):run[0][0]].split()[-3:]]
+    cue = "cue " + (before[-1] if before else "")
     digits = NO_DIGIT.sub("", "".join(text[a:b] for a, b in run))
     whole = f"run {min(len(run), 6)} {min(len(digits), 20)}"
+    lead = f"lead {digits[:1] == '0'} {min(len(digits), 20)}"
     card = f"luhn {14 <= len(digits) <= 19 and passes_luhn(digits)}"
     rows = []
     for i, (start, end) in enumerate(run):
@@ -147,7 +177,7 @@ def shapes(text: str, run: list[tuple[int, int]]) -> list[list[str]]:
         shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]+", "9", token[:60]))
         size = len(NO_DIGIT.sub("", token))
         rows.append(["bias", f"shape {shape}", f"digits {min(size, 17)}", f"shape {shape} {min(size, 17)}", cue,
-                     f"{cue} {shape}", whole, card, f"first {not i}", f"mail {'@' in token} {'.' in token}"])
+                     f"{cue} {shape}", whole, lead, card, *(f"near {word}" for word in before), f"first {not i}", f"mail {'@' in token} {'.' in token}"])
     return rows
 
 
