@@ -65,6 +65,8 @@ class TokenCounter(dict):
         self.lengths: dict[bytes, list[int]] = {}
         for size, ending in sorted({(len(data), data[-2:]) for data in self.age if len(data) > 1}, reverse=True):
             self.lengths.setdefault(ending, []).append(size)
+        for sizes in self.lengths.values():
+            sizes.append(1)
         self.prefixes: dict[bytes, tuple[int, int, int]] = {}
         self.split_any = regex.compile(WORD_PATTERN).findall
         self.split_plain = re.compile(PLAIN_WORD_PATTERN).findall
@@ -91,15 +93,17 @@ class TokenCounter(dict):
 
     def word_prefixes(self, data: bytes) -> list[tuple[int, int, int]]:
         """Token count, last token and its start for every byte prefix of one word."""
-        found, known, age = [(0, -1, 0)], self.prefixes, self.age
+        found, known, age, lengths = [(0, -1, 0)], self.prefixes, self.age, self.lengths
         if len(known) >= REMEMBERED_PREFIXES:
             known.clear()
         for end in range(1, len(data) + 1):
             entry = known.get(data[:end]) if end <= RECURRING_BYTES else None
             if entry is None:
-                for size in (*self.lengths.get(data[max(0, end - 2):end], ()), 1):
+                for size in lengths.get(data[max(0, end - 2):end], (1,)):
+                    if size > end:
+                        continue
                     start = end - size
-                    token = age.get(data[start:end]) if start >= 0 else None
+                    token = age.get(data[start:end])
                     if token is not None and (not start or self._stand(found[start][1], token)):
                         entry = (found[start][0] + 1, token, start)
                         break
