@@ -16,3 +16,7 @@ def test_filters_do_not_repeat_the_parse(spark, sf0001, job):
     assert plan.count("from_json") == optimized(ingest.read_exports(spark, sf0001)).count("from_json")
     filters = [line for line in plan.splitlines() if line.lstrip(" :+-").startswith("Filter")]
     assert filters and max(map(len, filters)) < 1000
+
+
+def test_bulk_load_lines_come_from_stored_rows(spark, sf0001):
+    assert "from_json" not in optimized(ingest.write_copy_tsv(spark, sf0001))
