@@ -10,7 +10,7 @@ def optimized(df) -> str:
 
 
 @pytest.mark.parametrize("job", [
-    ingest.upload_overview, ingest.android_paths, ingest.iphone_visits])
+    ingest.upload_overview, ingest.android_paths, ingest.iphone_visits, ingest.to_utc, ingest.check_timestamp, ingest.parse_degrees])
 def test_filters_do_not_repeat_the_parse(spark, sf0001, job):
     plan = optimized(job(spark, sf0001))
     assert plan.count("from_json") == optimized(ingest.read_exports(spark, sf0001)).count("from_json")
