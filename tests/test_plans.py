@@ -2,7 +2,7 @@
 
 import pytest
 
-from trailmark.plans import ingest
+from trailmark.plans import gpx, ingest
 
 
 def optimized(df) -> str:
@@ -20,3 +20,9 @@ def test_filters_do_not_repeat_the_parse(spark, sf0001, job):
 
 def test_bulk_load_lines_come_from_stored_rows(spark, sf0001):
     assert "from_json" not in optimized(ingest.write_copy_tsv(spark, sf0001))
+
+
+def test_track_points_do_not_carry_their_track(spark):
+    documents = spark.createDataFrame([("a", "b", "<gpx/>")], "path string, username string, doc string")
+    above, _, below = optimized(gpx.parse_tracks(documents)).partition("Generate posexplode(points")
+    assert "array_min" in below and "array_min" not in above and "points#" not in above

@@ -33,13 +33,16 @@ def parse_tracks(documents: DataFrame) -> DataFrame:
     document that isn't XML gives one row with the issue ``malformed_document``.
     """
     parsed = documents.select("path", "username", F.from_xml("doc", _DOCUMENT, {"columnNameOfCorruptRecord": "malformed"}).alias("gpx"))
-    tracks = parsed.select("path", "username", "gpx.malformed", F.posexplode_outer("gpx.trk").alias("track", "trk"))
+    # Only what a row needs is beside the arrays when they are exploded, so that no row carries its document or track along.
+    tracks = parsed.select("path", "username", "gpx.malformed", "gpx.trk").select(
+        "path", "username", "malformed", F.posexplode_outer("trk").alias("track", "trk"))
     segments = F.filter(F.col("trk.trkseg.trkpt"), lambda s: s.isNotNull())
-    tracks = tracks.withColumn("points", F.flatten(segments))
+    tracks = tracks.select(
+        "path", "username", "track", "malformed", F.col("trk.name").alias("_gpx_track_name"), F.flatten(segments).alias("points"))
     times = F.transform("points", lambda p: p["time"].try_cast("timestamp"))
+    tracks = tracks.withColumns({"start_time": F.array_min(times), "end_time": F.array_max(times)})
     points = tracks.select(
-        "path", "username", "track", "malformed", F.col("trk.name").alias("_gpx_track_name"),
-        F.array_min(times).alias("start_time"), F.array_max(times).alias("end_time"),
+        "path", "username", "track", "malformed", "_gpx_track_name", "start_time", "end_time",
         F.posexplode_outer("points").alias("_gpx_point_sequence", "point"),
     ).where(F.col("point").isNotNull() | F.col("malformed").isNotNull())
     rows = points.select(
