@@ -295,12 +295,19 @@ def masked(text: str | None, spans: list[Span]) -> str | None:
     return "".join(parts) + text[end:]
 
 
+def portions(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The batches in smaller parts: what is noted about the texts of a part is freed before the next one."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def find_personal_data(documents: DataFrame) -> DataFrame:
     """Per document: counts by kind and digest of the well-formed data, and all spans."""
     chain = train()
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             spans = find([t or "" for t in batch.column("text").to_pylist()], chain)
             counts = {f"n_{kind}": pa.array([sum(s.kind == kind for s in base) for base, _ in spans], pa.int64())
                       for kind in KINDS}
@@ -317,7 +324,7 @@ def without_personal_data(documents: DataFrame) -> DataFrame:
     chain = train()
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             texts = batch.column("text").to_pylist()
             spans = find([t or "" for t in texts], chain)
             cleaned = pa.array([masked(t, every) for t, (_, every) in zip(texts, spans)], pa.string())
