@@ -24,29 +24,35 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from trailmark.llm.tokens import RECURRING_BYTES, REMEMBERED_WORDS, WORD_PATTERN, TokenCounter, read_vocabulary, remembered
+from trailmark.llm.batches import portions
+from trailmark.llm.tokens import WORD_PATTERN, TokenCounter, read_vocabulary, remembered
 
 ID_BYTES = 4
 OPEN_WINDOWS = 4096
+LONG_TEXT = 500_000
 SCHEMA = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
           "sequence_id bigint, offset bigint")
 
 
 class TokenIds(TokenCounter):
-    """A counter that needs no prefix counts and leaves new words to a compiled encoder."""
+    """A counter that needs no prefix counts: a compiled encoder takes whole texts, so no words are remembered.
+
+    That encoder fails on a million spaces in a row, so long texts are cut
+    into words first, and a word as long as that is encoded here.
+    """
 
     def __init__(self, vocabulary_json: str):
         super().__init__(vocabulary_json)
         self.encoder = tiktoken.Encoding("words", pat_str=WORD_PATTERN, mergeable_ranks=self.age, special_tokens={})
         self.by_age = np.array([self.ids.get(age, 0) for age in range(len(self.halves))], "<u4")
 
-    def __missing__(self, word: str) -> bytes:
-        packed = self.by_age[self.encoder.encode_ordinary(word)].tobytes()
-        if len(word) <= RECURRING_BYTES:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
-            self[word] = packed
-        return packed
+    def split(self, text: str) -> list[str]:
+        return [text] if len(text) < LONG_TEXT else super().split(text)
+
+    def __missing__(self, text: str) -> bytes:
+        if len(text) >= LONG_TEXT:
+            return super().__missing__(text)
+        return self.by_age[self.encoder.encode_ordinary(text)].tobytes()
 
 
 class Piece(NamedTuple):
@@ -173,7 +179,7 @@ def pack(documents: DataFrame, size: int = 1024, end_id: int = 0, vocabulary: st
         def batch_of(found: list[tuple]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found), kinds)], names=names)
 
-        for batch in batches:
+        for batch in portions(batches):
             found = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 ids = encode(text.as_py() or "") + end

@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailmark.llm.batches import portions
+
 KINDS = ("email", "ip", "card", "phone")
 LABELS = ("outside", *KINDS)
 
@@ -295,13 +297,6 @@ def masked(text: str | None, spans: list[Span]) -> str | None:
     return "".join(parts) + text[end:]
 
 
-def portions(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
-    """The batches in smaller parts: what is noted about the texts of a part is freed before the next one."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
-
-
 def find_personal_data(documents: DataFrame) -> DataFrame:
     """Per document: counts by kind and digest of the well-formed data, and all spans."""
     chain = train()
