@@ -5,6 +5,7 @@ import math
 import os
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from trailmark.plans import exports, ingest, timeline
@@ -185,3 +186,21 @@ def test_user_export_of_one_user(spark, sf001):
     assert everyone == dict(_rows(sf001, f"SELECT username, count(*) FROM timeline_data WHERE {MAPPABLE} AND username IS NOT NULL GROUP BY 1"))
     assert [(r["username"], r["features"]) for r in exports.export_per_user(spark, sf001, "kumo_walker").collect()] == [
         ("kumo_walker", everyone["kumo_walker"])]
+
+
+def test_files_of_a_local_folder_need_no_process_each(spark, tmp_path):
+    from trailmark.sinks.geojson import write_files
+
+    def started() -> int:
+        with open("/proc/stat") as stat:
+            return int(next(line for line in stat if line.startswith("processes")).split()[1])
+
+    texts = spark.range(400).selectExpr("concat('user-', id) AS folder", "0 AS chunk", "concat('text ü ', id) AS value")
+    texts.count()
+    before = started()
+    write_files(texts, f"file:{tmp_path}/files")
+    assert started() - before < 800
+    found = {(r["folder"], r["chunk"], r["value"]) for r in spark.read.text(f"{tmp_path}/files").collect()}
+    assert found == {(f"user-{i}", 0, f"text ü {i}") for i in range(400)}
+    with pytest.raises(FileExistsError):
+        write_files(texts, f"file:{tmp_path}/files")

@@ -11,11 +11,15 @@ assembled in one task but no task ever holds more than one chunk.
 from __future__ import annotations
 
 import json
+import os
+import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from trailmark.functions.text import hash_name
+from trailmark.sources.files import file_system
 
 
 def collection_text(features_json_array: Column, metadata_json: Column | None = None) -> Column:
@@ -24,6 +28,34 @@ def collection_text(features_json_array: Column, metadata_json: Column | None =
     return F.concat(head, meta, F.lit('"features":['), features_json_array, F.lit("]}"))
 
 
+def write_files(texts: DataFrame, out_dir: str) -> None:
+    """Write the last column of every row as a file of its own, below a folder for each other column.
+
+    The other columns must tell the rows apart and be fit for file names.  On
+    a local or mounted disk, Hadoop starts a process for every new file and
+    folder to set its mode, which takes far longer than writing a small
+    file; there, tasks write the files themselves.
+    """
+    keys = texts.columns[:-1]
+    path, fs = file_system(texts.sparkSession, out_dir)
+    if fs.getScheme() != "file":
+        texts.write.mode("errorifexists").partitionBy(*keys).text(out_dir)
+        return
+    root = fs.makeQualified(path).toUri().getPath()
+    os.makedirs(root)
+
+    def write(rows: Iterator[Row]) -> None:
+        for *names, text in rows:
+            folder = os.path.join(root, *(f"{key}={name}" for key, name in zip(keys, names)))
+            os.makedirs(folder, exist_ok=True)
+            begun = os.path.join(folder, f".{uuid.uuid4().hex}")
+            with open(begun, "w", encoding="utf-8", newline="") as file:
+                file.write(f"{text}\n")
+            os.replace(begun, os.path.join(folder, "part-00000.txt"))  # a repeated task leaves one file, and a whole one
+
+    texts.foreachPartition(write)
+
+
 def _write_chunks(features: DataFrame, out_dir: str, max_features: int, keys: list[str],
                   folders: list[Column], metadata: Column | None) -> DataFrame:
     """Write one document per chunk of each ``keys`` group, below ``folders``; ``metadata`` may use the keys."""
@@ -32,7 +64,7 @@ def _write_chunks(features: DataFrame, out_dir: str, max_features: int, keys: li
     ordered = F.sort_array(F.collect_list(F.struct("position", "feature")))
     body = F.array_join(F.transform("_features", lambda x: x["feature"]), ",")
     texts = groups.agg(ordered.alias("_features")).select(*folders, "chunk", collection_text(body, metadata).alias("value"))
-    texts.write.mode("errorifexists").partitionBy(*texts.columns[:-1]).text(out_dir)
+    write_files(texts, out_dir)
     counts = groups.agg(
         F.min("position").alias("first_position"),
         F.count(F.lit(1)).alias("features"),
