@@ -154,6 +154,32 @@ def test_skipping_misshapen_segments_keeps_the_rest(spark):
     assert [(r["seq"], r["visit_probability"]) for r in rows] == [(0, 0.5), (1, 0.25)]
 
 
+def test_documents_are_taken_apart_once(spark):
+    from trailmark.operators.flatten import candidate_rows
+    from trailmark.plans.ingest import parsed_documents
+    from trailmark.sources import exports as src
+
+    docs = _frame(spark, [("a.json", ANDROID), ("i.json", IPHONE)] + list(ODD.items()))
+    parsed = parsed_documents(docs)
+    plan = candidate_rows(parsed)._jdf.queryExecution().optimizedPlan().toString()
+    assert "variant" not in plan  # rows come from plain columns, not from JSON values looked up row by row
+    facts = ["path", "json_ok", "format", "errors", "warnings", "is_valid"]
+    structure = src.with_structure(src.with_format(src.parse_exports(docs)))
+    assert sorted(parsed.select(facts).collect()) == sorted(structure.select(facts).collect())
+
+
+def test_complete_times_are_read_like_all_others(spark):
+    from trailmark.functions.times import full_time_utc, to_utc
+
+    texts = ["2024-01-01T09:00:00.123+09:00", "2024-02-29T23:59:59Z", "2024-01-01T00:00:00.5-07:30", "0001-01-01T00:00:00Z",
+             "2024-02-30T00:00:00Z", "2024-01-01T24:00:00Z", "2024-01-01T23:59:60Z", "0000-01-01T00:00:00Z",
+             "2024-01-01T00:00:00+19:00", "2024-01-01T00:00:00", "2024-01-01"]
+    rows = spark.createDataFrame([(t,) for t in texts], "x string").select(
+        "x", full_time_utc(F.col("x")).cast("string").alias("full"), to_utc(F.col("x")).cast("string").alias("utc")).collect()
+    assert [r["x"] for r in rows if r["full"]] == texts[:4]
+    assert all(r["full"] in (None, r["utc"]) for r in rows)
+
+
 def test_reading_export_files_from_storage(spark, tmp_path):
     from trailmark.sources.exports import read_export_files
 
