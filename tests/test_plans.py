@@ -13,7 +13,10 @@ def optimized(df) -> str:
     ingest.upload_overview, ingest.android_paths, ingest.iphone_visits, ingest.to_utc, ingest.check_timestamp, ingest.parse_degrees])
 def test_filters_do_not_repeat_the_parse(spark, sf0001, job):
     plan = optimized(job(spark, sf0001))
-    assert plan.count("from_json") == optimized(ingest.read_exports(spark, sf0001)).count("from_json")
+    if job in (ingest.upload_overview, ingest.android_paths, ingest.iphone_visits):
+        assert plan.count("MapInArrow") == 1 and "from_json" not in plan
+    else:
+        assert plan.count("from_json") == optimized(ingest.read_exports(spark, sf0001)).count("from_json")
     filters = [line for line in plan.splitlines() if line.lstrip(" :+-").startswith("Filter")]
     assert filters and max(map(len, filters)) < 1000
 
