@@ -1,7 +1,9 @@
 """What the optimizer makes of jobs over documents: each text is parsed once, however its rows are filtered."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from trailmark.operators import ordering
 from trailmark.plans import gpx, ingest
 
 
@@ -29,3 +31,11 @@ def test_track_points_do_not_carry_their_track(spark):
     documents = spark.createDataFrame([("a", "b", "<gpx/>")], "path string, username string, doc string")
     above, _, below = optimized(gpx.parse_tracks(documents)).partition("Generate posexplode(points")
     assert "array_min" in below and "array_min" not in above and "points#" not in above
+
+
+def test_reading_positions_does_not_count_rows_again(spark):
+    rows = spark.createDataFrame([(2, "a"), (1, "a"), (3, "b"), (4, None)], "id int, username string")
+    placed = ordering.positions(rows, [F.col("username").asc_nulls_last(), F.col("id")], group="username", group_size="size")
+    assert "Aggregate" not in optimized(placed) and "Window" not in optimized(placed)
+    found = [(r["id"], r["group_position"], r["size"]) for r in placed.orderBy("position").collect()]
+    assert found == [(1, 0, 2), (2, 1, 2), (3, 0, 1), (4, 0, 1)]

@@ -105,6 +105,9 @@ def positions(df: DataFrame, order: list[Column], group: str | None = None, posi
         if group_size:
             chunks = chunks.withColumn(group_size, F.sum("_n").over(whole))
     chunks = chunks.drop("_n", "_poff")
+    # Starts are stored too, so that reading the result again doesn't count all rows again.
+    chunks.write.parquet(f"{folder}-starts")
+    chunks = spark.read.parquet(f"{folder}-starts")
     # Null group keys must match their chunk too, so join on a null-safe key.
     if group:
         chunks = chunks.withColumnRenamed(group, "_gkey")
