@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from trailmark.functions.text import point_ewkt
 from trailmark.operators import ordering
 from trailmark.plans import gpx, ingest
 
@@ -39,3 +40,14 @@ def test_reading_positions_does_not_count_rows_again(spark):
     assert "Aggregate" not in optimized(placed) and "Window" not in optimized(placed)
     found = [(r["id"], r["group_position"], r["size"]) for r in placed.orderBy("position").collect()]
     assert found == [(1, 0, 2), (2, 1, 2), (3, 0, 1), (4, 0, 1)]
+
+
+def test_upload_report_reads_documents_once(spark, sf0001):
+    assert optimized(ingest.ingest_report(spark, sf0001)).count("MapInArrow") == 1
+
+
+def test_text_of_a_point_fits_compiled_code(spark):
+    points = spark.createDataFrame([(35.5, 1e-05), (-0.00012, 1.5e7)], "lat double, lng double")
+    texts = points.select(point_ewkt(F.col("lat"), F.col("lng")).alias("geom"))
+    assert len(optimized(texts)) < 5000
+    assert [r["geom"] for r in texts.collect()] == ["SRID=4326;POINT(1e-05 35.5)", "SRID=4326;POINT(15000000.0 -0.00012)"]
